@@ -1,0 +1,93 @@
+"""Elo ratings by replaying finished matches in kick-off order.
+
+Elo is a sequential recurrence: a match's update depends on both teams'
+ratings after all their earlier matches, so the replay cannot be split by key
+or by time without changing the result.  It is run as a sequence of bounded
+chunks instead: matches are range-partitioned by (match_date, match_id) into
+chunks of at most ``chunk_size`` matches and written once to the shared
+folder; each chunk is then replayed in one task that receives the ratings so
+far (one row per team, a fixed dimension) together with the chunk, and
+writes the ratings after it.  No task ever holds more than one chunk, and
+every step is a written table, so a lost executor only repeats its chunk.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoreline.operators.gold import finished
+from scoreline.session import fresh_dir, ship_package
+
+START_RATING = 1500.0
+K_FACTOR = 20.0
+_STATE_SCHEMA = "kind string, team_id long, rating double, rated int, " \
+                "match_date timestamp, match_id long, home long, away long, s double"
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    frame = pd.concat(list(batches), ignore_index=True)
+    state = frame[frame["kind"] == "state"]
+    ratings = dict(zip(state["team_id"].astype("int64"), state["rating"].astype(float)))
+    rated = dict(zip(state["team_id"].astype("int64"), state["rated"].astype("int64")))
+    games = frame[frame["kind"] == "match"].sort_values(["match_date", "match_id"], kind="mergesort")
+    for home, away, s in zip(games["home"].astype("int64"), games["away"].astype("int64"), games["s"]):
+        rh = ratings.get(home, START_RATING)
+        ra = ratings.get(away, START_RATING)
+        expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0))
+        delta = K_FACTOR * (s - expected)
+        ratings[home] = rh + delta
+        ratings[away] = ra - delta
+        rated[home] = rated.get(home, 0) + 1
+        rated[away] = rated.get(away, 0) + 1
+    teams = sorted(ratings)
+    yield pd.DataFrame({
+        "kind": "state", "team_id": teams, "rating": [ratings[t] for t in teams],
+        "rated": [int(rated.get(t, 0)) for t in teams],
+        "match_date": pd.NaT, "match_id": None, "home": None, "away": None, "s": None,
+    })
+
+
+def elo_ratings(spark: SparkSession, teams: DataFrame, matches: DataFrame,
+                chunk_size: int = 2_000_000) -> DataFrame:
+    """Rating of every team after all finished matches (1500 if it played none)."""
+    fin = finished(matches).where(
+        F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
+        & (F.col("home_team_id") != F.col("away_team_id")))
+    h = F.coalesce(F.col("full_time_home"), F.lit(0))
+    a = F.coalesce(F.col("full_time_away"), F.lit(0))
+    games = fin.select(
+        "match_date", "match_id", F.col("home_team_id").alias("home"), F.col("away_team_id").alias("away"),
+        F.when(h > a, 1.0).when(h == a, 0.5).otherwise(0.0).alias("s"))
+    ship_package(spark)
+    work = fresh_dir(spark, "elo")
+    total = games.count()
+    chunks = max(1, -(-total // chunk_size))
+    games.repartitionByRange(chunks, "match_date", "match_id") \
+        .withColumn("chunk", F.spark_partition_id()) \
+        .write.partitionBy("chunk").parquet(f"{work}/matches")
+    state = teams.select(F.lit("state").alias("kind"), "team_id", F.lit(START_RATING).alias("rating"),
+                         F.lit(0).alias("rated"))
+    state.write.parquet(f"{work}/state-0")
+    chunk_ids = sorted(r[0] for r in spark.read.parquet(f"{work}/matches").select("chunk").distinct().collect())
+    step = 0
+    for chunk in chunk_ids:
+        prior = spark.read.parquet(f"{work}/state-{step}")
+        rows = spark.read.parquet(f"{work}/matches").where(F.col("chunk") == chunk).drop("chunk")
+        both = prior.select("kind", "team_id", "rating", "rated",
+                            F.lit(None).cast("timestamp").alias("match_date"), F.lit(None).cast("long").alias("match_id"),
+                            F.lit(None).cast("long").alias("home"), F.lit(None).cast("long").alias("away"),
+                            F.lit(None).cast("double").alias("s")) \
+            .unionByName(rows.select(F.lit("match").alias("kind"), F.lit(None).cast("long").alias("team_id"),
+                                     F.lit(None).cast("double").alias("rating"), F.lit(None).cast("int").alias("rated"),
+                                     "match_date", "match_id", "home", "away", "s"))
+        after = both.repartition(1).mapInPandas(_replay, _STATE_SCHEMA)
+        step += 1
+        after.select("kind", "team_id", "rating", "rated").write.parquet(f"{work}/state-{step}")
+    final = spark.read.parquet(f"{work}/state-{step}")
+    return teams.select("team_id").join(final.select("team_id", "rating", "rated"), "team_id", "left").select(
+        "team_id", F.coalesce(F.col("rating"), F.lit(START_RATING)).alias("rating"),
+        F.coalesce(F.col("rated"), F.lit(0)).cast("int").alias("rated_matches"))
