@@ -67,3 +67,23 @@ def refresh_all(spark: SparkSession, snapshots: DataFrame, stored_matches: DataF
     log_silver_counts(teams, matches)
     gold_folder = refresh_gold(spark, teams, matches, gold_root, run_ts, idle_points)
     return silver_folder, gold_folder
+
+
+def daily_refresh(spark: SparkSession, endpoints: DataFrame, bronze_root: str, silver_root: str,
+                  gold_root: str, stored_matches: DataFrame, stored_teams: DataFrame,
+                  run_ts: _dt.datetime, headers: dict[str, str] | None = None,
+                  prefix: str = "bronze/matches") -> tuple[str, str]:
+    """The daily job: fetch the feed, land it, reload silver from every landed document, rebuild gold.
+
+    A failed fetch raises before anything is landed; a failed write leaves the
+    earlier silver and gold versions readable.
+    """
+    from scoreline.sources import bronze
+    from scoreline.sources.fetch import fetch_feeds
+
+    responses = fetch_feeds(endpoints, headers).select(
+        "body", "fetched_at", F.col("url").alias("source_key"))
+    bronze.land_documents(responses, bronze_root, prefix)
+    snapshots = bronze.read_objects(spark, bronze_root, prefix).select(
+        "object_key", F.lit(None).cast("timestamp").alias("landed_at"), "body")
+    return refresh_all(spark, snapshots, stored_matches, stored_teams, silver_root, gold_root, run_ts)

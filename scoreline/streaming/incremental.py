@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.operators import gold
-from scoreline.operators.elements import raw_match_columns, silver_match_columns, unpivot_teams
+from scoreline.operators.elements import silver_match_columns, unpivot_teams
 from scoreline.operators.merge import TEAM_ATTRIBUTES, assign_dense_ids, first_per_key, last_per_key
 from scoreline.plans import raw as raw_plan
 from scoreline.plans import silver as silver_plan
