@@ -12,7 +12,7 @@ import feed_model as model
 from scoreline import jobs
 
 RUN_TS = dt.datetime(2026, 7, 1, 12, 0, 0)
-FOLDERS = ["sf0.001", "sf0.01", "odd"]
+FOLDERS = ["sf0.001", "sf0.1", "odd"]
 
 
 def _folder(data_root, name):
