@@ -216,7 +216,7 @@ def insert_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_timestamps(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Creation and update times after a match load with one run time."""
     load = silver_plan.load_silver(_read(spark, tables_dir, SNAPSHOTS), _read(spark, tables_dir, MATCHES),
-                                   _read(spark, tables_dir, TEAMS), _run_ts(run_ts))
+                                   _read(spark, tables_dir, TEAMS), _run_ts(run_ts), persist=False)
     return load.matches.select("match_id", "created_at", "updated_at")
 
 
@@ -238,7 +238,10 @@ def silver_replay(spark: SparkSession, tables_dir: str, first_ts: _dt.datetime |
     once_m = read_published(spark, root, MATCHES)
     once_t = read_published(spark, root, TEAMS)
     again = silver_plan.load_silver(_read(spark, tables_dir, SNAPSHOTS), once_m, once_t, second_ts)
-    publish(spark, root, {MATCHES: again.matches, TEAMS: again.teams, "rejects": again.rejects})
+    try:
+        publish(spark, root, {MATCHES: again.matches, TEAMS: again.teams, "rejects": again.rejects})
+    finally:
+        again.release()
     return read_published(spark, root, MATCHES).select(
         "match_id", "match_status", "full_time_home", "full_time_away", "home_team_id", "away_team_id",
         "created_at", "updated_at")

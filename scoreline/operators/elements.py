@@ -30,12 +30,27 @@ MAIN_COMPETITION_CODE = "PL"
 MAIN_COMPETITION_ID = 2021
 
 _DOCUMENT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+MATCH_ELEMENT_STRUCT = f"STRUCT<{MATCH_ELEMENT_DDL}>"
 # A JSON number equal to zero, in any spelling; such an id is falsy.
 _ZERO_NUMBER = r"^-?(0+\.?0*|\.0+)([eE][-+]?[0-9]+)?$"
 
 
 # ---------------------------------------------------------------- documents
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Give a scan with fewer partitions than task slots one partition per slot.
+
+    A small table of documents can come as one file with one row group, which
+    would parse in one task.  A large table already has many more partitions
+    than slots and is returned unchanged, so the bodies are never shuffled at
+    scale.
+    """
+    slots = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < slots:
+        return frame.repartition(slots)
+    return frame
+
+
 def parse_documents(snapshots: DataFrame) -> DataFrame:
     """One row per landed object with ``is_object`` and the parsed element array.
 
@@ -43,7 +58,8 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
     elements ARRAY<STRUCT<json STRING, m STRUCT<...>>> (null unless an array).
     """
     doc = F.from_json(F.col("body"), DOCUMENT_DDL, _DOCUMENT_OPTIONS)
-    parsed = snapshots.select("object_key", "landed_at", "body", doc.alias("_doc"))
+    parsed = spread(snapshots.select("object_key", "landed_at", "body")).select(
+        "object_key", "landed_at", "body", doc.alias("_doc"))
     # A corrupt record is either junk or a JSON object whose ``matches`` is not
     # an array; only then is the more expensive key scan evaluated.
     is_object = (
@@ -62,12 +78,32 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def explode_elements(documents: DataFrame, *keep: str) -> DataFrame:
-    """One row per element: object_key, pos, json, m, id_text, plus ``keep`` columns."""
-    exploded = documents.select(
-        "object_key", *keep, F.posexplode("elements").alias("pos", "_el"))
+def explode_elements(documents: DataFrame, *keep: str, only: Column | None = None,
+                     outer: bool = False) -> DataFrame:
+    """One row per element: object_key, pos, json, m, id_text, plus ``keep`` columns.
+
+    Document-level columns in ``keep`` travel inside the exploded struct, and
+    ``only`` (a document-level test) is applied inside the explode.  Filters
+    on them therefore refer to the explode's output; a filter on a column of
+    the document row itself would be pushed below the explode by the
+    optimizer, which inlines the parse into it and parses twice.  With
+    ``outer`` a document without elements keeps one row with null pos.
+    """
+    carried = F.transform(
+        F.col("elements"),
+        lambda x: F.struct(x["json"].alias("json"), x["m"].alias("m"),
+                           *[F.col(k).alias(k) for k in keep], F.lit(False).alias("_empty")))
+    if outer:
+        # A document without elements still carries its own columns, in one marked row.
+        marker = F.array(F.struct(F.lit(None).cast("string").alias("json"),
+                                  F.lit(None).cast(MATCH_ELEMENT_STRUCT).alias("m"),
+                                  *[F.col(k).alias(k) for k in keep], F.lit(True).alias("_empty")))
+        carried = F.when(F.coalesce(F.size(carried), F.lit(0)) > 0, carried).otherwise(marker)
+    array = carried if only is None else F.when(only, carried)
+    exploded = documents.select("object_key", F.posexplode(array).alias("pos", "_el"))
+    pos = F.when(~F.col("_el._empty"), F.col("pos").cast("int"))
     return exploded.select(
-        "object_key", *keep, F.col("pos").cast("int").alias("pos"),
+        "object_key", *[F.col(f"_el.{k}").alias(k) for k in keep], pos.alias("pos"),
         F.col("_el.json").alias("json"), F.col("_el.m").alias("m"),
     ).withColumn("id_text", id_text(F.col("json"), F.col("m")))
 

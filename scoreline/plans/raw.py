@@ -42,28 +42,25 @@ def judged_documents(snapshots: DataFrame) -> DataFrame:
     return docs.withColumn("rejected", raw_rejected())
 
 
-def dated_elements(documents: DataFrame) -> DataFrame:
-    """Elements with a kick-off value: the raw path's candidates."""
-    return explode_elements(documents).where(has_date(F.col("m")))
-
-
 def raw_rows(snapshots: DataFrame) -> DataFrame:
-    """Raw-shaped rows of accepted documents, with object_key and pos."""
-    docs = judged_documents(snapshots).where(~F.col("rejected"))
-    els = dated_elements(docs)
+    """Raw-shaped rows of dated elements of accepted documents, with object_key and pos.
+
+    The document test is applied inside the explode so that the parse is not
+    duplicated into a pushed-down filter.
+    """
+    els = explode_elements(judged_documents(snapshots), only=~F.col("rejected")).where(has_date(F.col("m")))
     return els.select("object_key", "pos", *raw_match_columns(F.col("json"), F.col("m")))
 
 
 def raw_rejects(snapshots: DataFrame) -> DataFrame:
     """Rejected documents with each rule broken and the number of breaking elements."""
-    docs = judged_documents(snapshots).where(F.col("rejected"))
-    corrupt = docs.where(~F.col("is_object")).select(
-        "object_key", F.lit("corrupt").alias("rule"), F.lit(1).cast("long").alias("violations"))
+    rows = explode_elements(judged_documents(snapshots), "is_object", only=F.col("rejected"), outer=True)
     flags = raw_rule_flags(F.col("m"))
-    broken = dated_elements(docs.where(F.col("is_object"))).select(
-        "object_key", F.explode(F.array(*[F.when(flags[r], F.lit(r)) for r in RAW_RULES])).alias("rule"),
-    ).where(F.col("rule").isNotNull())
-    return corrupt.unionByName(broken.groupBy("object_key", "rule").agg(F.count(F.lit(1)).alias("violations")))
+    rules = F.when(~F.col("is_object"), F.array(F.lit("corrupt"))).otherwise(
+        F.when(F.col("pos").isNotNull() & has_date(F.col("m")),
+               F.array(*[F.when(flags[r], F.lit(r)) for r in RAW_RULES])))
+    broken = rows.select("object_key", F.explode(rules).alias("rule")).where(F.col("rule").isNotNull())
+    return broken.groupBy("object_key", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
 def new_raw_rows(snapshots: DataFrame, stored: DataFrame) -> DataFrame:

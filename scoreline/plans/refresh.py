@@ -26,8 +26,11 @@ def reload_silver(spark: SparkSession, snapshots: DataFrame, stored_matches: Dat
                   stored_teams: DataFrame, root: str, run_ts: _dt.datetime) -> str:
     """Merge every landed document into silver and publish teams, matches and rejects together."""
     load = silver_plan.load_silver(snapshots, stored_matches, stored_teams, run_ts)
-    return publish(spark, root, {"silver_matches": load.matches, "silver_teams": load.teams,
-                                 "rejects": load.rejects})
+    try:
+        return publish(spark, root, {"silver_matches": load.matches, "silver_teams": load.teams,
+                                     "rejects": load.rejects})
+    finally:
+        load.release()
 
 
 def load_raw_table(spark: SparkSession, snapshots: DataFrame, stored: DataFrame, root: str,

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,10 @@ class SilverLoad:
     teams: DataFrame
     rejects: DataFrame
     accepted_elements: DataFrame
+    judged: DataFrame
+
+    def release(self) -> None:
+        self.judged.unpersist()
 
 
 def judged_documents(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
@@ -60,47 +65,67 @@ def judged_documents(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
     return docs.withColumn("rejected", silver_rejected(docs, code, competition_id))
 
 
-def in_scope_elements(documents: DataFrame, code: str = MAIN_COMPETITION_CODE,
-                      competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
-    """Elements of the given documents kept by the competition filter."""
-    els = explode_elements(documents)
-    return els.where(in_scope(F.col("m"), F.col("id_text"), code, competition_id))
+def _scope(code: str, competition_id: int):
+    return in_scope(F.col("m"), F.col("id_text"), code, competition_id)
 
 
 def accepted_elements(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
                       competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
     """In-scope elements of documents the match load accepts (object_key, pos, json, m)."""
-    docs = judged_documents(snapshots, code, competition_id).where(~F.col("rejected"))
-    return in_scope_elements(docs, code, competition_id)
+    docs = judged_documents(snapshots, code, competition_id)
+    return explode_elements(docs, only=~F.col("rejected")).where(_scope(code, competition_id))
 
 
-def rejects(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
-            competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
+def judged_elements(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
+                    competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
+    """Everything the match load needs from one parse.
+
+    In-scope elements of every JSON-object document with its ``rejected``
+    flag, plus one row (pos null) per body that is not a JSON object.
+    """
+    docs = judged_documents(snapshots, code, competition_id)
+    rows = explode_elements(docs, "is_object", "rejected", outer=True)
+    return rows.where(~F.col("is_object") | _scope(code, competition_id))
+
+
+def rejects_from(judged: DataFrame) -> DataFrame:
     """One row per (rejected object, rule broken) with the number of breaking elements.
 
     Bodies that are not JSON objects break ``corrupt`` once.  Only in-scope
     elements can break a rule; an element breaking two rules counts for both.
+    One pass: each row yields the rules it breaks, then one count per rule.
     """
-    docs = judged_documents(snapshots, code, competition_id).where(F.col("rejected"))
-    corrupt = docs.where(~F.col("is_object")).select(
-        "object_key", F.lit("corrupt").alias("rule"), F.lit(1).cast("long").alias("violations"))
-    els = in_scope_elements(docs.where(F.col("is_object")), code, competition_id)
     flags = silver_rule_flags(F.col("m"))
-    broken = els.select(
-        "object_key",
-        F.explode(F.array(*[F.when(flags[r], F.lit(r)) for r in SILVER_RULES])).alias("rule"),
-    ).where(F.col("rule").isNotNull())
-    counted = broken.groupBy("object_key", "rule").agg(F.count(F.lit(1)).alias("violations"))
-    return corrupt.unionByName(counted)
+    rules = F.when(~F.col("is_object"), F.array(F.lit("corrupt"))).otherwise(
+        F.array(*[F.when(flags[r], F.lit(r)) for r in SILVER_RULES]))
+    broken = judged.where(~F.col("is_object") | F.col("rejected")).select(
+        "object_key", F.explode(rules).alias("rule")).where(F.col("rule").isNotNull())
+    return broken.groupBy("object_key", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+
+def rejects(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
+            competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
+    """Rejected documents with every rule broken and how many elements break it."""
+    docs = judged_documents(snapshots, code, competition_id)
+    rows = explode_elements(docs, "is_object", "rejected", only=F.col("rejected"), outer=True)
+    return rejects_from(rows.where(~F.col("is_object") | _scope(code, competition_id)))
 
 
 def load_silver(snapshots: DataFrame, stored_matches: DataFrame, stored_teams: DataFrame,
                 run_ts: _dt.datetime, code: str = MAIN_COMPETITION_CODE,
-                competition_id: int = MAIN_COMPETITION_ID) -> SilverLoad:
-    """Merge every accepted document into the stored team and match tables."""
-    els = accepted_elements(snapshots, code, competition_id)
+                competition_id: int = MAIN_COMPETITION_ID, persist: bool = True) -> SilverLoad:
+    """Merge every accepted document into the stored team and match tables.
+
+    The documents are parsed once; the judged elements are persisted (memory,
+    then disk) for the three outputs and recomputed from the scan if an
+    executor holding them is lost.  Call ``release()`` on the result when done.
+    """
+    judged = judged_elements(snapshots, code, competition_id)
+    if persist:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    els = judged.where(F.col("is_object") & ~F.col("rejected"))
     match_rows = els.select("object_key", "pos", *silver_match_columns(F.col("json"), F.col("m")))
     matches = merge_matches(stored_matches, match_rows, PAYLOAD_COLUMNS, run_ts)
     teams = merge_teams(stored_teams, unpivot_teams(els))
     return SilverLoad(matches=matches.select(*[f.name for f in SILVER_MATCHES.fields]), teams=teams,
-                      rejects=rejects(snapshots, code, competition_id), accepted_elements=els)
+                      rejects=rejects_from(judged), accepted_elements=els, judged=judged)
