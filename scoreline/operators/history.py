@@ -1,24 +1,27 @@
 """Histories across feed documents: change logs, stale overwrites, name versions.
 
 Every report of a match (or of a team) is ordered by arrival: object key,
-then position (then side for teams).  Each history is a window over one key
-ordered by arrival, which Spark evaluates with a sort per key group and spills
-to disk when a group is large.
+then position (then side for teams).  Each history is an ordered scan per
+key built on ``scoreline.operators.sequence``, which keeps a key that holds
+most of the reports spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions.timestamps import iso_instant
+from scoreline.operators import sequence
 
 
 def match_change_log(elements: DataFrame) -> DataFrame:
     """Every report whose status or full-time score differs from the match's previous report.
 
     ``elements`` has object_key, pos, m.  Only integer ids count; null equals
-    null and text is compared exactly.
+    null and text is compared exactly.  Reports are scanned in arrival order
+    per match with ``sequence`` so a match reported in most documents still
+    spreads over many tasks.
     """
     reports = elements.where(F.col("m.id").isNotNull()).select(
         F.col("m.id").alias("match_id"), "object_key", "pos",
@@ -26,24 +29,13 @@ def match_change_log(elements: DataFrame) -> DataFrame:
         F.col("m.score.fullTime.home").alias("full_time_home"),
         F.col("m.score.fullTime.away").alias("full_time_away"),
     )
-    w = Window.partitionBy("match_id").orderBy("object_key", "pos")
-    prev = [F.lag(c).over(w) for c in ("match_status", "full_time_home", "full_time_away")]
-    first = F.row_number().over(w) == 1
-    marked = reports.select(
-        "*", first.alias("_first"),
-        prev[0].alias("prev_status"), prev[1].alias("_prev_home"), prev[2].alias("_prev_away"),
-    )
-    changed = marked.where(
-        F.col("_first")
-        | ~F.col("match_status").eqNullSafe(F.col("prev_status"))
-        | ~F.col("full_time_home").eqNullSafe(F.col("_prev_home"))
-        | ~F.col("full_time_away").eqNullSafe(F.col("_prev_away"))
-    )
-    seq = F.row_number().over(Window.partitionBy("match_id").orderBy("object_key", "pos"))
-    return changed.select(
-        "match_id", seq.cast("int").alias("seq"), "object_key", "pos", "match_status",
+    order = ["object_key", "pos"]
+    values = ["match_status", "full_time_home", "full_time_away"]
+    marked = sequence.with_changes(sequence.ranged(reports, "match_id", order), "match_id", order, values)
+    return marked.where(F.col("changed")).select(
+        "match_id", F.col("changes").cast("int").alias("seq"), "object_key", "pos", "match_status",
         "full_time_home", "full_time_away",
-        F.when(~F.col("_first"), F.col("prev_status")).alias("prev_status"),
+        F.when(~F.col("first_in_key"), F.col("prev_match_status")).alias("prev_status"),
     )
 
 
@@ -58,9 +50,9 @@ def stale_overwrites(accepted: DataFrame) -> DataFrame:
         F.col("m.id").alias("match_id"), "object_key", "pos",
         iso_instant(F.col("m.lastUpdated")).alias("last_updated"),
     ).where(F.col("last_updated").isNotNull() & F.col("match_id").isNotNull())
-    earlier = Window.partitionBy("match_id").orderBy("object_key", "pos") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.withColumn("newest_earlier", F.max("last_updated").over(earlier))
+    order = ["object_key", "pos"]
+    marked = sequence.with_running(sequence.ranged(rows, "match_id", order), "match_id", order,
+                                   F.col("last_updated"), "newest_earlier", how="max", inclusive=False)
     return marked.where(F.col("last_updated") < F.col("newest_earlier")).select(
         "match_id", "object_key", "pos", "last_updated", "newest_earlier")
 
@@ -69,19 +61,19 @@ def team_name_history(team_reports: DataFrame) -> DataFrame:
     """One row per unbroken run of the same reported name of a team.
 
     ``team_reports`` has team_id, team_name, object_key, pos, side.  Names are
-    compared exactly; a name that returns starts a new version.
+    compared exactly; a name that returns starts a new version.  The run
+    numbering is an ordered scan per team (see ``sequence``), and each run is
+    then a partial aggregate, so a team in every match stays parallel.
     """
-    w = Window.partitionBy("team_id").orderBy("object_key", "pos", "side")
-    starts = team_reports.withColumn(
-        "_new", (~F.col("team_name").eqNullSafe(F.lag("team_name").over(w))
-                 | (F.row_number().over(w) == 1)).cast("int"))
-    runs = starts.withColumn(
-        "version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    order = F.struct("object_key", "pos", "side")
+    order = ["object_key", "pos", "side"]
+    rows = team_reports.select("team_id", "team_name", *order)
+    runs = sequence.with_changes(sequence.ranged(rows, "team_id", order), "team_id", order, ["team_name"]) \
+        .withColumnRenamed("changes", "version")
+    ordering = F.struct(*order)
     return runs.groupBy("team_id", "version").agg(
         F.first("team_name").alias("team_name"),
-        F.min_by("object_key", order).alias("first_object_key"),
-        F.max_by("object_key", order).alias("last_object_key"),
+        F.min_by("object_key", ordering).alias("first_object_key"),
+        F.max_by("object_key", ordering).alias("last_object_key"),
         F.count(F.lit(1)).alias("n_reports"),
     ).select("team_id", F.col("version").cast("int").alias("version"), "team_name",
              "first_object_key", "last_object_key", F.col("n_reports").cast("long").alias("n_reports"))
