@@ -162,10 +162,8 @@ def check_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-scope match sides whose team id is missing from the team table the load produces."""
-    els = _elements(spark, tables_dir)
-    scoped = els.where(el.in_scope(F.col("m"), F.col("id_text")))
-    parent = merge_teams(_read(spark, tables_dir, TEAMS), el.unpivot_teams(scoped))
-    return quality.foreign_key_violations(scoped, parent)
+    scoped = _in_scope_all(spark, tables_dir)
+    return quality.foreign_key_violations(scoped, _read(spark, tables_dir, TEAMS))
 
 
 def reject_bad_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,7 +187,11 @@ def gold_league_standings(teams: DataFrame, matches: DataFrame, run_ts: _dt.date
 def gold_tables(teams: DataFrame, matches: DataFrame, run_ts: _dt.datetime,
                 idle_points: int = 1) -> tuple[DataFrame, DataFrame]:
     """Both gold tables from one shared per-team aggregate."""
-    stats = team_statistics(teams, matches, idle_points)
+    return gold_tables_from(team_statistics(teams, matches, idle_points), run_ts)
+
+
+def gold_tables_from(stats: DataFrame, run_ts: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Both gold tables from per-team statistics (``team_statistics``)."""
     team_stats = stats.select(
         "team_id", "team_name", "matches_played", "wins", "losses", "draws",
         "total_goals_scored", "total_goals_conceded", "goal_difference",

@@ -44,17 +44,21 @@ def duplicate_keys(table: DataFrame, table_name: str, key: str) -> DataFrame:
         F.col(key).cast("string").alias("key_value"), F.col("n").cast("long").alias("n"))
 
 
-def foreign_key_violations(children: DataFrame, parent_ids: DataFrame) -> DataFrame:
-    """Match sides whose team id is not null and absent from the parent ids.
+def foreign_key_violations(children: DataFrame, stored_teams: DataFrame) -> DataFrame:
+    """Match sides whose team id is not null and absent from the team table the load produces.
 
-    ``children`` has object_key, pos, m; ``parent_ids`` has team_id.  The anti
-    join is on the team id alone; the parent side is one row per team.
+    ``children`` has object_key, pos, m (in-scope elements, no rejection).
+    The produced team table holds the stored teams plus every reported side
+    whose id is usable (not null, not 0).  Every side with a non-zero id is
+    therefore its own parent, and only sides with id 0 can lack one: those are
+    anti-joined with the stored team ids.  One scan of the documents, and the
+    join input is the (few) id-0 sides.
     """
     sides = children.select(
         "object_key", "pos",
         F.posexplode(F.array(F.col("m.homeTeam.id"), F.col("m.awayTeam.id"))).alias("side", "team_id"),
-    ).where(F.col("team_id").isNotNull())
-    return sides.join(parent_ids.select("team_id").distinct(), "team_id", "left_anti").select(
+    ).where(F.col("team_id") == 0)
+    return sides.join(stored_teams.select("team_id"), "team_id", "left_anti").select(
         "object_key", "pos", F.col("side").cast("int").alias("side"), "team_id")
 
 

@@ -69,13 +69,13 @@ def elo_ratings(spark: SparkSession, teams: DataFrame, matches: DataFrame,
     games.repartitionByRange(chunks, "match_date", "match_id") \
         .withColumn("chunk", F.spark_partition_id()) \
         .write.partitionBy("chunk").parquet(f"{work}/matches")
-    state = teams.select(F.lit("state").alias("kind"), "team_id", F.lit(START_RATING).alias("rating"),
+    prior = teams.select(F.lit("state").alias("kind"), "team_id", F.lit(START_RATING).alias("rating"),
                          F.lit(0).alias("rated"))
-    state.write.parquet(f"{work}/state-0")
-    chunk_ids = sorted(r[0] for r in spark.read.parquet(f"{work}/matches").select("chunk").distinct().collect())
     step = 0
-    for chunk in chunk_ids:
-        prior = spark.read.parquet(f"{work}/state-{step}")
+    # Chunk ids are range partition numbers; an empty chunk reads no rows.
+    for chunk in range(chunks):
+        if step:
+            prior = spark.read.parquet(f"{work}/state-{step}")
         rows = spark.read.parquet(f"{work}/matches").where(F.col("chunk") == chunk).drop("chunk")
         both = prior.select("kind", "team_id", "rating", "rated",
                             F.lit(None).cast("timestamp").alias("match_date"), F.lit(None).cast("long").alias("match_id"),
@@ -87,7 +87,7 @@ def elo_ratings(spark: SparkSession, teams: DataFrame, matches: DataFrame,
         after = both.repartition(1).mapInPandas(_replay, _STATE_SCHEMA)
         step += 1
         after.select("kind", "team_id", "rating", "rated").write.parquet(f"{work}/state-{step}")
-    final = spark.read.parquet(f"{work}/state-{step}")
+    final = spark.read.parquet(f"{work}/state-{step}") if step else prior
     return teams.select("team_id").join(final.select("team_id", "rating", "rated"), "team_id", "left").select(
         "team_id", F.coalesce(F.col("rating"), F.lit(START_RATING)).alias("rating"),
         F.coalesce(F.col("rated"), F.lit(0)).cast("int").alias("rated_matches"))

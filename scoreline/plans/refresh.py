@@ -41,21 +41,32 @@ def load_raw_table(spark: SparkSession, snapshots: DataFrame, stored: DataFrame,
 
 
 def log_silver_counts(teams: DataFrame, matches: DataFrame) -> dict:
-    """The counts logged before a gold rebuild: teams, finished matches, matches per competition."""
+    """The counts logged before a gold rebuild: teams, finished matches, matches per competition.
+
+    One aggregate over the match table gives both match counts (one row per
+    competition comes back); the team count is a second, small job.
+    """
+    per_competition = matches.groupBy("competition_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("match_status") == gold.FINISHED).alias("finished")
+    ).collect()
+    finished = sum(r["finished"] for r in per_competition)
     n_teams = teams.count()
-    finished = matches.agg(F.count_if(F.col("match_status") == gold.FINISHED)).first()[0]
-    per_competition = {r[0]: r[1] for r in matches.groupBy("competition_id").count().collect()}
     log.info("silver teams: %d, finished matches: %d", n_teams, finished)
-    for competition, n in sorted(per_competition.items(), key=lambda kv: (kv[0] is None, kv[0] or 0)):
-        log.info("competition %s: %d matches", competition, n)
-    return {"teams": n_teams, "finished": finished, "per_competition": per_competition}
+    for r in sorted(per_competition, key=lambda r: (r["competition_id"] is None, r["competition_id"] or 0)):
+        log.info("competition %s: %d matches", r["competition_id"], r["n"])
+    return {"teams": n_teams, "finished": finished,
+            "per_competition": {r["competition_id"]: r["n"] for r in per_competition}}
 
 
 def refresh_gold(spark: SparkSession, teams: DataFrame, matches: DataFrame, root: str,
                  run_ts: _dt.datetime, idle_points: int = 1) -> str:
     """Rebuild both gold tables from silver and publish them as one version."""
-    stats, table = gold.gold_tables(teams, matches, run_ts, idle_points)
-    folder = publish(spark, root, {"gold_team_stats": stats, "gold_league_standings": table})
+    per_team = gold.team_statistics(teams, matches, idle_points).persist()
+    try:
+        stats, table = gold.gold_tables_from(per_team, run_ts)
+        folder = publish(spark, root, {"gold_team_stats": stats, "gold_league_standings": table})
+    finally:
+        per_team.unpersist()
     log.info("gold tables published at %s", folder)
     return folder
 

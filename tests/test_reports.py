@@ -287,3 +287,22 @@ def test_snapshot_coverage_and_unknown_fields(spark, tables):
     assert got == expected
     got_fields = {r["field"]: (r["n_elements"], r["n_objects"]) for r in jobs.unknown_field_report(spark, tables).collect()}
     assert got_fields == {f: (n, len(keys)) for f, (n, keys) in fields.items()}
+
+
+def test_foreign_key_violations_equal_full_parent_check(spark, tables):
+    stored = set(_teams(spark, tables))
+    reported, sides = set(), []
+    for key, _, body in _snapshots(spark, tables):
+        for pos, m in enumerate(model.elements(model.parse_body(body))):
+            if not isinstance(m, dict) or not model.in_scope(m):
+                continue
+            for side, name in ((0, "homeTeam"), (1, "awayTeam")):
+                tid = model.obj(m.get(name)).get("id")
+                if model.is_int(tid):
+                    sides.append((key, pos, side, tid))
+                    if tid != 0:
+                        reported.add(tid)
+    parent = stored | reported
+    expected = sorted(s for s in sides if s[3] not in parent)
+    got = sorted((r["object_key"], r["pos"], r["side"], r["team_id"]) for r in jobs.check_foreign_key(spark, tables).collect())
+    assert got == expected
