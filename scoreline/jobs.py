@@ -271,11 +271,10 @@ def silver_load_teams(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime
 
 
 def raw_load(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """First-seen raw table after loading every landed document."""
+    """First-seen raw table after loading every landed document (new rows appended)."""
     root = fresh_dir(spark, "raw")
-    refresh.load_raw_table(spark, _read(spark, tables_dir, SNAPSHOTS), _read(spark, tables_dir, RAW),
-                           root, _run_ts(run_ts))
-    return read_published(spark, root, RAW)
+    return refresh.load_raw_table(spark, _read(spark, tables_dir, SNAPSHOTS), root, _run_ts(run_ts),
+                                  initial=_read(spark, tables_dir, RAW))
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None,
@@ -364,20 +363,33 @@ def rank_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.rank_teams(_stats(spark, tables_dir)).select("team_id", "rank")
 
 
+def _refreshed_gold(spark: SparkSession, tables_dir: str, name: str, run_ts: _dt.datetime | None,
+                    idle_points: int = 1) -> DataFrame:
+    root = fresh_dir(spark, "gold")
+    teams, matches = _teams_matches(spark, tables_dir)
+    refresh.refresh_gold(spark, teams, matches, root, _run_ts(run_ts), idle_points)
+    return read_published(spark, root, name)
+
+
 def team_stats(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """The team statistics table of the stored tables."""
-    return gold.gold_team_stats(*_teams_matches(spark, tables_dir), _run_ts(run_ts))
+    """The team statistics table of the stored tables, written together with the league table."""
+    return _refreshed_gold(spark, tables_dir, "gold_team_stats", run_ts)
 
 
 def league_standings(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None,
                      idle_points: int = 1) -> DataFrame:
-    """The pooled league table of the stored tables (idle teams get ``idle_points``)."""
-    return gold.gold_league_standings(*_teams_matches(spark, tables_dir), _run_ts(run_ts), idle_points)
+    """The pooled league table (idle teams get ``idle_points``), written together with team stats."""
+    return _refreshed_gold(spark, tables_dir, "gold_league_standings", run_ts, idle_points)
+
+
+def league_table(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The pooled league table computed without writing anything."""
+    return gold.gold_league_standings(*_teams_matches(spark, tables_dir), _run_ts(run_ts))
 
 
 def corrected_standings(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """The league table without the idle-team point."""
-    return league_standings(spark, tables_dir, run_ts, idle_points=0)
+    """The league table without the idle-team point (computed, not written)."""
+    return gold.gold_league_standings(*_teams_matches(spark, tables_dir), _run_ts(run_ts), idle_points=0)
 
 
 def standings_by_competition_season(spark: SparkSession, tables_dir: str) -> DataFrame:

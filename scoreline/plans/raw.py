@@ -79,5 +79,6 @@ def load_raw(spark: SparkSession, snapshots: DataFrame, stored: DataFrame,
         "match_status", "raw_json", F.lit(run_ts).cast("timestamp_ntz").alias("inserted_at"),
     )
     columns = [f.name for f in RAW_MATCHES.fields]
-    table = stored.select(*columns).unionByName(new_rows.select(*columns))
+    new_rows = new_rows.select(*columns)
+    table = stored.select(*columns).unionByName(new_rows)
     return RawLoad(table=table, new_rows=new_rows, rejects=raw_rejects(snapshots))

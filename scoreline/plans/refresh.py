@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scoreline.operators import gold
 from scoreline.plans import raw as raw_plan
 from scoreline.plans import silver as silver_plan
+from scoreline.schemas import RAW_MATCHES
 from scoreline.sources.tables import publish, read_published
 
 log = logging.getLogger(__name__)
@@ -33,11 +34,30 @@ def reload_silver(spark: SparkSession, snapshots: DataFrame, stored_matches: Dat
         load.release()
 
 
-def load_raw_table(spark: SparkSession, snapshots: DataFrame, stored: DataFrame, root: str,
-                   run_ts: _dt.datetime) -> str:
-    """Raw load published as one version with its rejects."""
+def load_raw_table(spark: SparkSession, snapshots: DataFrame, root: str, run_ts: _dt.datetime,
+                   initial: DataFrame | None = None) -> DataFrame:
+    """Append the first-seen rows of new match ids to the raw table at ``root/raw_matches``.
+
+    The table is created from ``initial`` (or empty) if it does not exist.
+    Existing files are never rewritten: each load appends its new rows, and
+    its rejected objects to ``root/rejects``.  Returns the new rows.
+    """
+    table_path, rejects_path = f"{root}/raw_matches", f"{root}/rejects"
+    if not _exists(spark, table_path):
+        start = initial if initial is not None else spark.createDataFrame([], RAW_MATCHES)
+        start.select(*[f.name for f in RAW_MATCHES.fields]).write.parquet(table_path)
+    stored = spark.read.parquet(table_path)
     load = raw_plan.load_raw(spark, snapshots, stored, run_ts)
-    return publish(spark, root, {"raw_matches": load.table, "rejects": load.rejects})
+    load.new_rows.write.mode("append").parquet(table_path)
+    load.rejects.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz")) \
+        .write.mode("append").parquet(rejects_path)
+    return spark.read.parquet(table_path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def log_silver_counts(teams: DataFrame, matches: DataFrame) -> dict:
