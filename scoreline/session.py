@@ -72,22 +72,32 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Operators that run Python on executors (Arrow-batched ``mapInPandas`` and
-    ``applyInPandas`` steps) need the package there; it is zipped on the
-    driver and added with ``addPyFile``, as ``--py-files`` would.
+    ``applyInPandas`` steps) need the package there; it is zipped into the
+    shared working folder and added with ``addPyFile``, as ``--py-files``
+    would.
     """
+    import io
+
+    import pyarrow.fs as pafs
+
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = tempfile.mkdtemp(prefix="scoreline-pyfiles-")
-    archive = os.path.join(target, "scoreline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = fresh_dir(spark, "pyfiles") + "/scoreline.zip"
+    uri = target if "://" in target else "file://" + local_path(target)
+    fs, path = pafs.FileSystem.from_uri(uri)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
 
 
