@@ -11,7 +11,6 @@ Everything else returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +29,6 @@ from scoreline.session import fresh_dir, now_utc, read_table
 from scoreline.sources import bronze
 from scoreline.sources.tables import init_tables, publish, read_published, register_parquet_table, scan_table
 
-log = logging.getLogger(__name__)
-
 SNAPSHOTS = "feed_snapshots"
 TEAMS = "silver_teams"
 MATCHES = "silver_matches"
@@ -177,6 +174,12 @@ def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_plan.rejects(_read(spark, tables_dir, SNAPSHOTS))
 
 
+def rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed quality over time: per landing day (UTC) and rule, rejected objects and breaking elements."""
+    snapshots = _read(spark, tables_dir, SNAPSHOTS)
+    return reports.rejects_by_day(silver_plan.rejects(snapshots), snapshots)
+
+
 # ---------------------------------------------------------------- merges
 
 def _in_scope_all(spark: SparkSession, tables_dir: str) -> DataFrame:

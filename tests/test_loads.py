@@ -102,3 +102,16 @@ def test_replay_changes_only_update_times(spark, sf001):
         assert row["updated_at"] in (second, once[mid]["updated_at"])
         if once[mid]["updated_at"] == first:
             assert row["updated_at"] == second
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_rejects_by_day_equal_model(spark, data_root, name):
+    folder = _folder(data_root, name)
+    rows = jobs._read(spark, folder, "feed_snapshots").select("object_key", "landed_at", "body").collect()
+    day = {r["object_key"]: r["landed_at"].date() for r in rows}
+    expected = {}
+    for (key, rule), n in model.silver_rejects([(r["object_key"], r["body"]) for r in rows]).items():
+        objects, violations = expected.get((day[key], rule), (0, 0))
+        expected[(day[key], rule)] = (objects + 1, violations + n)
+    got = {(r["day"], r["rule"]): (r["objects"], r["violations"]) for r in jobs.rejects_by_day(spark, folder).collect()}
+    assert got == expected
