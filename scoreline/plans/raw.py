@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,10 @@ class RawLoad:
     table: DataFrame
     new_rows: DataFrame
     rejects: DataFrame
+    judged: DataFrame
+
+    def release(self) -> None:
+        self.judged.unpersist()
 
 
 def judged_documents(snapshots: DataFrame) -> DataFrame:
@@ -68,17 +73,36 @@ def new_raw_rows(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
     return insert_first_seen(stored, raw_rows(snapshots), "match_id")
 
 
+def judged_elements(snapshots: DataFrame) -> DataFrame:
+    """Dated elements of every JSON-object document with its ``rejected`` flag, plus one
+    row (pos null) per body that is not a JSON object: everything the raw load needs."""
+    rows = explode_elements(judged_documents(snapshots), "is_object", "rejected", outer=True)
+    return rows.where(~F.col("is_object") | (F.col("pos").isNotNull() & has_date(F.col("m"))))
+
+
+def rejects_from(judged: DataFrame) -> DataFrame:
+    flags = raw_rule_flags(F.col("m"))
+    rules = F.when(~F.col("is_object"), F.array(F.lit("corrupt"))).otherwise(
+        F.array(*[F.when(flags[r], F.lit(r)) for r in RAW_RULES]))
+    broken = judged.where(F.col("rejected")).select("object_key", F.explode(rules).alias("rule")) \
+        .where(F.col("rule").isNotNull())
+    return broken.groupBy("object_key", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+
 def load_raw(spark: SparkSession, snapshots: DataFrame, stored: DataFrame,
              run_ts: _dt.datetime) -> RawLoad:
-    """Stored rows unchanged plus dense-numbered first-seen rows of new match ids."""
-    fresh = new_raw_rows(snapshots, stored)
+    """Stored rows unchanged plus dense-numbered first-seen rows of new match ids.
+
+    The documents are parsed once; the judged elements are persisted for the
+    new rows and the rejects, and recomputed from the scan if lost.
+    """
+    judged = judged_elements(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = judged.where(~F.col("rejected")).select(
+        "object_key", "pos", *raw_match_columns(F.col("json"), F.col("m")))
+    fresh = insert_first_seen(stored, rows, "match_id")
     start = stored.agg(F.max("id")).first()[0] or 0
     numbered = assign_dense_ids(spark, fresh, int(start))
-    new_rows = numbered.select(
-        "id", "match_id", "competition_name", "home_team_name", "away_team_name", "match_date",
-        "match_status", "raw_json", F.lit(run_ts).cast("timestamp_ntz").alias("inserted_at"),
-    )
     columns = [f.name for f in RAW_MATCHES.fields]
-    new_rows = new_rows.select(*columns)
+    new_rows = numbered.withColumn("inserted_at", F.lit(run_ts).cast("timestamp_ntz")).select(*columns)
     table = stored.select(*columns).unionByName(new_rows)
-    return RawLoad(table=table, new_rows=new_rows, rejects=raw_rejects(snapshots))
+    return RawLoad(table=table, new_rows=new_rows, rejects=rejects_from(judged), judged=judged)

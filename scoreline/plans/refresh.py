@@ -48,9 +48,12 @@ def load_raw_table(spark: SparkSession, snapshots: DataFrame, root: str, run_ts:
         start.select(*[f.name for f in RAW_MATCHES.fields]).write.parquet(table_path)
     stored = spark.read.parquet(table_path)
     load = raw_plan.load_raw(spark, snapshots, stored, run_ts)
-    load.new_rows.write.mode("append").parquet(table_path)
-    load.rejects.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz")) \
-        .write.mode("append").parquet(rejects_path)
+    try:
+        load.new_rows.write.mode("append").parquet(table_path)
+        load.rejects.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz")) \
+            .write.mode("append").parquet(rejects_path)
+    finally:
+        load.release()
     return spark.read.parquet(table_path)
 
 
