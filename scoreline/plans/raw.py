@@ -36,13 +36,13 @@ class RawLoad:
     table: DataFrame
     new_rows: DataFrame
     rejects: DataFrame
-    judged: DataFrame
+    checked: DataFrame
 
     def release(self) -> None:
-        self.judged.unpersist()
+        self.checked.unpersist()
 
 
-def judged_documents(snapshots: DataFrame) -> DataFrame:
+def checked_documents(snapshots: DataFrame) -> DataFrame:
     docs = parse_documents(snapshots)
     return docs.withColumn("rejected", raw_rejected())
 
@@ -53,13 +53,13 @@ def raw_rows(snapshots: DataFrame) -> DataFrame:
     The document test is applied inside the explode so that the parse is not
     duplicated into a pushed-down filter.
     """
-    els = explode_elements(judged_documents(snapshots), only=~F.col("rejected")).where(has_date(F.col("m")))
+    els = explode_elements(checked_documents(snapshots), only=~F.col("rejected")).where(has_date(F.col("m")))
     return els.select("object_key", "pos", *raw_match_columns(F.col("json"), F.col("m")))
 
 
 def raw_rejects(snapshots: DataFrame) -> DataFrame:
     """Rejected documents with each rule broken and the number of breaking elements."""
-    rows = explode_elements(judged_documents(snapshots), "is_object", only=F.col("rejected"), outer=True)
+    rows = explode_elements(checked_documents(snapshots), "is_object", only=F.col("rejected"), outer=True)
     flags = raw_rule_flags(F.col("m"))
     rules = F.when(~F.col("is_object"), F.array(F.lit("corrupt"))).otherwise(
         F.when(F.col("pos").isNotNull() & has_date(F.col("m")),
@@ -73,18 +73,18 @@ def new_raw_rows(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
     return insert_first_seen(stored, raw_rows(snapshots), "match_id")
 
 
-def judged_elements(snapshots: DataFrame) -> DataFrame:
+def checked_elements(snapshots: DataFrame) -> DataFrame:
     """Dated elements of every JSON-object document with its ``rejected`` flag, plus one
     row (pos null) per body that is not a JSON object: everything the raw load needs."""
-    rows = explode_elements(judged_documents(snapshots), "is_object", "rejected", outer=True)
+    rows = explode_elements(checked_documents(snapshots), "is_object", "rejected", outer=True)
     return rows.where(~F.col("is_object") | (F.col("pos").isNotNull() & has_date(F.col("m"))))
 
 
-def rejects_from(judged: DataFrame) -> DataFrame:
+def rejects_from(checked: DataFrame) -> DataFrame:
     flags = raw_rule_flags(F.col("m"))
     rules = F.when(~F.col("is_object"), F.array(F.lit("corrupt"))).otherwise(
         F.array(*[F.when(flags[r], F.lit(r)) for r in RAW_RULES]))
-    broken = judged.where(F.col("rejected")).select("object_key", F.explode(rules).alias("rule")) \
+    broken = checked.where(F.col("rejected")).select("object_key", F.explode(rules).alias("rule")) \
         .where(F.col("rule").isNotNull())
     return broken.groupBy("object_key", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
@@ -93,11 +93,11 @@ def load_raw(spark: SparkSession, snapshots: DataFrame, stored: DataFrame,
              run_ts: _dt.datetime) -> RawLoad:
     """Stored rows unchanged plus dense-numbered first-seen rows of new match ids.
 
-    The documents are parsed once; the judged elements are persisted for the
+    The documents are parsed once; the checked elements are persisted for the
     new rows and the rejects, and recomputed from the scan if lost.
     """
-    judged = judged_elements(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = judged.where(~F.col("rejected")).select(
+    checked = checked_elements(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checked.where(~F.col("rejected")).select(
         "object_key", "pos", *raw_match_columns(F.col("json"), F.col("m")))
     fresh = insert_first_seen(stored, rows, "match_id")
     start = stored.agg(F.max("id")).first()[0] or 0
@@ -105,4 +105,4 @@ def load_raw(spark: SparkSession, snapshots: DataFrame, stored: DataFrame,
     columns = [f.name for f in RAW_MATCHES.fields]
     new_rows = numbered.withColumn("inserted_at", F.lit(run_ts).cast("timestamp_ntz")).select(*columns)
     table = stored.select(*columns).unionByName(new_rows)
-    return RawLoad(table=table, new_rows=new_rows, rejects=rejects_from(judged), judged=judged)
+    return RawLoad(table=table, new_rows=new_rows, rejects=rejects_from(checked), checked=checked)

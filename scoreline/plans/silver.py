@@ -52,13 +52,13 @@ class SilverLoad:
     teams: DataFrame
     rejects: DataFrame
     accepted_elements: DataFrame
-    judged: DataFrame
+    checked: DataFrame
 
     def release(self) -> None:
-        self.judged.unpersist()
+        self.checked.unpersist()
 
 
-def judged_documents(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
+def checked_documents(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
                      competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
     """Parsed documents with a ``rejected`` flag for the match load."""
     docs = parse_documents(snapshots)
@@ -72,23 +72,23 @@ def _scope(code: str, competition_id: int):
 def accepted_elements(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
                       competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
     """In-scope elements of documents the match load accepts (object_key, pos, json, m)."""
-    docs = judged_documents(snapshots, code, competition_id)
+    docs = checked_documents(snapshots, code, competition_id)
     return explode_elements(docs, only=~F.col("rejected")).where(_scope(code, competition_id))
 
 
-def judged_elements(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
+def checked_elements(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
                     competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
     """Everything the match load needs from one parse.
 
     In-scope elements of every JSON-object document with its ``rejected``
     flag, plus one row (pos null) per body that is not a JSON object.
     """
-    docs = judged_documents(snapshots, code, competition_id)
+    docs = checked_documents(snapshots, code, competition_id)
     rows = explode_elements(docs, "is_object", "rejected", outer=True)
     return rows.where(~F.col("is_object") | _scope(code, competition_id))
 
 
-def rejects_from(judged: DataFrame) -> DataFrame:
+def rejects_from(checked: DataFrame) -> DataFrame:
     """One row per (rejected object, rule broken) with the number of breaking elements.
 
     Bodies that are not JSON objects break ``corrupt`` once.  Only in-scope
@@ -98,7 +98,7 @@ def rejects_from(judged: DataFrame) -> DataFrame:
     flags = silver_rule_flags(F.col("m"))
     rules = F.when(~F.col("is_object"), F.array(F.lit("corrupt"))).otherwise(
         F.array(*[F.when(flags[r], F.lit(r)) for r in SILVER_RULES]))
-    broken = judged.where(~F.col("is_object") | F.col("rejected")).select(
+    broken = checked.where(~F.col("is_object") | F.col("rejected")).select(
         "object_key", F.explode(rules).alias("rule")).where(F.col("rule").isNotNull())
     return broken.groupBy("object_key", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
@@ -106,7 +106,7 @@ def rejects_from(judged: DataFrame) -> DataFrame:
 def rejects(snapshots: DataFrame, code: str = MAIN_COMPETITION_CODE,
             competition_id: int = MAIN_COMPETITION_ID) -> DataFrame:
     """Rejected documents with every rule broken and how many elements break it."""
-    docs = judged_documents(snapshots, code, competition_id)
+    docs = checked_documents(snapshots, code, competition_id)
     rows = explode_elements(docs, "is_object", "rejected", only=F.col("rejected"), outer=True)
     return rejects_from(rows.where(~F.col("is_object") | _scope(code, competition_id)))
 
@@ -116,16 +116,16 @@ def load_silver(snapshots: DataFrame, stored_matches: DataFrame, stored_teams: D
                 competition_id: int = MAIN_COMPETITION_ID, persist: bool = True) -> SilverLoad:
     """Merge every accepted document into the stored team and match tables.
 
-    The documents are parsed once; the judged elements are persisted (memory,
+    The documents are parsed once; the checked elements are persisted (memory,
     then disk) for the three outputs and recomputed from the scan if an
     executor holding them is lost.  Call ``release()`` on the result when done.
     """
-    judged = judged_elements(snapshots, code, competition_id)
+    checked = checked_elements(snapshots, code, competition_id)
     if persist:
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-    els = judged.where(F.col("is_object") & ~F.col("rejected"))
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    els = checked.where(F.col("is_object") & ~F.col("rejected"))
     match_rows = els.select("object_key", "pos", *silver_match_columns(F.col("json"), F.col("m")))
     matches = merge_matches(stored_matches, match_rows, PAYLOAD_COLUMNS, run_ts)
     teams = merge_teams(stored_teams, unpivot_teams(els))
     return SilverLoad(matches=matches.select(*[f.name for f in SILVER_MATCHES.fields]), teams=teams,
-                      rejects=rejects_from(judged), accepted_elements=els, judged=judged)
+                      rejects=rejects_from(checked), accepted_elements=els, checked=checked)

@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over Parquet tables and compare with a Spark result."""
+"""Run SQL statements with DuckDB over Parquet tables and compare with a Spark result."""
 
 from __future__ import annotations
 

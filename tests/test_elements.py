@@ -82,10 +82,10 @@ def test_document_rejection_rules(spark):
         ("02", "bad_match_date"): 1, ("03", "null_match_date"): 1, ("04", "team_id_zero"): 1,
         ("05", "null_team_name"): 1, ("06", "bad_type"): 1, ("08", "corrupt"): 1, ("11", "corrupt"): 1,
     }
-    judged = {r["object_key"].split("_")[1][6:8]: r["rejected"]
-              for r in silver_plan.judged_documents(snaps).collect()}
+    checked = {r["object_key"].split("_")[1][6:8]: r["rejected"]
+              for r in silver_plan.checked_documents(snaps).collect()}
     # An out-of-scope element never rejects its document; empty documents are accepted.
-    assert [d for d, rejected in sorted(judged.items()) if not rejected] == ["01", "07", "09", "10"]
+    assert [d for d, rejected in sorted(checked.items()) if not rejected] == ["01", "07", "09", "10"]
     assert silver_plan.accepted_elements(snaps).count() == 1
 
 

@@ -1,4 +1,4 @@
-"""Team statistics and league tables: reference SQL on the stored tables, and a hand-built season."""
+"""Team statistics and league tables: SQL statements on the stored tables, and a hand-built season."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_sql_statement(spark, data_root, name, folder):
     job, sql = CASES[name]
     tables = f"{data_root}/{folder}"
     df = job(spark, tables)
