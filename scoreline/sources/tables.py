@@ -121,10 +121,19 @@ def describe_tables(spark: SparkSession, database: str, names: list[str]) -> Dat
 
 
 def register_parquet_table(spark: SparkSession, database: str, name: str, path: str) -> None:
-    """Register existing Parquet data as an external table of the catalog."""
+    """Register existing Parquet data as an external table of the catalog.
+
+    A table already registered under the name is pointed at ``path`` (only the
+    catalog entry changes; no data is touched).
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {qualified}")
+        return
     schema = spark.read.parquet(path).schema
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({ddl(schema)}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {qualified} ({ddl(schema)}) USING parquet LOCATION '{path}'")
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
