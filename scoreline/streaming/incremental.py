@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.operators import gold
-from scoreline.operators.elements import silver_match_columns, unpivot_teams
+from scoreline.operators.elements import raw_match_columns, silver_match_columns, unpivot_teams
 from scoreline.operators.merge import TEAM_ATTRIBUTES, assign_dense_ids, first_per_key, last_per_key
 from scoreline.plans import raw as raw_plan
 from scoreline.plans import silver as silver_plan
@@ -117,10 +117,11 @@ def _silver_batch(warehouse: str, initial_matches: DataFrame, initial_teams: Dat
         matches_state = read_published(spark, warehouse, MATCH_STATE)
         teams_state = read_published(spark, warehouse, TEAM_STATE)
         snapshots = batch.select("object_key", "landed_at", "body")
+        checked = silver_plan.checked_elements(snapshots).persist()
         # Quarantine: overwritten per batch id, so a replay rewrites the same rows.
-        silver_plan.rejects(snapshots).write.mode("overwrite").parquet(
+        silver_plan.rejects_from(checked).write.mode("overwrite").parquet(
             f"{warehouse}/_rejects/batch={batch_id}")
-        accepted = silver_plan.accepted_elements(snapshots).cache()
+        accepted = checked.where(F.col("is_object") & ~F.col("rejected"))
         frames = {
             MATCH_STATE: merge_match_state(matches_state, accepted, run_ts),
             TEAM_STATE: merge_team_state(teams_state, accepted),
@@ -133,7 +134,7 @@ def _silver_batch(warehouse: str, initial_matches: DataFrame, initial_teams: Dat
             frames["gold_team_stats"] = stats
             frames["gold_league_standings"] = table
         publish(spark, warehouse, frames)
-        accepted.unpersist()
+        checked.unpersist()
     return process
 
 
@@ -201,9 +202,12 @@ def _raw_batch(warehouse: str, initial_raw: DataFrame):
                 *[f.name for f in RAW_MATCHES.fields], F.lit(None).cast(_ORDER_TYPE).alias("_ord"))})
         state = read_published(spark, warehouse, RAW_STATE)
         snapshots = batch.select("object_key", "landed_at", "body")
-        raw_plan.raw_rejects(snapshots).write.mode("overwrite").parquet(f"{warehouse}/_rejects/batch={batch_id}")
-        rows = raw_plan.raw_rows(snapshots)
+        checked = raw_plan.checked_elements(snapshots).persist()
+        raw_plan.rejects_from(checked).write.mode("overwrite").parquet(f"{warehouse}/_rejects/batch={batch_id}")
+        rows = checked.where(~F.col("rejected")).select(
+            "object_key", "pos", *raw_match_columns(F.col("json"), F.col("m")))
         publish(spark, warehouse, {RAW_STATE: merge_raw_state(spark, state, rows, now_utc())})
+        checked.unpersist()
     return process
 
 
