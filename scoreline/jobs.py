@@ -399,6 +399,11 @@ def standings_by_competition_season(spark: SparkSession, tables_dir: str) -> Dat
     return gold.standings_by_competition_season(*_teams_matches(spark, tables_dir))
 
 
+def team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's last five results after every finished match it played."""
+    return gold.team_form(*_teams_matches(spark, tables_dir))
+
+
 def standings_by_matchday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.standings_by_matchday(*_teams_matches(spark, tables_dir))
 

@@ -120,3 +120,36 @@ def with_changes(rows: DataFrame, key: str, order: list[str], columns: list[str]
         F.when(head, F.col("_head_changed")).otherwise(F.col("_lc") == 1).alias("changed"),
         (F.col("_offset") + F.col("_head_changed").cast("int") + F.col("_lrun")).alias("changes"),
     )
+
+
+def with_trailing(rows: DataFrame, key: str, order: list[str], fields: list[str], size: int,
+                  name: str = "trail") -> DataFrame:
+    """Add ``name``: the key's last ``size`` rows up to and including this one, oldest first.
+
+    Each entry is a struct of ``order`` and ``fields``.  Within a piece the
+    trailing rows come from a bounded window; the first rows of a piece take
+    the missing ones from the tails (at most ``size - 1`` rows each) of the
+    key's previous pieces, so no list ever grows beyond ``size``.  ``rows``
+    must come from ``ranged``.
+    """
+    entry = F.struct(*[F.col(c) for c in order + fields])
+    w = _piece(key, order)
+    local = rows.withColumn("_entry", entry).withColumn(
+        "_local", F.collect_list("_entry").over(w.rowsBetween(-(size - 1), Window.currentRow)))
+    tail_w = Window.partitionBy(key, PART).orderBy(*[F.col(c).desc() for c in order])
+    tails = local.withColumn("_back", F.row_number().over(tail_w)).where(F.col("_back") < size) \
+        .groupBy(key, PART).agg(F.collect_list("_entry").alias("_tail"))
+    pieces = Window.partitionBy(key).orderBy(PART).rowsBetween(-(size - 1), -1)
+    carried = tails.select(key, PART, F.flatten(F.collect_list("_tail").over(pieces)).alias("_carry"))
+    def sort_key(e: Column) -> Column:
+        return F.struct(*[e[c] for c in order])
+
+    carried = carried.withColumn("_carry", F.array_sort(F.col("_carry"), lambda a, b: F.when(
+        sort_key(a) < sort_key(b), -1).when(sort_key(a) > sort_key(b), 1).otherwise(0)))
+    joined = local.join(carried, [key, PART], "left")
+    missing = F.lit(size) - F.size("_local")
+    carry = F.coalesce(F.col("_carry"), F.array())
+    earlier = F.when(missing > 0, F.slice(carry, F.greatest(F.size(carry) - missing + 1, F.lit(1)),
+                                          F.least(missing, F.size(carry)))).otherwise(F.array())
+    earlier = F.when(F.size(carry) > 0, earlier).otherwise(F.array())
+    return joined.withColumn(name, F.concat(earlier, F.col("_local"))).drop("_entry", "_local", "_carry")

@@ -306,3 +306,27 @@ def test_foreign_key_violations_equal_full_parent_check(spark, tables):
     expected = sorted(s for s in sides if s[3] not in parent)
     got = sorted((r["object_key"], r["pos"], r["side"], r["team_id"]) for r in jobs.check_foreign_key(spark, tables).collect())
     assert got == expected
+
+
+def test_team_form_equals_sliding_window(spark, tables):
+    teams = set(_teams(spark, tables))
+    per_team = defaultdict(list)
+    for m in _matches(spark, tables):
+        if m["match_status"] != "FINISHED":
+            continue
+        h, a = m["full_time_home"] or 0, m["full_time_away"] or 0
+        for tid in {m["home_team_id"], m["away_team_id"]} - {None}:
+            if tid not in teams:
+                continue
+            gd = h - a if tid == m["home_team_id"] else a - h
+            per_team[tid].append((m["match_date"], m["match_id"], "W" if gd > 0 else "D" if gd == 0 else "L",
+                                  3 if gd > 0 else 1 if gd == 0 else 0, gd))
+    expected = {}
+    for tid, games in per_team.items():
+        games.sort(key=lambda g: (g[0], g[1]))
+        for i, g in enumerate(games):
+            window = games[max(0, i - 4): i + 1]
+            expected[(tid, g[1])] = ("".join(x[2] for x in window), sum(x[3] for x in window), sum(x[4] for x in window))
+    got = {(r["team_id"], r["match_id"]): (r["form"], r["form_points"], r["form_goal_difference"])
+           for r in jobs.team_form(spark, tables).collect()}
+    assert got == expected

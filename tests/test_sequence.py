@@ -54,3 +54,17 @@ def test_previous_and_running_across_partitions(spark):
     got_changes = {(r["key"], r["doc"], r["pos"]): (r["prev_v"], r["first_in_key"], r["changed"], r["changes"])
                    for r in marked}
     assert got_changes == want
+
+
+def test_trailing_rows_across_partitions(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "key INT, doc STRING, pos INT, v INT")
+    order = ["doc", "pos"]
+    got = sequence.with_trailing(sequence.ranged(df, "key", order, partitions=7), "key", order, ["v"], 3)
+    got = {(r["key"], r["doc"], r["pos"]): [(e["doc"], e["pos"], e["v"]) for e in r["trail"]] for r in got.collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            expected[(r[0], r[1], r[2])] = [(x[1], x[2], x[3]) for x in seq[max(0, i - 2): i + 1]]
+    assert got == expected
