@@ -6,9 +6,10 @@ venue it plays, plus the competition's home-win and draw rates.  For a
 training match, its own result is left out of its teams' features
 (leave-one-out), so the model learns how earlier form predicts a result
 rather than memorising the result.  A multinomial logistic regression from
-Spark ML is fitted on the training matches; a held-out tail of the training
-period checks it against always predicting the most common result, and the
-class frequencies are used instead when it does not beat that.
+Spark ML is fitted on the first four fifths of the training period (by
+kick-off); the last fifth checks it against always predicting the most common
+result.  The validated model predicts; when it does not beat that baseline,
+the class frequencies of the training period are used instead.
 """
 
 from __future__ import annotations
@@ -117,11 +118,12 @@ def predict_results(matches: DataFrame, cutoff: _dt.datetime = CUTOFF) -> DataFr
         if fit_part.limit(1).count() and hold.limit(1).count():
             trial = lr.fit(fit_part)
             scored = trial.transform(hold)
-            acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
-            base = hold.agg(F.avg((F.col("label") == F.lit(float(majority))).cast("double"))).first()[0] or 0.0
-            use_model = acc >= base
-        if use_model:
-            model = lr.fit(train_x)
+            acc, base = scored.agg(
+                F.avg((F.col("prediction") == F.col("label")).cast("double")),
+                F.avg((F.col("label") == F.lit(float(majority))).cast("double"))).first()
+            use_model = (acc or 0.0) >= (base or 0.0)
+            if use_model:
+                model = trial
 
     if model is not None:
         scored = model.transform(test_x).withColumn("_p", vector_to_array("probability"))
