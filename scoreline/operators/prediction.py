@@ -114,7 +114,8 @@ def predict_results(matches: DataFrame, cutoff: _dt.datetime = CUTOFF) -> DataFr
         q = times.approxQuantile("t", [0.8], 0.001)[0]
         fit_part = train_x.where(F.unix_micros("match_date") < q)
         hold = train_x.where(F.unix_micros("match_date") >= q)
-        lr = LogisticRegression(family="multinomial", regParam=0.01, maxIter=100)
+        # Accuracy is flat after ~15 L-BFGS iterations (each one a Spark job); 25 leaves margin.
+        lr = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25)
         if fit_part.limit(1).count() and hold.limit(1).count():
             trial = lr.fit(fit_part)
             scored = trial.transform(hold)
