@@ -1 +1,2 @@
-"""sources"""
+"""Sources and sinks: landed documents (bronze objects), feed fetching,
+stored tables with versioned publication, and JDBC publishing."""
