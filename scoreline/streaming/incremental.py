@@ -187,37 +187,44 @@ def run_silver_stream(spark: SparkSession, landing_dir: str, warehouse: str, che
 # ---------------------------------------------------------------- raw state
 
 def merge_raw_state(spark: SparkSession, state: DataFrame, batch_rows: DataFrame,
-                    run_ts: _dt.datetime) -> DataFrame:
+                    run_ts: _dt.datetime, broadcast_rows: int = BROADCAST_MATCH_ROWS) -> DataFrame:
     """First-seen merge by arrival order; ids stay with their match id.
 
     A row of the initial table (no order) never changes.  A row added by an
     earlier batch is replaced by an element that comes earlier by arrival (a
     late object with an earlier key), keeping its id.  New match ids get dense
-    ids after the largest id.
+    ids after the largest id.  As for matches, a batch of at most
+    ``broadcast_rows`` first reports is broadcast so the state is not
+    shuffled; a larger batch uses a shuffled full outer join.
     """
     first = first_per_key(batch_rows.where(F.col("match_id").isNotNull()), "match_id") \
         .withColumn("_ord", F.struct("object_key", "pos")).drop("object_key", "pos")
     payload = ["competition_name", "home_team_name", "away_team_name", "match_date", "match_status", "raw_json"]
-    s, u = state.alias("s"), first.alias("u")
-    j = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "full_outer")
-    earlier = F.col("s.match_id").isNotNull() & F.col("u.match_id").isNotNull() & F.col("s._ord").isNotNull() \
-        & (F.col("u._ord") < F.col("s._ord"))
-    merged = j.select(
-        F.coalesce(F.col("s.match_id"), F.col("u.match_id")).alias("match_id"),
-        F.col("s.id").alias("id"),
-        *[F.when(earlier | F.col("s.match_id").isNull(), F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-          for c in payload],
-        F.when(earlier | F.col("s.match_id").isNull(), F.lit(run_ts).cast("timestamp_ntz"))
-        .otherwise(F.col("s.inserted_at")).alias("inserted_at"),
-        F.when(earlier | F.col("s.match_id").isNull(), F.col("u._ord")).otherwise(F.col("s._ord")).alias("_ord"),
-        F.col("u._ord").alias("_first_ord"),
-    )
-    kept = merged.where(F.col("id").isNotNull()).drop("_first_ord")
-    fresh = merged.where(F.col("id").isNull()).withColumn("object_key", F.col("_first_ord.object_key")) \
-        .withColumn("pos", F.col("_first_ord.pos")).drop("id", "_first_ord")
+    small = first.limit(broadcast_rows + 1).count() <= broadcast_rows
+    s = state.alias("s")
+    u = (F.broadcast(first) if small else first).alias("u")
+    if small:
+        stored_keys = state.select("match_id").join(F.broadcast(first.select("match_id")), "match_id", "left_semi")
+        absent = first.join(stored_keys, "match_id", "left_anti")
+        present = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "left")
+        fresh = absent.select("match_id", *payload, "_ord")
+    else:
+        present = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "full_outer")
+        fresh = present.where(F.col("s.match_id").isNull()).select(
+            F.col("u.match_id").alias("match_id"), *[F.col(f"u.{c}").alias(c) for c in payload],
+            F.col("u._ord").alias("_ord"))
+        present = present.where(F.col("s.match_id").isNotNull())
+    earlier = F.col("u.match_id").isNotNull() & F.col("s._ord").isNotNull() & (F.col("u._ord") < F.col("s._ord"))
+    kept = present.select(
+        F.col("s.match_id").alias("match_id"), F.col("s.id").alias("id"),
+        *[F.when(earlier, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in payload],
+        F.when(earlier, F.lit(run_ts).cast("timestamp_ntz")).otherwise(F.col("s.inserted_at")).alias("inserted_at"),
+        F.when(earlier, F.col("u._ord")).otherwise(F.col("s._ord")).alias("_ord"))
     start = state.agg(F.max("id")).first()[0] or 0
-    numbered = assign_dense_ids(spark, fresh, int(start)).drop("object_key", "pos")
-    return kept.unionByName(numbered.select(*kept.columns))
+    numbered = assign_dense_ids(spark, fresh.withColumn("object_key", F.col("_ord.object_key"))
+                                .withColumn("pos", F.col("_ord.pos")), int(start)).drop("object_key", "pos")
+    added = numbered.withColumn("inserted_at", F.lit(run_ts).cast("timestamp_ntz"))
+    return kept.unionByName(added.select(*kept.columns))
 
 
 def _raw_batch(warehouse: str, initial_raw: DataFrame):

@@ -42,3 +42,28 @@ def test_broadcast_and_shuffle_merges_agree(spark):
     assert results[0] == results[1]
     # The late object has an earlier key, so it does not overwrite match 1.
     assert results[0][1][0] == "TIMED" and results[0][2][0] == "FINISHED" and 3 in results[0]
+
+
+def test_raw_merge_paths_agree_and_keep_ids(spark):
+    from scoreline.plans import raw as raw_plan
+    from scoreline.schemas import RAW_MATCHES
+
+    run_ts = dt.datetime(2026, 1, 1)
+    schema = "object_key STRING, landed_at TIMESTAMP, body STRING"
+    first = [("bronze/matches/matches_20250902T000000Z.json", dt.datetime(2025, 9, 2),
+              json.dumps({"matches": [_element(1, "TIMED", None), _element(2, "TIMED", None)]}))]
+    late = [("bronze/matches/matches_20250901T000000Z.json", dt.datetime(2025, 9, 3),
+             json.dumps({"matches": [_element(1, "SCHEDULED", None), _element(4, "TIMED", None)]}))]
+    stored = spark.createDataFrame([(7, 99, None, None, None, None, "FINISHED", "{}", run_ts)], RAW_MATCHES) \
+        .withColumn("_ord", F.lit(None).cast("struct<object_key: string, pos: int>"))
+    state = incremental.merge_raw_state(spark, stored, raw_plan.raw_rows(spark.createDataFrame(first, schema)),
+                                        run_ts).cache()
+    results = []
+    for limit in (0, 1000):
+        merged = incremental.merge_raw_state(spark, state, raw_plan.raw_rows(spark.createDataFrame(late, schema)),
+                                             run_ts, broadcast_rows=limit)
+        results.append({r["match_id"]: (r["id"], r["match_status"]) for r in merged.collect()})
+    assert results[0] == results[1]
+    # Stored row kept; match 1 takes the earlier-keyed report but keeps its id; match 4 is new.
+    assert results[0][99] == (7, "FINISHED")
+    assert results[0][1] == (8, "SCHEDULED") and results[0][2] == (9, "TIMED") and results[0][4] == (10, "TIMED")
