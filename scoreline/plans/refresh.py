@@ -28,6 +28,8 @@ def reload_silver(spark: SparkSession, snapshots: DataFrame, stored_matches: Dat
     """Merge every landed document into silver and publish teams, matches and rejects together."""
     load = silver_plan.load_silver(snapshots, stored_matches, stored_teams, run_ts)
     try:
+        # Materialise the parsed elements once before the concurrent writes read them.
+        load.checked.count()
         return publish(spark, root, {"silver_matches": load.matches, "silver_teams": load.teams,
                                      "rejects": load.rejects})
     finally:

@@ -12,6 +12,8 @@ assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -52,14 +54,21 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> str:
     """Write all ``frames`` as one new version, then commit it; returns its folder.
 
-    If any write fails, no marker is written and readers keep the earlier
-    version.
+    The tables are written by concurrent Spark jobs (one driver thread each),
+    so their stages overlap.  If any write fails, no marker is written and
+    readers keep the earlier version.
     """
     existing = _versions(spark, root)
     n = (existing[-1][0] + 1) if existing else 1
     folder = f"{root.rstrip('/')}/{_VERSION_PREFIX}{n:08d}"
-    for name, frame in frames.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, frame = item
         frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        for done in [pool.submit(write, item) for item in frames.items()]:
+            done.result()
     marker, fs = _fs(spark, f"{folder}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
     return folder
