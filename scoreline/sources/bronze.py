@@ -51,10 +51,44 @@ def list_object_keys(root: str, prefix: str = DEFAULT_PREFIX) -> list[str]:
     return sorted(set(keys))
 
 
+def _lister(root: str):
+    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+
+        fs, base = _filesystem(root)
+        for batch in batches:
+            keys = []
+            for folder in batch["folder"]:
+                selector = pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True)
+                keys += [f.path[len(base) + 1:] for f in fs.get_file_info(selector) if f.type == pafs.FileType.File]
+            yield pd.DataFrame({"object_key": keys}, dtype=object)
+    return list_folders
+
+
 def list_objects(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """One row per object under the prefix: ``object_key``."""
-    keys = list_object_keys(root, prefix)
-    return spark.createDataFrame([(k,) for k in keys], "object_key string")
+    """One row per object under the prefix: ``object_key``.
+
+    Only the prefix's own level is listed on the driver.  Sub-folders (a
+    date-partitioned layout, for example) are listed recursively on the
+    executors, one task per group of folders, so their keys never pass
+    through the driver.
+    """
+    import pyarrow.fs as pafs
+
+    fs, base = _filesystem(root)
+    folder = f"{base}/{prefix.strip('/')}"
+    if fs.get_file_info(folder).type != pafs.FileType.Directory:
+        return spark.createDataFrame([], "object_key string")
+    level = fs.get_file_info(pafs.FileSelector(folder, recursive=False))
+    files = [(f.path[len(base) + 1:],) for f in level if f.type == pafs.FileType.File]
+    folders = [(f.path[len(base) + 1:],) for f in level if f.type == pafs.FileType.Directory]
+    keys = spark.createDataFrame(files, "object_key string")
+    if folders:
+        ship_package(spark)
+        nested = spark.createDataFrame(folders, "folder string").repartition(len(folders)) \
+            .mapInPandas(_lister(root), "object_key string")
+        keys = keys.unionByName(nested)
+    return keys
 
 
 def _reader(root: str):
@@ -69,14 +103,11 @@ def _reader(root: str):
     return read
 
 
-def read_objects(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX,
-                 objects_per_task: int = 64) -> DataFrame:
+def read_objects(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every object under the prefix as ``(object_key, body)``; bodies read on executors."""
     ship_package(spark)
-    keys = list_object_keys(root, prefix)
-    n = max(1, -(-len(keys) // objects_per_task))
-    listed = spark.createDataFrame([(k,) for k in keys], "object_key string")
-    return listed.repartition(n).mapInPandas(_reader(root), OBJECT_SCHEMA)
+    keys = list_objects(spark, root, prefix)
+    return keys.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_reader(root), OBJECT_SCHEMA)
 
 
 def _writer(root: str):
