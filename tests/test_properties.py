@@ -85,3 +85,25 @@ def test_raw_load_model(spark, bodies):
         for c in ("id", "home_team_name", "away_team_name", "match_date", "match_status", "competition_name"):
             assert got[mid][c] == row[c], (mid, c)
     assert [got[m]["id"] for m in order] == list(range(1, len(order) + 1))
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from scoreline import jobs
+
+    def snapshot():
+        silver = {r["match_id"]: tuple(r[c] for c in ("match_status", "full_time_home", "home_team_id", "raw_json"))
+                  for r in jobs.silver_load_matches(spark, sf001, RUN_TS).collect()}
+        history = sorted(tuple(r) for r in jobs.match_change_log(spark, sf001).collect())
+        ids = {r["match_id"]: r["id"] for r in jobs.surrogate_keys(spark, sf001).collect()}
+        table = sorted(tuple(r) for r in jobs.league_table(spark, sf001, RUN_TS).collect())
+        return silver, history, ids, table
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        many = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
