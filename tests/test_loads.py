@@ -115,3 +115,28 @@ def test_rejects_by_day_equal_model(spark, data_root, name):
         expected[(day[key], rule)] = (objects + 1, violations + n)
     got = {(r["day"], r["rule"]): (r["objects"], r["violations"]) for r in jobs.rejects_by_day(spark, folder).collect()}
     assert got == expected
+
+
+def test_no_documents_is_a_no_op(spark, data_root):
+    from scoreline.plans import raw as raw_plan
+    from scoreline.plans import silver as silver_plan
+    from scoreline.schemas import SNAPSHOT_SCHEMA
+
+    folder = f"{data_root}/sf0.001"
+    none = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    stored_m = jobs._read(spark, folder, "silver_matches")
+    stored_t = jobs._read(spark, folder, "silver_teams")
+    stored_r = jobs._read(spark, folder, "raw_matches")
+    load = silver_plan.load_silver(none, stored_m, stored_t, RUN_TS)
+    try:
+        assert sorted(map(tuple, load.matches.collect())) == sorted(map(tuple, stored_m.collect()))
+        assert sorted(map(tuple, load.teams.collect())) == sorted(map(tuple, stored_t.collect()))
+        assert load.rejects.count() == 0
+    finally:
+        load.release()
+    raw = raw_plan.load_raw(spark, none, stored_r, RUN_TS)
+    try:
+        assert raw.new_rows.count() == 0 and raw.rejects.count() == 0
+        assert raw.table.count() == stored_r.count()
+    finally:
+        raw.release()
