@@ -15,11 +15,14 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "scoreline",
+def build_session(master: str | None = "local[*]", app_name: str = "scoreline",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE on, no web UI."""
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
