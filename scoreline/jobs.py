@@ -325,15 +325,18 @@ def bronze_land(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold and statistics
 
 def filter_finished(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored matches whose status is exactly FINISHED, with their teams and scores."""
     return gold.finished(_read(spark, tables_dir, MATCHES)).select(
         "match_id", "home_team_id", "away_team_id", "full_time_home", "full_time_away")
 
 
 def side_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One side's view of each finished match: goals for and against, margin, outcome."""
     return gold.side_scores(_read(spark, tables_dir, MATCHES))
 
 
 def join_team_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team with every finished match it played; an idle team keeps one empty row."""
     return gold.join_team_matches(*_teams_matches(spark, tables_dir))
 
 
@@ -342,27 +345,33 @@ def _stats(spark: SparkSession, tables_dir: str, idle_points: int = 1) -> DataFr
 
 
 def matches_played(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished matches per team, zero for a team without any."""
     return _stats(spark, tables_dir).select("team_id", "matches_played")
 
 
 def win_loss_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins, losses and draws per team from full-time scores (the stored winner is not used)."""
     return _stats(spark, tables_dir).select("team_id", "wins", "losses", "draws")
 
 
 def goal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals scored, conceded and their difference per team over finished matches."""
     return _stats(spark, tables_dir).select("team_id", "total_goals_scored", "total_goals_conceded",
                                             "goal_difference")
 
 
 def goal_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean goals scored and conceded per finished match, 0.0 for idle teams."""
     return _stats(spark, tables_dir).select("team_id", "avg_goals_scored", "avg_goals_conceded")
 
 
 def league_points(spark: SparkSession, tables_dir: str, idle_points: int = 1) -> DataFrame:
+    """League points per team: 3 a win, 1 a draw, ``idle_points`` without finished matches."""
     return _stats(spark, tables_dir, idle_points).select("team_id", "points")
 
 
 def rank_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank 1..n by points, goal difference, name (root collation), team id."""
     return gold.rank_teams(_stats(spark, tables_dir)).select("team_id", "rank")
 
 
@@ -396,6 +405,7 @@ def corrected_standings(spark: SparkSession, tables_dir: str, run_ts: _dt.dateti
 
 
 def standings_by_competition_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One league table per competition and season."""
     return gold.standings_by_competition_season(*_teams_matches(spark, tables_dir))
 
 
@@ -424,76 +434,94 @@ def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_finished(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of stored matches with status FINISHED."""
     return reports.count_finished(_read(spark, tables_dir, MATCHES))
 
 
 def count_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of stored matches per competition id, any status."""
     return reports.count_by_competition(_read(spark, tables_dir, MATCHES))
 
 
 def competition_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per competition and season: matches, finished, missing scores, goals, results."""
     return reports.competition_season_summary(_read(spark, tables_dir, MATCHES))
 
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record of every pair of teams that met in finished matches."""
     return reports.head_to_head(_read(spark, tables_dir, MATCHES))
 
 
 def referee_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches per primary referee and season, and how many finished."""
     return reports.referee_workload(_read(spark, tables_dir, MATCHES))
 
 
 def goal_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of goals per finished match, per competition."""
     return reports.goal_quantiles(_read(spark, tables_dir, MATCHES))
 
 
 def approx_distinct_opponents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct opponents per team (mergeable sketches)."""
     return reports.approx_distinct_opponents(*_teams_matches(spark, tables_dir))
 
 
 def raw_silver_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presence, status and kick-off differences between the raw and the match table."""
     return reports.raw_silver_reconcile(_read(spark, tables_dir, RAW), _read(spark, tables_dir, MATCHES))
 
 
 def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo rating of every team after replaying finished matches in kick-off order."""
     return ratings.elo_ratings(spark, *_teams_matches(spark, tables_dir))
 
 
 def team_strength_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of the who-beat-whom graph, ranked."""
     return graph.team_strength_rank(*_teams_matches(spark, tables_dir))
 
 
 def league_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of teams linked by any stored match."""
     return graph.league_components(spark, *_teams_matches(spark, tables_dir))
 
 
 def result_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted result probabilities for finished matches from 2026 on."""
     return predict_results(_read(spark, tables_dir, MATCHES))
 
 
 # ---------------------------------------------------------------- document reports
 
 def snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed object: elements, in-scope elements, distinct matches, rejected."""
     return reports.snapshot_coverage(el.parse_documents(_read(spark, tables_dir, SNAPSHOTS)))
 
 
 def most_reported_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred matches reported most often across landed documents."""
     return reports.most_reported_matches(_elements(spark, tables_dir))
 
 
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level element fields outside the modelled ones, with counts."""
     return reports.unknown_fields(_elements(spark, tables_dir))
 
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed objects overtaken by objects with later keys."""
     return reports.late_files(_read(spark, tables_dir, SNAPSHOTS))
 
 
 def match_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report where a match's status or full-time score changed."""
     return history.match_change_log(_elements(spark, tables_dir))
 
 
 def stale_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that win the last-write merge although an earlier report was newer."""
     return history.stale_overwrites(silver_plan.accepted_elements(_read(spark, tables_dir, SNAPSHOTS)))
 
 
