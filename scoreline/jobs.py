@@ -415,10 +415,12 @@ def team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standings_by_matchday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative league table after each matchday of each competition season."""
     return gold.standings_by_matchday(*_teams_matches(spark, tables_dir))
 
 
 def home_away_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two rows per team, home and away: played, results and goals."""
     teams, matches = _teams_matches(spark, tables_dir)
     return reports.home_away_split(teams, gold.side_scores(matches))
 
@@ -526,5 +528,6 @@ def stale_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versioned history of each team's reported name across accepted documents."""
     acc = silver_plan.accepted_elements(_read(spark, tables_dir, SNAPSHOTS))
     return history.team_name_history(el.unpivot_teams(acc))
