@@ -43,8 +43,12 @@ def spread(frame: DataFrame) -> DataFrame:
     A small table of documents can come as one file with one row group, which
     would parse in one task.  A large table already has many more partitions
     than slots and is returned unchanged, so the bodies are never shuffled at
-    scale.
+    scale.  Input that is already shuffled is returned unchanged too: asking
+    such a plan for its partition count would make adaptive execution run the
+    shuffle just to answer.
     """
+    if "Exchange" in frame._jdf.queryExecution().executedPlan().toString():
+        return frame
     slots = frame.sparkSession.sparkContext.defaultParallelism
     if frame.rdd.getNumPartitions() < slots:
         return frame.repartition(slots)
