@@ -330,3 +330,33 @@ def test_team_form_equals_sliding_window(spark, tables):
     got = {(r["team_id"], r["match_id"]): (r["form"], r["form_points"], r["form_goal_difference"])
            for r in jobs.team_form(spark, tables).collect()}
     assert got == expected
+
+
+def test_late_files_on_crafted_keys(spark):
+    import datetime as dt
+    import random
+
+    from scoreline.operators.reports import late_files
+
+    rng = random.Random(11)
+    rows = []
+    base = dt.datetime(2025, 1, 1)
+    for i in range(120):
+        key_time = base + dt.timedelta(hours=7 * i + rng.randint(0, 5))
+        prefix = rng.choice(["bronze/matches/", "bronze/matches/_tmp_", "bronze/other/"])
+        lag = dt.timedelta(minutes=rng.randint(0, 3)) if rng.random() < 0.85 else dt.timedelta(days=rng.randint(1, 9))
+        rows.append((f"{prefix}matches_{key_time:%Y%m%dT%H%M%S}Z.json", key_time + lag, 1, "{}"))
+    rows.append(("bronze/matches/notes.txt", base, 1, "{}"))  # not a timestamped key: never reported
+    df = spark.createDataFrame(rows, "object_key STRING, landed_at TIMESTAMP, size_bytes BIGINT, body STRING")
+    timed = [(k, la) for k, la, _, _ in rows if k.endswith("Z.json")]
+    expected = {}
+    for k, la in timed:
+        n = sum(1 for k2, la2 in timed if k2 > k and la2 < la)
+        if n:
+            expected[k] = n
+    got = {r["object_key"]: (r["overtaken_by"], r["lag_seconds"]) for r in late_files(df).collect()}
+    assert {k: v[0] for k, v in got.items()} == expected
+    for k, (_, lag) in got.items():
+        landed = next(la for k2, la in timed if k2 == k)
+        key_time = dt.datetime.strptime(k.rsplit("matches_", 1)[1], "%Y%m%dT%H%M%SZ.json")
+        assert lag == int((landed - key_time).total_seconds() // 1)
