@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scoreline.operators import sequence
@@ -68,3 +70,27 @@ def test_trailing_rows_across_partitions(spark):
         for i, r in enumerate(seq):
             expected[(r[0], r[1], r[2])] = [(x[1], x[2], x[3]) for x in seq[max(0, i - 2): i + 1]]
     assert got == expected
+
+
+rows_strategy = st.lists(
+    st.tuples(st.integers(1, 3), st.integers(0, 30), st.one_of(st.none(), st.integers(0, 2))),
+    min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows_strategy, st.integers(1, 6))
+def test_scans_match_brute_force_for_any_partitioning(spark, rows, parts):
+    df = spark.createDataFrame(rows, "key INT, pos INT, v INT")
+    ranged = sequence.ranged(df, "key", ["pos"], partitions=parts)
+    changes = {(r["key"], r["pos"]): (r["prev_v"], r["changed"], r["changes"])
+               for r in sequence.with_changes(ranged, "key", ["pos"], ["v"]).collect()}
+    trail = {(r["key"], r["pos"]): [e["v"] for e in r["trail"]]
+             for r in sequence.with_trailing(ranged, "key", ["pos"], ["v"], 3).collect()}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: r[1])
+        n = 0
+        for i, (_, pos, v) in enumerate(seq):
+            changed = i == 0 or v != seq[i - 1][2]
+            n += changed
+            assert changes[(key, pos)] == (seq[i - 1][2] if i else None, changed, n)
+            assert trail[(key, pos)] == [x[2] for x in seq[max(0, i - 2): i + 1]]
