@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.llm.shared import without
+
 #: Salts over which the copies of one text are spread before the last merge.
 SALTS = 16
 
@@ -64,7 +66,6 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without copies of an earlier text, all columns as they were.
 
-    Rows that repeat both doc_id and text count as copies of each other.
+    Of rows that repeat both doc_id and text one stays.
     """
-    kept = mark_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.equal_null(docs["doc_id"], kept["_kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return without(docs, mark_copies(docs).where(~F.col("kept"))).dropDuplicates(["doc_id"])

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.llm import decontamination, exact_dedup, language_id, packing, token_counts, toxicity
+from scoreline.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    near_duplicates,
+    packing,
+    repeats,
+    token_counts,
+    toxicity,
+)
 from scoreline.session import read_table
 
 
@@ -40,3 +50,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document."""
     return language_id.document_languages(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred earlier."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document, and how many it is linked to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a language model learned from six in seven of them."""
+    return lm_scoring.score_documents(read_table(spark, tables_dir, "documents"))

@@ -45,3 +45,9 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
 def small_or_shuffled(table: DataFrame, largest: int = 100_000) -> DataFrame:
     """A stored table marked for broadcast if it has at most `largest` rows; larger ones are joined by a shuffle."""
     return F.broadcast(table) if table.count() <= largest else table
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in `gone`, all columns as they were."""
+    ids = gone.select(F.col("doc_id").alias("_gone_id")).distinct()
+    return docs.join(ids, F.equal_null(docs["doc_id"], ids["_gone_id"]), "left_anti")
