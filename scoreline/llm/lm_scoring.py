@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scoreline.llm.attention import AttentionModel
 from scoreline.llm.language_id import held_out
 from scoreline.llm.shared import map_blocks, text_blocks, written
-from scoreline.llm.subwords import WordEncoder, gather
+from scoreline.llm.subwords import word_encoder, gather
 
 #: The end of a text, as a word: no text holds a space inside a word.
 END_WORD = " "
@@ -71,7 +71,7 @@ class Scorer:
 def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame, sample: int) -> Scorer:
     """Train on the subword ids of at most `sample` texts, chosen by a hash of their id; the counts cover all texts."""
     texts = docs.where(F.length("text") <= 20_000).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    ids, n = WordEncoder(tokenizer_file, joins_spaces=True).ids(_spaced(texts.toArrow()["text"].combine_chunks()))
+    ids, n = word_encoder(tokenizer_file, joins_spaces=True).ids(_spaced(texts.toArrow()["text"].combine_chunks()))
     ids = np.insert(ids.astype(np.int64), np.cumsum(n), _END_ID) if len(n) else np.array([_END_ID] * 2)
     kinds, least = 0, 1
     for row in counts.groupBy("n").agg(F.count("*").alias("kinds")).orderBy(F.desc("n")).toLocalIterator():
@@ -102,7 +102,7 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, encoder = shared.value, WordEncoder(tokenizer_file, joins_spaces=False)
+        scorer, encoder = shared.value, word_encoder(tokenizer_file, joins_spaces=False)
         for batch in batches:
             for block in text_blocks(batch):
                 text, codes, distinct, hashes = _words(block.column("text"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.shared import map_blocks, text_blocks, written
-from scoreline.llm.subwords import WordEncoder
+from scoreline.llm.subwords import word_encoder
 
 END_ID = 0
 PIECES = (
@@ -32,7 +32,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> Dat
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, joins_spaces=True)
+        encoder = word_encoder(tokenizer_file, joins_spaces=True)
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for block in text_blocks(batch):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreline.session import shared_dir, ship_package
 
 #: Bytes of text handled at once; a longer single text is a block of its own.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -8,15 +8,22 @@ some tokenizers join the two, are encoded whole.
 
 from __future__ import annotations
 
+import base64
+import functools
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 _SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
-_ENCODE_AT_ONCE = 20_000
-#: Words whose ids a task keeps for later blocks; the rest are encoded again in each block.
-KEPT_WORDS = 500_000
+#: How byte-level vocabularies with ranks split texts.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_ENCODE_AT_ONCE = 5_000
+#: Words whose ids a worker keeps for later blocks; the rest are encoded again in each block.
+KEPT_WORDS = 250_000
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -27,6 +34,22 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)
 
 
+@functools.cache
+def word_encoder(tokenizer_file: str, joins_spaces: bool) -> WordEncoder:
+    """The encoder of this worker, with the words that it has kept from earlier tasks."""
+    return WordEncoder(tokenizer_file, joins_spaces)
+
+
+def _same_ranks(tokenizer_file: str) -> tiktoken.Encoding | None:
+    """A faster encoder of ordinary words, where the file's ranks lie beside it under the same name."""
+    ranks = os.path.splitext(tokenizer_file)[0] + ".tiktoken"
+    if not os.path.exists(ranks):
+        return None
+    with open(ranks, "rb") as lines:
+        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    return tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=table, special_tokens={})
+
+
 class WordEncoder:
     """Encodes whole texts to the ids that the tokenizer library gives them.
 
@@ -39,6 +62,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.joins_spaces = joins_spaces
+        self.ordinary = _same_ranks(tokenizer_file)
         self.kept: dict[str, int] = {}
         self.kept_ids, self.kept_counts = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
@@ -46,10 +70,11 @@ class WordEncoder:
         """All ids of the texts in a row, and how many each text has."""
         ids, counts = [np.zeros(0, dtype=np.uint32)], []
         for at in range(0, len(texts), _ENCODE_AT_ONCE):
-            found = [
-                x.ids
-                for x in self.tokenizer.encode_batch_fast(texts[at : at + _ENCODE_AT_ONCE], add_special_tokens=False)
-            ]
+            part = texts[at : at + _ENCODE_AT_ONCE]
+            if self.ordinary and not any("<|" in t for t in part):
+                found = [self.ordinary.encode_ordinary(t) for t in part]
+            else:
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             counts += map(len, found)
             ids.append(np.fromiter((i for x in found for i in x), dtype=np.uint32))
         return np.concatenate(ids), np.array(counts, dtype=np.int64)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.llm.shared import map_blocks, text_blocks
-from scoreline.llm.subwords import WordEncoder
+from scoreline.llm.subwords import word_encoder
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -29,7 +29,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id"
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, joins_spaces=False)
+        encoder = word_encoder(tokenizer_file, joins_spaces=False)
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 texts = pc.fill_null(block.column("text"), "")
