@@ -134,8 +134,8 @@ def buckets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         if large.isEmpty():
             break
         inside = written(on_path.join(large, "bucket").select("bucket", "doc_id"), "in-large-buckets")
-        lists = inside.groupBy("doc_id").agg(F.collect_list("bucket").alias("paths"))
-        steps = sample_paths(docs.select("doc_id", "text").join(lists, "doc_id"), LATER_SAMPLE)
+        lists = written(inside.groupBy("doc_id").agg(F.collect_list("bucket").alias("paths")), "paths-so-far")
+        steps = sample_paths(docs.select("doc_id", "text").join(small_or_shuffled(lists), "doc_id"), LATER_SAMPLE)
         longer = written(steps.select("doc_id", F.inline("steps")).distinct(), "longer-paths")
         most = longer.groupBy("path", "next").agg(F.count("*").alias("n")).groupBy("path").agg(F.max("n").alias("most"))
         alike = large.join(most, F.col("bucket") == F.col("path"), "left").where(
@@ -307,7 +307,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = written(all_sets.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "sets")
     lists = in_buckets.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
     lists = lists.join(groups.select(F.col("first").alias("doc_id"), "copies"), "doc_id")
-    sets = with_sets(docs.join(lists, "doc_id").dropDuplicates(["doc_id"]))
+    sets = with_sets(docs.join(lists.hint("merge"), "doc_id").dropDuplicates(["doc_id"]))
     rows = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "copies", "buckets", "shingles")
     parts = dealt(rows, in_buckets).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "doc_id")
     links = written(links_in_buckets(parts), "links")
