@@ -23,7 +23,7 @@ _SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENCODE_AT_ONCE = 5_000
 #: Words whose ids a worker keeps for later blocks; the rest are encoded again in each block.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 400_000
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
