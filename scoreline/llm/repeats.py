@@ -84,7 +84,7 @@ def find_anchors(docs: DataFrame) -> DataFrame:
                     names=["piece", "doc_id", "start", "n"],
                 )
 
-    long_enough = docs.where((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull())
+    long_enough = docs.where(F.octet_length("text") >= LENGTH)
     return map_blocks(long_enough, scan, "piece long, doc_id long, start int, n int")
 
 
@@ -192,10 +192,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     one document that occurs twice.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # both joins below read the same shuffled texts
+    known = docs.where(F.col("doc_id").isNotNull())
     uses = F.count("*").over(Window.partitionBy("piece"))
-    repeated = find_anchors(docs).withColumn("uses", uses).where("uses > 1")
+    repeated = find_anchors(known).withColumn("uses", uses).where("uses > 1")
     runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "start", "n")).alias("runs"))
-    strings = cut_out(docs.join(runs, "doc_id").select("doc_id", "text", "runs"))
+    strings = cut_out(known.join(runs, "doc_id").select("doc_id", "text", "runs"))
     spans = find_repeats(strings.repartition("piece").sortWithinPartitions("piece", "doc_id", "start"))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return remove_spans(docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans"))
+    found = known.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    nameless = docs.where(F.col("doc_id").isNull()).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return remove_spans(found.unionByName(nameless))
