@@ -487,7 +487,7 @@ def team_strength_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def league_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of teams linked by any stored match."""
-    return graph.league_components(spark, *_teams_matches(spark, tables_dir))
+    return graph.league_components(*_teams_matches(spark, tables_dir))
 
 
 def result_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,22 +37,22 @@ _ZERO_NUMBER = r"^-?(0+\.?0*|\.0+)([eE][-+]?[0-9]+)?$"
 
 # ---------------------------------------------------------------- documents
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give a scan with fewer partitions than task slots one partition per slot.
-
-    A small table of documents can come as one file with one row group, which
-    would parse in one task.  A large table already has many more partitions
-    than slots and is returned unchanged, so the bodies are never shuffled at
-    scale.  Input that is already shuffled is returned unchanged too: asking
-    such a plan for its partition count would make adaptive execution run the
-    shuffle just to answer.
+def is_one_json_value(body: str) -> Column:
+    """The whole text is a single JSON value.
+
+    JSON functions stop after the first value and ignore what follows, so the
+    text is tried as the only entry of an array and as the only field of an
+    object: text after the value breaks at least one of them.
     """
-    if "Exchange" in frame._jdf.queryExecution().executedPlan().toString():
-        return frame
-    slots = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < slots:
-        return frame.repartition(slots)
-    return frame
+    text = F.col(body)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return F.coalesce(alone & field, F.lit(False))
+
+
+def is_json_object(body: str) -> Column:
+    """The whole text is a single JSON object."""
+    return F.json_object_keys(body).isNotNull() & is_one_json_value(body)
 
 
 def parse_documents(snapshots: DataFrame) -> DataFrame:
@@ -62,15 +62,9 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
     elements ARRAY<STRUCT<json STRING, m STRUCT<...>>> (null unless an array).
     """
     doc = F.from_json(F.col("body"), DOCUMENT_DDL, _DOCUMENT_OPTIONS)
-    parsed = spread(snapshots.select("object_key", "landed_at", "body")).select(
+    parsed = snapshots.select(
         "object_key", "landed_at", "body", doc.alias("_doc"))
-    # A corrupt record is either junk or a JSON object whose ``matches`` is not
-    # an array; only then is the more expensive key scan evaluated.
-    is_object = (
-        F.when(F.col("_doc").isNull(), F.lit(False))
-        .when(F.col("_doc._corrupt").isNull(), F.lit(True))
-        .otherwise(F.json_object_keys("body").isNotNull())
-    )
+    is_object = is_json_object("body")
     elements = F.transform(
         F.col("_doc.matches"),
         lambda j: F.struct(j.alias("json"), F.from_json(j, MATCH_ELEMENT_DDL).alias("m")),
@@ -120,17 +114,18 @@ def elements(snapshots: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- element tests
 
 def id_text(json: Column, m: Column) -> Column:
-    """The id as text when it is present but not a JSON integer (e.g. ``"123"``).
+    """The id as JSON text when it is present but not a JSON integer; strings keep their quotes.
 
     Parsed only for elements whose integer id is null, which are rare.
     """
-    return F.when(m["id"].isNull(), F.from_json(json, "id STRING")["id"])
+    value = F.to_json(F.try_variant_get(F.try_parse_json(json), "$.id", "variant"))
+    return F.when(m["id"].isNull(), F.coalesce(value, F.from_json(json, "id STRING")["id"]))
 
 
 def id_truthy(m: Column, text: Column) -> Column:
     """The id is present, not null and not zero; a non-empty string id counts."""
     text_truthy = (
-        text.isNotNull() & (text != "") & ~text.rlike(_ZERO_NUMBER)
+        text.isNotNull() & (text != "") & (text != '""') & ~text.rlike(_ZERO_NUMBER)
         & ~text.isin("false", "null", "[]", "{}")
     )
     return F.coalesce(m["id"] != 0, text_truthy, F.lit(False))

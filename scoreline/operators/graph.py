@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreline.operators.components import connected_components
 from scoreline.operators.gold import finished
 from scoreline.session import ship_package
 
@@ -29,35 +30,13 @@ def _links(matches: DataFrame) -> DataFrame:
     )))
 
 
-def league_components(spark: SparkSession, teams: DataFrame, matches: DataFrame,
-                      max_rounds: int = 100) -> DataFrame:
-    """Connected components of the team graph; the id is the smallest team id in it.
-
-    Label propagation: every team starts with its own id and repeatedly takes
-    the smallest label among itself and its neighbours, until no label
-    changes.  Rounds are bounded by the graph's diameter.  Each round is a
-    join and an aggregate over the edge list; the labels are checkpointed to
-    the shared folder so that lineage stays short.
-    """
-    links = _links(matches).cache()
-    nodes = teams.select("team_id").distinct()
-    labels = nodes.select(F.col("team_id"), F.col("team_id").alias("label"))
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("team_id", "src"), "src") \
-            .select(F.col("dst").alias("team_id"), F.col("label").alias("offer"))
-        best = offered.groupBy("team_id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "team_id", "left").select(
-            "team_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    links.unpersist()
-    size = Window.partitionBy("label")
-    return labels.select("team_id", F.col("label").alias("component_id"),
-                         F.count(F.lit(1)).over(size).cast("long").alias("component_size"))
+def league_components(teams: DataFrame, matches: DataFrame) -> DataFrame:
+    """Connected components of the team graph; the id is the smallest team id in it."""
+    found = connected_components(_links(matches))
+    labels = teams.select("team_id").distinct().join(found, F.col("team_id") == F.col("node"), "left").select(
+        "team_id", F.coalesce("component", "team_id").alias("component_id"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("component_id"))
+    return labels.select("team_id", "component_id", size.cast("long").alias("component_size"))
 
 
 def _pagerank_group(pdf: pd.DataFrame) -> pd.DataFrame:

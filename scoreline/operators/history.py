@@ -8,13 +8,21 @@ most of the reports spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions.timestamps import iso_instant
 from scoreline.operators import sequence
 
 
+def landing_month() -> Column:
+    """Start of the object key, up to the month where keys follow the landing pattern.
+
+    A fixed-length start of a text never decreases along the order of the texts, whatever they are.
+    """
+    return F.substring("object_key", 1, len("bronze/matches/matches_yyyyMM"))
+
+
 def match_change_log(elements: DataFrame) -> DataFrame:
     """Every report whose status or full-time score differs from the match's previous report.
 
@@ -31,7 +39,7 @@ def match_change_log(elements: DataFrame) -> DataFrame:
     )
     order = ["object_key", "pos"]
     values = ["match_status", "full_time_home", "full_time_away"]
-    marked = sequence.with_changes(sequence.ranged(reports, "match_id", order), "match_id", order, values)
+    marked = sequence.with_changes(sequence.in_pieces(reports, landing_month()), "match_id", order, values)
     return marked.where(F.col("changed")).select(
         "match_id", F.col("changes").cast("int").alias("seq"), "object_key", "pos", "match_status",
         "full_time_home", "full_time_away",
@@ -51,7 +59,7 @@ def stale_overwrites(accepted: DataFrame) -> DataFrame:
         iso_instant(F.col("m.lastUpdated")).alias("last_updated"),
     ).where(F.col("last_updated").isNotNull() & F.col("match_id").isNotNull())
     order = ["object_key", "pos"]
-    marked = sequence.with_running(sequence.ranged(rows, "match_id", order), "match_id", order,
+    marked = sequence.with_running(sequence.in_pieces(rows, landing_month()), "match_id", order,
                                    F.col("last_updated"), "newest_earlier", how="max", inclusive=False)
     return marked.where(F.col("last_updated") < F.col("newest_earlier")).select(
         "match_id", "object_key", "pos", "last_updated", "newest_earlier")
@@ -67,7 +75,7 @@ def team_name_history(team_reports: DataFrame) -> DataFrame:
     """
     order = ["object_key", "pos", "side"]
     rows = team_reports.select("team_id", "team_name", *order)
-    runs = sequence.with_changes(sequence.ranged(rows, "team_id", order), "team_id", order, ["team_name"]) \
+    runs = sequence.with_changes(sequence.in_pieces(rows, landing_month()), "team_id", order, ["team_name"]) \
         .withColumnRenamed("changes", "version")
     ordering = F.struct(*order)
     return runs.groupBy("team_id", "version").agg(

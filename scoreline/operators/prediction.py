@@ -109,13 +109,12 @@ def predict_results(matches: DataFrame, cutoff: _dt.datetime = CUTOFF) -> DataFr
     use_model = False
     model = None
     if len(prior) >= 2:
-        # Hold out the last fifth of the training period to check the model.
+        # Hold out the last fifth of the training period to check the model, then fit it on all of it.
         times = train_x.select(F.unix_micros("match_date").alias("t"))
         q = times.approxQuantile("t", [0.8], 0.001)[0]
         fit_part = train_x.where(F.unix_micros("match_date") < q)
         hold = train_x.where(F.unix_micros("match_date") >= q)
-        # Accuracy is flat after ~15 L-BFGS iterations (each one a Spark job); 25 leaves margin.
-        lr = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25)
+        lr = LogisticRegression(family="multinomial", regParam=0.01, maxIter=100)
         if fit_part.limit(1).count() and hold.limit(1).count():
             trial = lr.fit(fit_part)
             scored = trial.transform(hold)
@@ -124,7 +123,7 @@ def predict_results(matches: DataFrame, cutoff: _dt.datetime = CUTOFF) -> DataFr
                 F.avg((F.col("label") == F.lit(float(majority))).cast("double"))).first()
             use_model = (acc or 0.0) >= (base or 0.0)
             if use_model:
-                model = trial
+                model = lr.fit(train_x)
 
     if model is not None:
         scored = model.transform(test_x).withColumn("_p", vector_to_array("probability"))

@@ -1,12 +1,10 @@
 """Ordered scans within a key that stay parallel when one key holds most rows.
 
 A window ``PARTITION BY key ORDER BY ...`` puts all rows of a key in one
-task.  Here rows are range-partitioned on (key, order) instead, so a hot key's
-rows spread over consecutive partitions in order.  Each (key, partition)
-piece is scanned on its own, and the few values that cross a partition
-boundary (the last row, or a running total, of each piece) are carried from
-piece to piece over one summary row per (key, partition): at most the number
-of partitions per key, however hot the key.
+task.  Here the rows of a key are cut into pieces by a fixed function of the
+row that never decreases along the order (a month, say).  Each (key, piece) is
+scanned on its own, and the few values that cross from piece to piece (the
+last row, or a running total) are carried over one summary row per piece.
 """
 
 from __future__ import annotations
@@ -17,46 +15,21 @@ from pyspark.sql import functions as F
 PART = "_part"
 
 
-def ranged(frame: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition on (key, order) and tag each row with its partition number."""
-    n = partitions or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartitionByRange(n, key, *order).withColumn(PART, F.spark_partition_id())
+def in_pieces(frame: DataFrame, piece: Column) -> DataFrame:
+    """Tag each row with its piece: a value of the row that never decreases along the order within a key."""
+    return frame.withColumn(PART, piece)
 
 
 def _piece(key: str, order: list[str]) -> Window:
     return Window.partitionBy(key, PART).orderBy(*order)
 
 
-def with_previous(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
-    """Add ``prev_<c>`` (the previous row's value within the key) and ``first_in_key``.
-
-    ``rows`` must come from ``ranged``.
-    """
-    w = _piece(key, order)
-    local = rows.select(
-        "*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns],
-        (F.row_number().over(w) == 1).alias("_piece_first"))
-    ordering = F.struct(*order)
-    last = rows.groupBy(key, PART).agg(*[F.max_by(c, ordering).alias(f"_last_{c}") for c in columns])
-    pieces = Window.partitionBy(key).orderBy(PART)
-    carried = last.select(
-        key, PART, *[F.lag(f"_last_{c}").over(pieces).alias(f"_carry_{c}") for c in columns],
-        (F.row_number().over(pieces) == 1).alias("_first_piece"))
-    joined = local.join(carried, [key, PART])
-    out = joined.select(
-        *rows.columns,
-        *[F.when(F.col("_piece_first"), F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
-          for c in columns],
-        (F.col("_piece_first") & F.col("_first_piece")).alias("first_in_key"))
-    return out
-
-
 def with_running(rows: DataFrame, key: str, order: list[str], value: Column, name: str,
                  how: str = "sum", inclusive: bool = True) -> DataFrame:
     """Add ``name``: the running sum or max of ``value`` within the key, in order.
 
     ``inclusive=False`` covers only earlier rows.  ``rows`` must come from
-    ``ranged``.
+    ``in_pieces``.
     """
     agg = F.sum if how == "sum" else F.max
     upto = Window.currentRow if inclusive else -1
@@ -87,7 +60,7 @@ def with_changes(rows: DataFrame, key: str, order: list[str], columns: list[str]
     a value differs from the previous row; nulls compare equal) and
     ``changes`` (running count of changed rows, this one included).  One pass
     over each piece, one summary row per piece, one join back.  ``rows`` must
-    come from ``ranged``.
+    come from ``in_pieces``.
     """
     w = _piece(key, order)
     local = rows.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in columns],
@@ -130,7 +103,7 @@ def with_trailing(rows: DataFrame, key: str, order: list[str], fields: list[str]
     trailing rows come from a bounded window; the first rows of a piece take
     the missing ones from the tails (at most ``size - 1`` rows each) of the
     key's previous pieces, so no list ever grows beyond ``size``.  ``rows``
-    must come from ``ranged``.
+    must come from ``in_pieces``.
     """
     entry = F.struct(*[F.col(c) for c in order + fields])
     w = _piece(key, order)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.keys import DEFAULT_PREFIX, snapshot_key
+from scoreline.operators.elements import is_json_object, is_one_json_value
 from scoreline.session import ship_package
 
 OBJECT_SCHEMA = "object_key string, body string"
@@ -176,12 +177,6 @@ def corrupt_documents(objects: DataFrame) -> DataFrame:
     ``empty`` (nothing but white space), ``not_json`` (not valid JSON: cut-off
     text, HTML), ``not_object`` (valid JSON that is not an object).
     """
-    doc = F.from_json("body", "matches ARRAY<STRING>, _corrupt STRING",
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = objects.select("object_key", "body", doc.alias("d"))
-    is_object = F.when(F.col("d").isNull(), F.lit(False)) \
-        .when(F.col("d._corrupt").isNull(), F.lit(True)).otherwise(F.json_object_keys("body").isNotNull())
     blank = F.col("body").rlike(r"^\s*$")
-    valid = F.get_json_object("body", "$").isNotNull() | (F.trim(F.col("body")) == "null")
-    reason = F.when(blank, "empty").when(valid, "not_object").otherwise("not_json")
-    return parsed.where(~is_object).select("object_key", reason.alias("reason"))
+    reason = F.when(blank, "empty").when(is_one_json_value("body"), "not_object").otherwise("not_json")
+    return objects.where(~is_json_object("body")).select("object_key", reason.alias("reason"))

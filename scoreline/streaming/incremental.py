@@ -57,39 +57,16 @@ def initial_silver_state(matches: DataFrame, teams: DataFrame) -> dict[str, Data
     return {MATCH_STATE: m, TEAM_STATE: t}
 
 
-# Most match rows a micro-batch may broadcast (rows carry the match JSON, a few KB each).
-BROADCAST_MATCH_ROWS = 20_000
-
-
-def merge_match_state(state: DataFrame, accepted: DataFrame, run_ts: _dt.datetime,
-                      broadcast_rows: int = BROADCAST_MATCH_ROWS) -> DataFrame:
+def merge_match_state(state: DataFrame, accepted: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """Replace a stored match when the batch's last report of it comes later.
 
-    A micro-batch usually touches few matches while the state holds all of
-    them.  When the batch's winning reports number at most ``broadcast_rows``
-    (counted first), they are broadcast and the state streams through
-    broadcast joins without being shuffled; otherwise both sides are shuffled
-    on the match id for a full outer join.
+    One full outer join on the match id; ties of order keep the stored row.
     """
     rows = accepted.select("object_key", "pos", *silver_match_columns(F.col("json"), F.col("m")))
     latest = last_per_key(rows, "match_id").withColumn("_ord", F.struct("object_key", "pos")) \
         .drop("object_key", "pos")
     ts = F.lit(run_ts).cast("timestamp_ntz")
     payload = [f.name for f in SILVER_MATCHES.fields if f.name not in ("match_id", "created_at", "updated_at")]
-    if latest.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        s, u = state.alias("s"), F.broadcast(latest).alias("u")
-        existing = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "left")
-        stored_keys = state.select("match_id").join(F.broadcast(latest.select("match_id")), "match_id", "left_semi")
-        inserted = latest.join(stored_keys, "match_id", "left_anti")
-        wins = F.col("u.match_id").isNotNull() & (F.col("s._ord").isNull() | (F.col("u._ord") > F.col("s._ord")))
-        kept = existing.select(
-            F.col("s.match_id").alias("match_id"),
-            *[F.when(wins, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in payload],
-            F.col("s.created_at").alias("created_at"),
-            F.when(wins, ts).otherwise(F.col("s.updated_at")).alias("updated_at"),
-            F.when(wins, F.col("u._ord")).otherwise(F.col("s._ord")).alias("_ord"))
-        added = inserted.select("match_id", *payload, ts.alias("created_at"), ts.alias("updated_at"), "_ord")
-        return kept.unionByName(added)
     s, u = state.alias("s"), latest.alias("u")
     j = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "full_outer")
     wins = F.col("u.match_id").isNotNull() & (F.col("s._ord").isNull() | (F.col("u._ord") > F.col("s._ord")))
@@ -187,33 +164,23 @@ def run_silver_stream(spark: SparkSession, landing_dir: str, warehouse: str, che
 # ---------------------------------------------------------------- raw state
 
 def merge_raw_state(spark: SparkSession, state: DataFrame, batch_rows: DataFrame,
-                    run_ts: _dt.datetime, broadcast_rows: int = BROADCAST_MATCH_ROWS) -> DataFrame:
+                    run_ts: _dt.datetime) -> DataFrame:
     """First-seen merge by arrival order; ids stay with their match id.
 
     A row of the initial table (no order) never changes.  A row added by an
     earlier batch is replaced by an element that comes earlier by arrival (a
     late object with an earlier key), keeping its id.  New match ids get dense
-    ids after the largest id.  As for matches, a batch of at most
-    ``broadcast_rows`` first reports is broadcast so the state is not
-    shuffled; a larger batch uses a shuffled full outer join.
+    ids after the largest id.
     """
     first = first_per_key(batch_rows.where(F.col("match_id").isNotNull()), "match_id") \
         .withColumn("_ord", F.struct("object_key", "pos")).drop("object_key", "pos")
     payload = ["competition_name", "home_team_name", "away_team_name", "match_date", "match_status", "raw_json"]
-    small = first.limit(broadcast_rows + 1).count() <= broadcast_rows
-    s = state.alias("s")
-    u = (F.broadcast(first) if small else first).alias("u")
-    if small:
-        stored_keys = state.select("match_id").join(F.broadcast(first.select("match_id")), "match_id", "left_semi")
-        absent = first.join(stored_keys, "match_id", "left_anti")
-        present = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "left")
-        fresh = absent.select("match_id", *payload, "_ord")
-    else:
-        present = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "full_outer")
-        fresh = present.where(F.col("s.match_id").isNull()).select(
-            F.col("u.match_id").alias("match_id"), *[F.col(f"u.{c}").alias(c) for c in payload],
-            F.col("u._ord").alias("_ord"))
-        present = present.where(F.col("s.match_id").isNotNull())
+    s, u = state.alias("s"), first.alias("u")
+    present = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "full_outer")
+    fresh = present.where(F.col("s.match_id").isNull()).select(
+        F.col("u.match_id").alias("match_id"), *[F.col(f"u.{c}").alias(c) for c in payload],
+        F.col("u._ord").alias("_ord"))
+    present = present.where(F.col("s.match_id").isNotNull())
     earlier = F.col("u.match_id").isNotNull() & F.col("s._ord").isNotNull() & (F.col("u._ord") < F.col("s._ord"))
     kept = present.select(
         F.col("s.match_id").alias("match_id"), F.col("s.id").alias("id"),

@@ -163,3 +163,20 @@ def test_objects_round_trip_through_files(spark, tmp_path):
     read = {r["object_key"]: r["body"] for r in bronze.read_objects(spark, root).collect()}
     assert read == {k: b for k, b in bodies if k.startswith("bronze/matches/")}
     assert bronze.list_object_keys(root, "missing/prefix") == []
+
+
+def test_text_after_the_document_is_not_a_document(spark):
+    bodies = ['{"matches":[]}', ' {"a":1} \n', '{"matches":[]} garbage', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]',
+              '{"a":1}}', "12", "12 abc", "null", "", "<html>"]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    found = rows.select("body", el.is_json_object("body").alias("o"), el.is_one_json_value("body").alias("v")).collect()
+    assert [r["body"] for r in found if r["o"]] == bodies[:2]
+    assert [r["body"] for r in found if r["v"]] == [*bodies[:2], "12", "null"]
+
+
+def test_string_ids_count_unless_empty(spark):
+    ids = ['"0"', '"null"', '"12"', '""', "0", "0.0", "null", "7", "false"]
+    rows = spark.createDataFrame([('{"id":%s,"competition":{"code":"PL"}}' % i,) for i in ids], "json string")
+    parsed = rows.select("json", F.from_json("json", el.MATCH_ELEMENT_DDL).alias("m"))
+    kept = parsed.select(el.in_scope(F.col("m"), el.id_text(F.col("json"), F.col("m"))).alias("k")).collect()
+    assert [i for i, r in zip(ids, kept, strict=True) if r["k"]] == ['"0"', '"null"', '"12"', "7"]

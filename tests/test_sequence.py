@@ -24,13 +24,12 @@ def test_previous_and_running_across_partitions(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "key INT, doc STRING, pos INT, v INT")
     order = ["doc", "pos"]
-    ranged = sequence.ranged(df, "key", order, partitions=7)
+    ranged = sequence.in_pieces(df, F.substring("doc", 1, 3))
     parts = {r["_part"] for r in ranged.where("key = 1").select("_part").distinct().collect()}
-    assert len(parts) > 2  # the hot key really spans several partitions
-    prev = sequence.with_previous(ranged, "key", order, ["v"])
-    total = sequence.with_running(prev, "key", order, F.coalesce(F.col("v"), F.lit(0)), "run")
-    peak = sequence.with_running(prev, "key", order, F.col("v"), "peak", how="max", inclusive=False)
-    got = {(r["key"], r["doc"], r["pos"]): (r["prev_v"], r["first_in_key"], r["run"]) for r in total.collect()}
+    assert len(parts) > 2  # the hot key really spans several pieces
+    total = sequence.with_running(ranged, "key", order, F.coalesce(F.col("v"), F.lit(0)), "run")
+    peak = sequence.with_running(ranged, "key", order, F.col("v"), "peak", how="max", inclusive=False)
+    got = {(r["key"], r["doc"], r["pos"]): r["run"] for r in total.collect()}
     got_peak = {(r["key"], r["doc"], r["pos"]): r["peak"] for r in peak.collect()}
     expected, expected_peak = {}, {}
     for key in {r[0] for r in rows}:
@@ -38,7 +37,7 @@ def test_previous_and_running_across_partitions(spark):
         run, best = 0, None
         for i, (k, doc, pos, v) in enumerate(seq):
             run += v or 0
-            expected[(k, doc, pos)] = (seq[i - 1][3] if i else None, i == 0, run)
+            expected[(k, doc, pos)] = run
             expected_peak[(k, doc, pos)] = best
             if v is not None:
                 best = v if best is None else max(best, v)
@@ -62,7 +61,7 @@ def test_trailing_rows_across_partitions(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "key INT, doc STRING, pos INT, v INT")
     order = ["doc", "pos"]
-    got = sequence.with_trailing(sequence.ranged(df, "key", order, partitions=7), "key", order, ["v"], 3)
+    got = sequence.with_trailing(sequence.in_pieces(df, F.substring("doc", 1, 3)), "key", order, ["v"], 3)
     got = {(r["key"], r["doc"], r["pos"]): [(e["doc"], e["pos"], e["v"]) for e in r["trail"]] for r in got.collect()}
     expected = {}
     for key in {r[0] for r in rows}:
@@ -81,7 +80,7 @@ rows_strategy = st.lists(
 @given(rows_strategy, st.integers(1, 6))
 def test_scans_match_brute_force_for_any_partitioning(spark, rows, parts):
     df = spark.createDataFrame(rows, "key INT, pos INT, v INT")
-    ranged = sequence.ranged(df, "key", ["pos"], partitions=parts)
+    ranged = sequence.in_pieces(df, F.floor(F.col("pos") / parts))
     changes = {(r["key"], r["pos"]): (r["prev_v"], r["changed"], r["changes"])
                for r in sequence.with_changes(ranged, "key", ["pos"], ["v"]).collect()}
     trail = {(r["key"], r["pos"]): [e["v"] for e in r["trail"]]

@@ -19,7 +19,7 @@ def _element(mid, status, home_goals, date="2025-08-15T19:00:00Z"):
             "score": {"fullTime": {"home": home_goals, "away": 0}}}
 
 
-def test_broadcast_and_shuffle_merges_agree(spark):
+def test_later_reports_replace_earlier_ones(spark):
     run_ts = dt.datetime(2026, 1, 1)
     first = [("bronze/matches/matches_20250901T000000Z.json", dt.datetime(2025, 9, 1),
               json.dumps({"matches": [_element(1, "TIMED", None), _element(2, "TIMED", None)]}))]
@@ -34,17 +34,13 @@ def test_broadcast_and_shuffle_merges_agree(spark):
         empty, silver_plan.accepted_elements(spark.createDataFrame(first, schema)), run_ts)
     state = state.cache()
     batch = silver_plan.accepted_elements(spark.createDataFrame(later, schema))
-    results = []
-    for limit in (0, 1000):
-        merged = incremental.merge_match_state(state, batch, run_ts, broadcast_rows=limit)
-        results.append({r["match_id"]: (r["match_status"], r["full_time_home"], r["_ord"]["object_key"])
-                        for r in merged.collect()})
-    assert results[0] == results[1]
+    merged = incremental.merge_match_state(state, batch, run_ts)
+    found = {r["match_id"]: r["match_status"] for r in merged.collect()}
     # The late object has an earlier key, so it does not overwrite match 1.
-    assert results[0][1][0] == "TIMED" and results[0][2][0] == "FINISHED" and 3 in results[0]
+    assert found == {1: "TIMED", 2: "FINISHED", 3: "TIMED"}
 
 
-def test_raw_merge_paths_agree_and_keep_ids(spark):
+def test_raw_merge_keeps_ids(spark):
     from scoreline.plans import raw as raw_plan
     from scoreline.schemas import RAW_MATCHES
 
@@ -58,12 +54,8 @@ def test_raw_merge_paths_agree_and_keep_ids(spark):
         .withColumn("_ord", F.lit(None).cast("struct<object_key: string, pos: int>"))
     state = incremental.merge_raw_state(spark, stored, raw_plan.raw_rows(spark.createDataFrame(first, schema)),
                                         run_ts).cache()
-    results = []
-    for limit in (0, 1000):
-        merged = incremental.merge_raw_state(spark, state, raw_plan.raw_rows(spark.createDataFrame(late, schema)),
-                                             run_ts, broadcast_rows=limit)
-        results.append({r["match_id"]: (r["id"], r["match_status"]) for r in merged.collect()})
-    assert results[0] == results[1]
+    merged = incremental.merge_raw_state(spark, state, raw_plan.raw_rows(spark.createDataFrame(late, schema)), run_ts)
+    found = {r["match_id"]: (r["id"], r["match_status"]) for r in merged.collect()}
     # Stored row kept; match 1 takes the earlier-keyed report but keeps its id; match 4 is new.
-    assert results[0][99] == (7, "FINISHED")
-    assert results[0][1] == (8, "SCHEDULED") and results[0][2] == (9, "TIMED") and results[0][4] == (10, "TIMED")
+    assert found[99] == (7, "FINISHED")
+    assert found[1] == (8, "SCHEDULED") and found[2] == (9, "TIMED") and found[4] == (10, "TIMED")
