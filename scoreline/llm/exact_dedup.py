@@ -68,4 +68,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both doc_id and text one stays.
     """
-    return without(docs, mark_copies(docs).where(~F.col("kept"))).dropDuplicates(["doc_id"])
+    kept = without(docs, mark_copies(docs).where(~F.col("kept")))
+    # texts are only brought together again when a doc_id does repeat
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
