@@ -191,7 +191,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kept_sha256.  A null text is empty.  Rows that repeat a doc_id count as
     one document that occurs twice.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # both joins below read the same shuffled texts
     known = docs.where(F.col("doc_id").isNotNull())
     uses = F.count("*").over(Window.partitionBy("piece"))
