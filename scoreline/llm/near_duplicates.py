@@ -147,7 +147,19 @@ def buckets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)
-    return chosen.select("doc_id", "same"), written(found, "bucket-members")
+    return chosen.select("doc_id", "same"), written(one_of_equal(written(found, "found-members")), "bucket-members")
+
+
+def one_of_equal(members: DataFrame) -> DataFrame:
+    """Of buckets that hold the same documents, the members of one: a pair needs comparing only once.
+
+    Close copies share most of their shingles, and so most of their buckets.
+    """
+    contents = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("a"),
+        F.bit_xor(F.xxhash64(F.lit("b"), "doc_id")).alias("b"),
+    )
+    return members.join(contents.groupBy("n", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket")
 
 
 def with_sets(docs: DataFrame) -> DataFrame:
