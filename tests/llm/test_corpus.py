@@ -238,3 +238,10 @@ def test_chats_read_back(spark, budget, history):
         r = found[c]
         assert (r["n_turns"], r["turns_sha256"]) == (len(own), hashlib.sha256(said.encode()).hexdigest())
         assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_buckets_with_the_same_documents_are_compared_once(spark):
+    rows = [(1, 10), (1, 11), (2, 11), (2, 10), (3, 10), (3, 11), (3, 12), (4, 12)]
+    members = spark.createDataFrame(rows, "bucket long, doc_id long")
+    kept = {tuple(r) for r in near_duplicates.one_of_equal(members).collect()}
+    assert kept == {(1, 10), (1, 11), (3, 10), (3, 11), (3, 12), (4, 12)}
