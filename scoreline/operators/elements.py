@@ -114,11 +114,11 @@ def elements(snapshots: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- element tests
 
 def id_text(json: Column, m: Column) -> Column:
-    """The id as JSON text when it is present but not a JSON integer; strings keep their quotes.
+    """The id as JSON text when it is neither missing, null nor a JSON integer; strings keep their quotes.
 
     Parsed only for elements whose integer id is null, which are rare.
     """
-    value = F.to_json(F.try_variant_get(F.try_parse_json(json), "$.id", "variant"))
+    value = F.nullif(F.to_json(F.try_variant_get(F.try_parse_json(json), "$.id", "variant")), F.lit("null"))
     return F.when(m["id"].isNull(), F.coalesce(value, F.from_json(json, "id STRING")["id"]))
 
 

@@ -84,9 +84,16 @@ def team_match_rows(matches: DataFrame) -> DataFrame:
 
 
 def join_team_matches(teams: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each team with every finished match it played; an idle team keeps one null row."""
+    """Each team with every finished match it played; an idle team keeps one null row.
+
+    The matches are inner-joined with the teams, so that a small team table can
+    be broadcast, or the rows of a busy team split; idle teams are added after.
+    """
     rows = team_match_rows(matches).select("team_id", "match_id", "is_home", "is_away")
-    return teams.select("team_id", "team_name").join(rows, "team_id", "left")
+    named = teams.select("team_id", "team_name")
+    played = rows.join(named, "team_id").select("team_id", "team_name", "match_id", "is_home", "is_away")
+    idle = named.join(rows.select("team_id").distinct(), "team_id", "left_anti")
+    return played.unionByName(idle, allowMissingColumns=True)
 
 
 def team_totals(matches: DataFrame) -> DataFrame:

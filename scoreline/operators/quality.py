@@ -6,10 +6,10 @@ loads use them to reject whole documents and to report why.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.elements import has_date, in_scope, unpivot_teams
+from scoreline.operators.elements import has_date, in_scope
 
 
 def not_null_violations(elements: DataFrame) -> DataFrame:
@@ -19,17 +19,25 @@ def not_null_violations(elements: DataFrame) -> DataFrame:
     rejection).  Rules: ``team_name`` (a reported side with a null name; side
     0 or 1), ``match_date`` (an in-scope element whose kick-off is missing,
     null or empty), ``raw_match_id`` (a dated element whose id is missing or
-    null).  Columns: object_key, pos, rule, side.
+    null).  Columns: object_key, pos, rule, side.  One pass: each element is
+    exploded into the rules it breaks.
     """
     m = F.col("m")
-    scoped = elements.where(in_scope(m, F.col("id_text")))
-    names = unpivot_teams(scoped).where(F.col("team_name").isNull()).select(
-        "object_key", "pos", F.lit("team_name").alias("rule"), "side")
-    dates = scoped.where(m["utcDate"].isNull() | (m["utcDate"] == "")).select(
-        "object_key", "pos", F.lit("match_date").alias("rule"), F.lit(None).cast("int").alias("side"))
-    raw_ids = elements.where(has_date(m) & m["id"].isNull() & F.col("id_text").isNull()).select(
-        "object_key", "pos", F.lit("raw_match_id").alias("rule"), F.lit(None).cast("int").alias("side"))
-    return names.unionByName(dates).unionByName(raw_ids)
+    scoped = in_scope(m, F.col("id_text"))
+
+    def broken(condition: Column, rule: str, side: int | None = None) -> Column:
+        return F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(side).cast("int").alias("side")))
+
+    def nameless(team: Column) -> Column:
+        return scoped & team["id"].isNotNull() & (team["id"] != 0) & team["name"].isNull()
+
+    rules = F.array(
+        broken(nameless(m["homeTeam"]), "team_name", 0),
+        broken(nameless(m["awayTeam"]), "team_name", 1),
+        broken(scoped & (m["utcDate"].isNull() | (m["utcDate"] == "")), "match_date"),
+        broken(has_date(m) & m["id"].isNull() & F.col("id_text").isNull(), "raw_match_id"),
+    )
+    return elements.select("object_key", "pos", F.inline(F.array_compact(rules)))
 
 
 def duplicate_keys(table: DataFrame, table_name: str, key: str) -> DataFrame:

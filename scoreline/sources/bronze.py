@@ -96,16 +96,18 @@ def _reader(root: str):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _filesystem(root)
         for batch in batches:
-            bodies = []
             for key in batch["object_key"]:
                 with fs.open_input_stream(f"{base}/{key}") as stream:
-                    bodies.append(stream.read().decode("utf-8", errors="replace"))
-            yield pd.DataFrame({"object_key": batch["object_key"], "body": bodies})
+                    body = stream.read().decode("utf-8", errors="replace")
+                yield pd.DataFrame({"object_key": [key], "body": [body]})
     return read
 
 
 def read_objects(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Every object under the prefix as ``(object_key, body)``; bodies read on executors."""
+    """Every object under the prefix as ``(object_key, body)``.
+
+    Bodies are read on executors, one at a time: a task never holds several.
+    """
     ship_package(spark)
     keys = list_objects(spark, root, prefix)
     return keys.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_reader(root), OBJECT_SCHEMA)
@@ -176,7 +178,17 @@ def corrupt_documents(objects: DataFrame) -> DataFrame:
 
     ``empty`` (nothing but white space), ``not_json`` (not valid JSON: cut-off
     text, HTML), ``not_object`` (valid JSON that is not an object).
+    Columns: object_key, reason, body.
     """
     blank = F.col("body").rlike(r"^\s*$")
     reason = F.when(blank, "empty").when(is_one_json_value("body"), "not_object").otherwise("not_json")
-    return objects.where(~is_json_object("body")).select("object_key", reason.alias("reason"))
+    return objects.where(~is_json_object("body")).select("object_key", reason.alias("reason"), "body")
+
+
+def set_aside_corrupt(objects: DataFrame, rejects_path: str) -> DataFrame:
+    """Append the objects that are no JSON object, body and all, to a rejects table; returns all it holds.
+
+    Columns: object_key, reason (see ``corrupt_documents``) and body.
+    """
+    corrupt_documents(objects).write.mode("append").parquet(rejects_path)
+    return objects.sparkSession.read.parquet(rejects_path)

@@ -26,7 +26,6 @@ class FeedError(RuntimeError):
 def _fetcher(headers: dict[str, str], timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for url in batch["url"]:
                 request = urllib.request.Request(url, headers=headers)
                 with urllib.request.urlopen(request, timeout=timeout) as response:
@@ -34,8 +33,8 @@ def _fetcher(headers: dict[str, str], timeout: float):
                     if not 200 <= status < 300:
                         raise FeedError(f"{url} answered {status}")
                     body = response.read().decode("utf-8")
-                rows.append((url, status, body, _dt.datetime.now(_dt.timezone.utc)))
-            yield pd.DataFrame(rows, columns=["url", "status", "body", "fetched_at"])
+                row = (url, status, body, _dt.datetime.now(_dt.timezone.utc))
+                yield pd.DataFrame([row], columns=["url", "status", "body", "fetched_at"])
     return fetch
 
 

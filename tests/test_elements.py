@@ -12,6 +12,7 @@ from scoreline.functions.keys import key_time, snapshot_key
 from scoreline.functions.referees import primary_referee, referees_json
 from scoreline.functions.timestamps import iso_instant, iso_instant_ok, naive_datetime
 from scoreline.operators import elements as el
+from scoreline.operators.quality import not_null_violations
 from scoreline.plans import raw as raw_plan
 from scoreline.plans import silver as silver_plan
 from scoreline.sources import bronze
@@ -151,6 +152,31 @@ def test_scan_and_corrupt_cover_every_object(spark):
                        "k08": "not_object", "k09": "not_object", "k10": "not_object"}
 
 
+def test_corrupt_objects_are_kept_with_their_bodies(spark, tmp_path):
+    # made-up bodies: one cut off, one with text after the object, one good
+    rows = [("a", '{"matches": ['), ("b", '{"matches": []} tail'), ("c", "{}")]
+    objects = spark.createDataFrame(rows, "object_key STRING, body STRING")
+    path = str(tmp_path / "rejects")
+    kept = {tuple(r) for r in bronze.set_aside_corrupt(objects, path).collect()}
+    assert kept == {("a", "not_json", rows[0][1]), ("b", "not_json", rows[1][1])}
+    assert bronze.set_aside_corrupt(objects.where("object_key = 'c'"), path).count() == 2
+
+
+def test_missing_names_dates_and_ids_are_found(spark):
+    nameless = {"id": 9, "name": None}
+    body = json.dumps({"matches": [
+        GOOD, variant(awayTeam=nameless), variant(homeTeam=nameless, awayTeam=nameless, utcDate=""),
+        variant(id=None), variant(utcDate=None), variant(homeTeam={"id": 0, "name": None}, awayTeam=None),
+        variant(competition={"id": 5, "code": "XX"}, homeTeam=nameless), variant(homeTeam={"id": 3, "name": ""}),
+    ]})
+    found = not_null_violations(el.elements(docs(spark, body, "<html>"))).collect()
+    pos = [r["pos"] for r in el.elements(docs(spark, body)).orderBy("pos").collect()]
+    assert sorted((pos.index(r["pos"]), r["rule"], r["side"]) for r in found if r["rule"] == "team_name") == [
+        (1, "team_name", 1), (2, "team_name", 0), (2, "team_name", 1)]
+    assert sorted((pos.index(r["pos"]), r["rule"], r["side"]) for r in found if r["rule"] != "team_name") == [
+        (2, "match_date", None), (3, "raw_match_id", None), (4, "match_date", None)]
+
+
 def test_objects_round_trip_through_files(spark, tmp_path):
     bodies = [("bronze/matches/_tmp_x.json", "<html>"), ("bronze/matches/.hidden", "{}"),
               ("bronze/matches/sub/matches_20250101T000000Z.json", '{"matches": []}'),

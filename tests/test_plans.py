@@ -58,3 +58,18 @@ def test_last_report_is_reduced_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.upsert_matches(spark, sf001))
     # A partial group limit sits below the exchange on the match id, a final one above it.
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_not_null_check_parses_each_document_once(spark, sf001):
+    assert _plan(jobs.check_not_null(spark, sf001)).count("StructField(utcDate,StringType") == 1
+
+
+def test_busy_teams_are_not_joined_from_the_outer_side(spark, sf001):
+    plan = _plan(jobs.join_team_matches(spark, sf001))
+    assert "LeftOuter" not in plan and "RightOuter" not in plan
+
+
+def test_row_counts_equal_the_stored_tables(spark, sf001):
+    teams = jobs._read(spark, sf001, "silver_teams").count()
+    counts = {r["table_name"]: r["row_count"] for r in jobs.count_rows(spark, sf001).collect()}
+    assert counts == {"silver_teams": teams, "gold_team_stats": teams, "gold_league_standings": teams}
