@@ -6,6 +6,8 @@ import numpy as np
 
 WINDOW, STRIDE = 32, 16
 _WIDTH, _CLASSES, _CONTEXTS = 16, 64, 128
+#: Windows scored at once, so few that their numbers stay in the processor's cache.
+_AT_ONCE = 384
 
 
 def _classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -38,11 +40,17 @@ def _classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> tupl
 class AttentionModel:
     """Predicts the class of the next id by attention over the ids before it, and the id by its share of the class."""
 
-    def __init__(self, ids: np.ndarray, vocabulary: int, steps: int = 600, seed: int = 7):
+    def __init__(self, ids: np.ndarray, opens: np.ndarray, steps: int = 600, seed: int = 7):
+        """`opens` tells for each id of the vocabulary whether words begin with it."""
+        vocabulary = len(opens)
         rng = np.random.default_rng(seed)
         self.classes, vectors = _classes(ids, vocabulary, rng)
         n = np.bincount(ids, minlength=vocabulary) + 0.05
         self.share = np.log(n / np.bincount(self.classes, n, minlength=_CLASSES)[self.classes]).astype(np.float32)
+        opening = np.bincount(self.classes, n * opens, minlength=_CLASSES)
+        #: Share of each class that opens a word, and of each class among the ids that do.
+        self.opening = (opening / np.maximum(np.bincount(self.classes, n, minlength=_CLASSES), 0.05)).astype(np.float32) + np.float32(1e-6)
+        self.usual = np.log((opening + 1) / (opening + 1).sum()).astype(np.float32)
         small = lambda *shape: rng.normal(0, 0.3 / np.sqrt(shape[0]), shape).astype(np.float32)
         self.p = {
             "ids": vectors, "places": small(WINDOW, _WIDTH), "query": small(_WIDTH, _WIDTH), "key": small(_WIDTH, _WIDTH),
@@ -63,17 +71,19 @@ class AttentionModel:
     def _forward(self, ids: np.ndarray, seen: np.ndarray, queries: slice) -> tuple[np.ndarray, ...]:
         """`seen` masks ids that do not belong to the text; only the places in `queries` are predicted from."""
         p = self.p
-        x = p["ids"][ids] + p["places"]
+        x = np.take(p["ids"], ids, axis=0)
+        x += p["places"]
         q, k, v = x[:, queries] @ p["query"], x @ p["key"], x @ p["value"]
         weights = q @ k.transpose(0, 2, 1) * np.float32(1 / np.sqrt(_WIDTH))
         places = np.arange(WINDOW)
         weights += np.where(places[queries, None] >= places, np.float32(0), np.float32(-1e4))
-        weights += np.where(seen, np.float32(0), np.float32(-1e4))[:, None, :]
+        if not seen.all():
+            weights += np.where(seen, np.float32(0), np.float32(-1e4))[:, None, :]
         np.exp(np.minimum(weights, 60, out=weights), out=weights)
-        weights /= weights.sum(axis=2, keepdims=True) + np.float32(1e-30)
+        weights /= (weights @ np.ones(WINDOW, dtype=np.float32))[..., None] + np.float32(1e-30)
         state = np.tanh((x[:, queries] + weights @ v) @ p["up"])
         logits = state @ p["out"] + p["bias"]
-        logits -= logits.max(axis=2, keepdims=True)
+        np.clip(logits, -80, 80, out=logits)
         return x, q, k, v, weights, state, logits
 
     def _gradient(self, ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
@@ -98,9 +108,12 @@ class AttentionModel:
         np.add.at(g["ids"], ids.ravel(), flat(dx))
         return g
 
-    def log_probabilities(self, ids: np.ndarray, counts: np.ndarray, start: int) -> np.ndarray:
+    def log_probabilities(self, ids: np.ndarray, counts: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of every id of texts laid end to end, each given those before it in its text.
 
+        Also returns the log of how much likelier than usual the text so far
+        makes a word that begins with an id of this class.
+
         Windows overlap by half: each id is predicted once, from the second
         half of a window (`start` stands before a text), so with at least
         WINDOW - STRIDE ids of context where the text has them.
@@ -113,16 +126,20 @@ class AttentionModel:
         blocks = -(-counts // STRIDE)
         text = np.repeat(np.arange(len(counts)), blocks)
         begin = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * STRIDE
-        result = np.empty(len(ids), dtype=np.float32)
-        for at in range(0, len(text), 2048):
-            b, t = begin[at : at + 2048, None], text[at : at + 2048, None]
+        result, lift = np.empty(len(ids), dtype=np.float32), np.empty(len(ids), dtype=np.float32)
+        sums = np.stack([np.ones(_CLASSES, dtype=np.float32), self.opening], axis=1)
+        for at in range(0, len(text), _AT_ONCE):
+            b, t = begin[at : at + _AT_ONCE, None], text[at : at + _AT_ONCE, None]
             places = b + np.arange(STRIDE - WINDOW, STRIDE)
             seen = (places >= first[t]) & (places < ends[t])
             window = inputs[np.clip(places, 0, len(ids) - 1)]
             logits = self._forward(window, seen, slice(WINDOW - STRIDE, WINDOW))[-1]
             scored, real = places[:, WINDOW - STRIDE :], seen[:, WINDOW - STRIDE :]
             target = ids[np.clip(scored, 0, len(ids) - 1)]
-            chosen = np.take_along_axis(logits, self.classes[target][..., None], 2)[..., 0]
-            chosen -= np.log(np.exp(logits).sum(axis=2))
-            result[scored[real]] = (chosen + self.share[target])[real]
-        return result
+            target, scored = target[real], scored[real]
+            its_class = self.classes[target]
+            chosen = logits[real, its_class]
+            total, opening = np.log(np.exp(logits, out=logits) @ sums)[real].T
+            result[scored] = chosen - total + self.share[target]
+            lift[scored] = chosen + np.log(self.opening)[its_class] - opening - self.usual[its_class]
+        return result, lift

@@ -24,8 +24,12 @@ _SPACES = r"[\x20\x09-\x0D]+"
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 262_144
 _VOCABULARY, _END_ID = 50_257, 50_256
+#: How the vocabulary writes the space before a word.
+_SPACE_SIGN = "Ġ"
 #: Share of the word counts in the probability of a word; the attention model has the rest.
 COUNTED_SHARE = 0.6
+#: Share of that part which heeds the counts alone, whatever the words before.
+_UNMOVED = 0.1
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
@@ -71,7 +75,8 @@ class Scorer:
 def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame, sample: int) -> Scorer:
     """Train on the subword ids of at most `sample` texts, chosen by a hash of their id; the counts cover all texts."""
     texts = docs.where(F.length("text") <= 20_000).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    ids, n = word_encoder(tokenizer_file, joins_spaces=True).ids(_spaced(texts.toArrow()["text"].combine_chunks()))
+    encoder = word_encoder(tokenizer_file, joins_spaces=True)
+    ids, n = encoder.ids(_spaced(texts.toArrow()["text"].combine_chunks()))
     ids = np.insert(ids.astype(np.int64), np.cumsum(n), _END_ID) if len(n) else np.array([_END_ID] * 2)
     kinds, least = 0, 1
     for row in counts.groupBy("n").agg(F.count("*").alias("kinds")).orderBy(F.desc("n")).toLocalIterator():
@@ -81,8 +86,12 @@ def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame, sample: int)
     else:
         least = 1
     frequent = counts.where(F.col("n") >= least).toArrow().sort_by("word")
+    if not frequent.num_rows:
+        frequent = pa.table({"word": [END_HASH], "n": [0]})
     total = counts.agg(F.sum("n")).first()[0] or 1
-    return Scorer(AttentionModel(ids, _VOCABULARY), frequent["word"].to_numpy(), frequent["n"].to_numpy(), total)
+    tokenizer = encoder.tokenizer
+    opens = np.array([i == _END_ID or tokenizer.id_to_token(i).startswith(_SPACE_SIGN) for i in range(_VOCABULARY)])
+    return Scorer(AttentionModel(ids, opens), frequent["word"].to_numpy(), frequent["n"].to_numpy(), total)
 
 
 def _spaced(texts: pa.Array) -> pa.Array:
@@ -94,10 +103,12 @@ def _spaced(texts: pa.Array) -> pa.Array:
 def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFrame:
     """Log10 probability of every text, and what the base score needs.
 
-    A word is as likely as its share of all counted words and its subword ids
-    under the attention model say together.  Returns doc_id, n_tokens, score,
-    n_known and base (sum of log10(count + 1)) over frequent words, and rare:
-    the hashes of all other words.
+    The attention model says how likely the subword ids of a word are, and how
+    much likelier than usual the words before make one of its kind; the latter
+    is applied to its share of all counted words, and both are mixed.  Returns
+    doc_id, n_tokens, score, n_known and base (sum of log10(count + 1)) over
+    frequent words, and rare: for all other words the hash, what the counts
+    are to be multiplied by, and the part that needs no counts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
@@ -117,18 +128,19 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
                 size = lengths[known[word]]
                 flat = ids[gather((np.cumsum(lengths) - lengths)[known[word]], size)].astype(np.int64)
                 per_text = np.add.reduceat(size, last - n + 1)
-                logs = scorer.model.log_probabilities(flat, per_text, _END_ID)
-                own = np.add.reduceat(logs, np.cumsum(size) - size).astype(np.float64)
+                logs, lift = scorer.model.log_probabilities(flat, per_text, _END_ID)
+                opening = np.cumsum(size) - size
+                spelled = (1 - COUNTED_SHARE) * np.exp(np.maximum(np.add.reduceat(logs, opening).astype(np.float64), -80))
+                factor = COUNTED_SHARE * (_UNMOVED + (1 - _UNMOVED) * np.exp(lift[opening].astype(np.float64)))
                 hashes = np.append(hashes, END_HASH)
                 at = np.minimum(np.searchsorted(scorer.words, hashes), len(scorer.words) - 1)
                 count = np.where(scorer.words[at] == hashes, scorer.counts[at], 0)
-                share = COUNTED_SHARE * count / scorer.total
-                chance = np.exp(np.maximum(own, -80))
                 starts = last - n + 1
                 frequent = (count > 0)[word]
-                total = np.where(frequent, np.log10(share[word] + (1 - COUNTED_SHARE) * chance), 0.0)
+                total = np.where(frequent, np.log10(factor * (count / scorer.total)[word] + spelled), 0.0)
                 rare = pa.StructArray.from_arrays(
-                    [pa.array(hashes[word[~frequent]]), pa.array(chance[~frequent].astype(np.float32))], names=["word", "chance"]
+                    [pa.array(hashes[word[~frequent]])] + [pa.array(x[~frequent].astype(np.float32)) for x in (factor, spelled)],
+                    names=["word", "factor", "spelled"],
                 )
                 offsets = np.concatenate([[0], np.cumsum(np.add.reduceat((~frequent).astype(np.int64), starts))])
                 yield pa.RecordBatch.from_arrays(
@@ -143,7 +155,8 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
 
     return map_blocks(
         docs.select("doc_id", "text"), score,
-        "doc_id long, n_tokens long, score double, n_known long, base double, rare array<struct<word: long, chance: float>>",
+        "doc_id long, n_tokens long, score double, n_known long, base double, "
+        "rare array<struct<word: long, factor: float, spelled: float>>",
     )
 
 
@@ -163,7 +176,7 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None, sample: i
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scored = written(score_words(docs, learn(train, file, counts, sample), file), "scored-words")
     n = F.coalesce("n", F.lit(0))
-    mixed = n * COUNTED_SHARE / F.lit(float(max(size[0], 1))) + F.col("chance") * (1 - COUNTED_SHARE)
+    mixed = n / F.lit(float(max(size[0], 1))) * F.col("factor") + F.col("spelled")
     rare = (
         scored.select("doc_id", F.inline("rare")).join(counts, "word", "left").groupBy("doc_id")
         .agg(F.count("n").alias("more"), F.sum(F.log10(n + 1)).alias("more_base"), F.sum(F.log10(mixed)).alias("more_score"))
