@@ -8,14 +8,15 @@ stay small however many matches there are.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.components import connected_components
 from scoreline.operators.gold import finished
-from scoreline.session import ship_package
+from scoreline.session import shared_dir
+
+#: Steps of a ranking between two checkpoints; a multiple of short cycle lengths, so that swings cancel out.
+STEPS_PER_BATCH = 12
 
 
 def _links(matches: DataFrame) -> DataFrame:
@@ -39,60 +40,60 @@ def league_components(teams: DataFrame, matches: DataFrame) -> DataFrame:
     return labels.select("team_id", "component_id", size.cast("long").alias("component_size"))
 
 
-def _pagerank_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Stationary PageRank of one small weighted graph (nodes and edges in one frame)."""
-    nodes = pdf.loc[pdf["kind"] == "node", "src"].astype("int64").to_numpy()
-    index = {int(v): i for i, v in enumerate(nodes)}
-    n = len(nodes)
-    edges = pdf[pdf["kind"] == "edge"]
-    src = np.array([index[int(v)] for v in edges["src"]], dtype=np.int64)
-    dst = np.array([index[int(v)] for v in edges["dst"]], dtype=np.int64)
-    w = edges["w"].to_numpy(dtype=np.float64)
-    out = np.bincount(src, weights=w, minlength=n)
-    share = w / out[src]
-    dangling = out == 0
-    rank = np.full(n, 1.0 / n)
-    damping = 0.85
-    for _ in range(10_000):
-        spread = damping * rank[dangling].sum() / n
-        new = np.full(n, (1.0 - damping) / n + spread)
-        np.add.at(new, dst, damping * rank[src] * share)
-        done = np.abs(new - rank).max() <= 1e-15
-        rank = new
-        if done:
-            break
-    rank = rank / rank.sum()
-    return pd.DataFrame({"team_id": nodes, "score": rank})
+def weighted_ranks(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Stationary PageRank of the nodes (`node`) of a graph with edges `src`, `dst` and weight `w`.
+
+    What a node without out-edges spreads is the same for all, as is the share
+    every node starts with, so the ranks are in proportion to the solution of
+    ``score = 1 + damping * (scores passed on)``, which needs no totals while
+    it iterates.  Each batch of steps is a chain of joins, checkpointed at its
+    end.  Gains soon shrink by a steady factor from batch to batch; what is
+    still to come is added by it, until that no longer moves any estimate.
+    Returns node and score; scores sum to 1.
+    """
+    shared_dir(nodes.sparkSession)
+    given = Window.partitionBy("src")
+    shares = edges.select("src", "dst", (F.col("w") * damping / F.sum("w").over(given)).alias("share")).checkpoint()
+    base = nodes.select("node", F.lit(1.0).alias("score")).checkpoint()
+    state = base.withColumns({"gain": F.lit(0.0), "estimate": F.lit(0.0)})
+    moved = True
+    while moved:
+        scores = state.select("node", "score")
+        for _ in range(STEPS_PER_BATCH):
+            passed = shares.join(scores, F.col("src") == F.col("node")).select(
+                F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("score"))
+            scores = passed.unionByName(base).groupBy("node").agg(F.sum("score").alias("score"))
+        before = state.select("node", F.col("score").alias("old"), F.col("gain").alias("old_gain"),
+                              F.col("estimate").alias("old_estimate"))
+        gain = F.greatest(F.col("score") - F.col("old"), F.lit(0.0))
+        shrinks = F.col("gain") < F.col("old_gain")
+        to_come = F.when(shrinks, F.col("gain") * F.col("gain") / (F.col("old_gain") - F.col("gain"))).otherwise(F.col("gain"))
+        state = scores.join(before, "node").withColumn("gain", gain).withColumn(
+            "estimate", F.col("score") + to_come).checkpoint()
+        change = F.abs(F.col("estimate") - F.col("old_estimate"))
+        moved = not state.where(change > tolerance * F.col("estimate")).isEmpty()
+        state = state.select("node", "score", "gain", "estimate")
+    total = state.agg(F.sum("estimate")).first()[0]
+    return state.select("node", (F.col("estimate") / F.lit(total)).alias("score"))
 
 
 def team_strength_rank(teams: DataFrame, matches: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank over loser -> winner edges of finished matches between different teams.
 
-    Spark reduces all matches to one weighted edge per (loser, winner) pair.
-    That edge list is bounded by the square of the team dimension, not by the
-    number of matches, and the iteration to convergence runs over it in one
-    Arrow-fed task.
+    All matches are first reduced to one weighted edge per (loser, winner)
+    pair.  Edges whose ends are not known teams are left out.  Ties in score
+    break on the team id.
     """
-    if damping != 0.85:
-        raise ValueError("only the standard damping of 0.85 is supported")
-    fin = finished(matches).where(
-        F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
-        & (F.col("home_team_id") != F.col("away_team_id")))
+    fin = finished(matches).where(F.col("home_team_id") != F.col("away_team_id"))
     h = F.coalesce(F.col("full_time_home"), F.lit(0))
     a = F.coalesce(F.col("full_time_away"), F.lit(0))
-    decided = fin.where(h != a).select(
+    edges = fin.where(h != a).groupBy(
         F.when(h > a, F.col("away_team_id")).otherwise(F.col("home_team_id")).alias("src"),
-        F.when(h > a, F.col("home_team_id")).otherwise(F.col("away_team_id")).alias("dst"))
-    nodes = teams.select("team_id").distinct()
-    # Edges whose ends are not known teams are dropped: nodes are the team table.
-    known = decided.join(nodes.withColumnRenamed("team_id", "src"), "src", "left_semi") \
-        .join(nodes.withColumnRenamed("team_id", "dst"), "dst", "left_semi")
-    edges = known.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    graph = nodes.select(F.lit("node").alias("kind"), F.col("team_id").alias("src"),
-                         F.lit(None).cast("long").alias("dst"), F.lit(None).cast("double").alias("w")) \
-        .unionByName(edges.select(F.lit("edge").alias("kind"), "src", "dst", "w"))
-    ship_package(teams.sparkSession)
-    scores = graph.withColumn("_g", F.lit(1)).groupBy("_g").applyInPandas(
-        lambda pdf: _pagerank_group(pdf.drop(columns=["_g"])), "team_id long, score double")
+        F.when(h > a, F.col("home_team_id")).otherwise(F.col("away_team_id")).alias("dst"),
+    ).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    nodes = teams.select(F.col("team_id").alias("node")).distinct()
+    for end in ("src", "dst"):
+        edges = edges.join(nodes, F.col(end) == F.col("node"), "left_semi")
     w = Window.orderBy(F.col("score").desc(), F.col("team_id").asc())
-    return scores.select("team_id", "score", F.row_number().over(w).cast("int").alias("rank"))
+    return weighted_ranks(nodes, edges, damping).select(F.col("node").alias("team_id"), "score").withColumn(
+        "rank", F.row_number().over(w).cast("int"))
