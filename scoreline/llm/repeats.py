@@ -20,6 +20,8 @@ PIECE = 24
 _PIECES = LENGTH - PIECE + 1
 _FACTOR = 0x9E3779B97F4A7C15
 _PLACE_BITS = 24
+#: A run is shuffled as one number: its first place, then its length (at most _PIECES) in so many bits.
+_RUN_BITS = 7
 #: Bytes scanned at once, so that a place fits its bits.
 _SCAN = 1 << 23
 
@@ -68,7 +70,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def find_anchors(docs: DataFrame) -> DataFrame:
-    """piece, doc_id, start and n of every run of strings of every text."""
+    """piece, doc_id and run (place and length as one number) of every run of strings of every text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,13 +81,12 @@ def find_anchors(docs: DataFrame) -> DataFrame:
                     ids.append(np.full(len(rows[-1][0]), doc_id))
                 piece, start, n = (np.concatenate(x) for x in zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(piece), pa.array(np.concatenate(ids).astype(np.int64)), pa.array(start.astype(np.int32)),
-                     pa.array(n.astype(np.int32))],
-                    names=["piece", "doc_id", "start", "n"],
+                    [pa.array(piece), pa.array(np.concatenate(ids).astype(np.int64)), pa.array((start << _RUN_BITS) | n)],
+                    names=["piece", "doc_id", "run"],
                 )
 
     long_enough = docs.where(F.octet_length("text") >= LENGTH)
-    return map_blocks(long_enough, scan, "piece long, doc_id long, start int, n int")
+    return map_blocks(long_enough, scan, "piece long, doc_id long, run long")
 
 
 def cut_out(docs: DataFrame) -> DataFrame:
@@ -98,13 +99,13 @@ def cut_out(docs: DataFrame) -> DataFrame:
                     block.column("doc_id").to_pylist(), block.column("text"), block.column("runs"), strict=True
                 ):
                     data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-                    piece, start, n = (runs.values.field(k) for k in ("piece", "start", "n"))
-                    sizes = n.to_numpy().astype(np.int64) + LENGTH - 1
-                    taken = data[gather(start.to_numpy().astype(np.int64), sizes)]
+                    piece, run = runs.values.field("piece"), runs.values.field("run").to_numpy()
+                    start, sizes = run >> _RUN_BITS, (run & ((1 << _RUN_BITS) - 1)) + LENGTH - 1
+                    taken = data[gather(start, sizes)]
                     offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32).tobytes())
                     strings = pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(taken.tobytes())])
                     yield pa.RecordBatch.from_arrays(
-                        [piece, pa.array(np.full(len(sizes), doc_id)), start, strings],
+                        [piece, pa.array(np.full(len(sizes), doc_id)), pa.array(start.astype(np.int32)), strings],
                         names=["piece", "doc_id", "start", "strings"],
                     )
 
@@ -196,7 +197,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     known = docs.where(F.col("doc_id").isNotNull())
     uses = F.count("*").over(Window.partitionBy("piece"))
     repeated = find_anchors(known).withColumn("uses", uses).where("uses > 1")
-    runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "start", "n")).alias("runs"))
+    runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "run")).alias("runs"))
     strings = cut_out(known.join(runs, "doc_id").select("doc_id", "text", "runs"))
     spans = find_repeats(strings.repartition("piece").sortWithinPartitions("piece", "doc_id", "start"))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
