@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -108,7 +109,7 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
     is applied to its share of all counted words, and both are mixed.  Returns
     doc_id, n_tokens, score, n_known and base (sum of log10(count + 1)) over
     frequent words, and rare: for all other words the hash, what the counts
-    are to be multiplied by, and the part that needs no counts.
+    are to be multiplied by, and the natural log of the part that needs no counts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
@@ -130,16 +131,18 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
                 per_text = np.add.reduceat(size, last - n + 1)
                 logs, lift = scorer.model.log_probabilities(flat, per_text, _END_ID)
                 opening = np.cumsum(size) - size
-                spelled = (1 - COUNTED_SHARE) * np.exp(np.maximum(np.add.reduceat(logs, opening).astype(np.float64), -80))
+                # as a logarithm: long words are less likely than the smallest number above 0
+                spelled = np.log(1 - COUNTED_SHARE) + np.add.reduceat(logs.astype(np.float64), opening)
                 factor = COUNTED_SHARE * (_UNMOVED + (1 - _UNMOVED) * np.exp(lift[opening].astype(np.float64)))
                 hashes = np.append(hashes, END_HASH)
                 at = np.minimum(np.searchsorted(scorer.words, hashes), len(scorer.words) - 1)
                 count = np.where(scorer.words[at] == hashes, scorer.counts[at], 0)
                 starts = last - n + 1
                 frequent = (count > 0)[word]
-                total = np.where(frequent, np.log10(factor * (count / scorer.total)[word] + spelled), 0.0)
+                counted = np.log(factor * np.maximum(count, 1)[word] / scorer.total)
+                total = np.where(frequent, np.logaddexp(counted, spelled) / np.log(10), 0.0)
                 rare = pa.StructArray.from_arrays(
-                    [pa.array(hashes[word[~frequent]])] + [pa.array(x[~frequent].astype(np.float32)) for x in (factor, spelled)],
+                    [pa.array(hashes[word[~frequent]])] + [pa.array(x[~frequent]) for x in (factor.astype(np.float32), spelled)],
                     names=["word", "factor", "spelled"],
                 )
                 offsets = np.concatenate([[0], np.cumsum(np.add.reduceat((~frequent).astype(np.int64), starts))])
@@ -156,7 +159,7 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
     return map_blocks(
         docs.select("doc_id", "text"), score,
         "doc_id long, n_tokens long, score double, n_known long, base double, "
-        "rare array<struct<word: long, factor: float, spelled: float>>",
+        "rare array<struct<word: long, factor: float, spelled: double>>",
     )
 
 
@@ -176,10 +179,12 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None, sample: i
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scored = written(score_words(docs, learn(train, file, counts, sample), file), "scored-words")
     n = F.coalesce("n", F.lit(0))
-    mixed = n / F.lit(float(max(size[0], 1))) * F.col("factor") + F.col("spelled")
+    counted, spelled = F.log(F.col("n") / F.lit(float(max(size[0], 1))) * F.col("factor")), F.col("spelled")
+    both = F.greatest(counted, spelled) + F.log1p(F.exp(-F.abs(counted - spelled)))
+    mixed = F.coalesce(both, spelled) / math.log(10)
     rare = (
         scored.select("doc_id", F.inline("rare")).join(counts, "word", "left").groupBy("doc_id")
-        .agg(F.count("n").alias("more"), F.sum(F.log10(n + 1)).alias("more_base"), F.sum(F.log10(mixed)).alias("more_score"))
+        .agg(F.count("n").alias("more"), F.sum(F.log10(n + 1)).alias("more_base"), F.sum(mixed).alias("more_score"))
         .withColumnRenamed("doc_id", "rare_id")
     )
     return scored.drop("rare").join(rare, F.col("doc_id") == F.col("rare_id"), "left").select(

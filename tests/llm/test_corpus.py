@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -210,9 +212,6 @@ def test_toxicity_learns_terms_and_finds_misspelled_ones(spark, nothing):
 
 
 def test_scores_follow_the_counts(docs):
-    import math
-    import zlib
-
     rows = {r["doc_id"]: r for r in lm_scoring.score_documents(docs).collect()}
     words = {d[0]: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", d[1] or "")] + [" "] for d in _documents()}
     seen = Counter(w for i, own in words.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in own)
@@ -223,6 +222,16 @@ def test_scores_follow_the_counts(docs):
         assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["score"] < 0
 
 
+def test_longer_unseen_words_are_less_likely(spark, docs):
+    # made-up keys that occur nowhere else; their documents are held out
+    key = "".join(random.Random(4).choices("0123456789abcdef", k=400))
+    ids = [i for i in range(5000, 5100) if zlib.crc32(str(i).encode()) % 7 == 2][:3]
+    made = spark.createDataFrame([(i, key[:n]) for i, n in zip(ids, (100, 200, 400), strict=True)], "doc_id long, text string")
+    rows = {r["doc_id"]: r["score"] for r in lm_scoring.score_documents(docs.select("doc_id", "text").union(made)).collect()}
+    short, middle, long = (rows[i] for i in ids)
+    assert middle < 1.5 * short and long < 1.5 * middle and long < -200
+
+
 @pytest.mark.parametrize("budget, history", [(1024, 256), (60, 20), (1, 0)])
 def test_chats_read_back(spark, budget, history):
     # made-up chats, some of whose texts hold control strings
