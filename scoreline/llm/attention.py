@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 
 WINDOW, STRIDE = 32, 16
-_WIDTH, _CLASSES, _CONTEXTS = 16, 64, 128
+_WIDTH, _CLASSES, CONTEXTS = 16, 64, 128
 #: Windows scored at once, so few that their numbers stay in the processor's cache.
 _AT_ONCE = 384
 
 
-def _classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """A class for each id, by the frequent ids it follows, and a first vector for each."""
-    n = np.bincount(ids, minlength=vocabulary)
-    frequent = np.argsort(-n, kind="stable")[:_CONTEXTS]
-    column = np.full(vocabulary, -1)
+def context_columns(n: np.ndarray) -> np.ndarray:
+    """The column of each id among the most frequent ones, -1 for all others."""
+    column = np.full(len(n), -1)
+    frequent = np.argsort(-n, kind="stable")[:CONTEXTS]
     column[frequent] = np.arange(len(frequent))
-    near = np.zeros((vocabulary, 2 * _CONTEXTS), dtype=np.float32)
-    for shift, (of, by) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
-        at = column[by]
-        np.add.at(near, (of[at >= 0], at[at >= 0] + shift * _CONTEXTS), 1)
-    used = np.flatnonzero(n)
+    return column
+
+
+def _classes(n: np.ndarray, near: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """A class for each id, by the frequent ids beside it, and a first vector for each."""
+    vocabulary, used = len(n), np.flatnonzero(n)
     rows = np.sqrt(near[used])
     rows /= np.linalg.norm(rows, axis=1, keepdims=True) + 1e-6
     _, _, axes = np.linalg.svd(rows.T @ rows)
@@ -40,12 +42,16 @@ def _classes(ids: np.ndarray, vocabulary: int, rng: np.random.Generator) -> tupl
 class AttentionModel:
     """Predicts the class of the next id by attention over the ids before it, and the id by its share of the class."""
 
-    def __init__(self, ids: np.ndarray, opens: np.ndarray, steps: int = 600, seed: int = 7):
-        """`opens` tells for each id of the vocabulary whether words begin with it."""
-        vocabulary = len(opens)
+    def __init__(self, n: np.ndarray, near: np.ndarray, opens: np.ndarray, seed: int = 7):
+        """An untrained model.
+
+        `n` counts each id of the vocabulary, `near` how often each of the
+        `context_columns` stands before it and, in as many columns more, after
+        it; `opens` tells for each id whether words begin with it.
+        """
         rng = np.random.default_rng(seed)
-        self.classes, vectors = _classes(ids, vocabulary, rng)
-        n = np.bincount(ids, minlength=vocabulary) + 0.05
+        self.classes, vectors = _classes(n, near, rng)
+        n = n + 0.05
         self.share = np.log(n / np.bincount(self.classes, n, minlength=_CLASSES)[self.classes]).astype(np.float32)
         opening = np.bincount(self.classes, n * opens, minlength=_CLASSES)
         #: Share of each class that opens a word, and of each class among the ids that do.
@@ -55,18 +61,18 @@ class AttentionModel:
         self.p = {
             "ids": vectors, "places": small(WINDOW, _WIDTH), "query": small(_WIDTH, _WIDTH), "key": small(_WIDTH, _WIDTH),
             "value": small(_WIDTH, _WIDTH), "up": small(_WIDTH, 2 * _WIDTH) + 0, "out": small(2 * _WIDTH, _CLASSES),
-            "bias": np.log(np.bincount(self.classes[ids], minlength=_CLASSES) + 1.0).astype(np.float32),
+            "bias": np.log(np.bincount(self.classes, n, minlength=_CLASSES) + 1.0).astype(np.float32),
         }
+
+    def train(self, batches: Iterable[np.ndarray], rate: Callable[[int], float]) -> None:
+        """One step for each batch of windows (rows of WINDOW + 1 ids), at the rate for its number from 1."""
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        for step in range(1, steps + 1):
-            at = rng.integers(0, max(1, len(ids) - WINDOW - 1), 128)
-            batch = ids[np.minimum(at[:, None] + np.arange(WINDOW + 1), len(ids) - 1)]
-            rate = 0.02 * min(1.0, step / 20) * (1 - step / (steps + 1))
+        for step, batch in enumerate(batches, 1):
             for k, g in self._gradient(batch[:, :-1], self.classes[batch[:, 1:]]).items():
                 a, b = moments[k]
                 a += 0.1 * (g - a)
                 b += 0.01 * (g * g - b)
-                self.p[k] -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-7)
+                self.p[k] -= rate(step) * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-7)
 
     def _forward(self, ids: np.ndarray, seen: np.ndarray, queries: slice) -> tuple[np.ndarray, ...]:
         """`seen` masks ids that do not belong to the text; only the places in `queries` are predicted from."""
@@ -105,7 +111,9 @@ class AttentionModel:
         g |= {"query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv)}
         dx = d + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
         g["places"], g["ids"] = dx.sum(0), np.zeros_like(p["ids"])
-        np.add.at(g["ids"], ids.ravel(), flat(dx))
+        order = np.argsort(ids, axis=None, kind="stable")
+        used, first = np.unique(ids.ravel()[order], return_index=True)
+        g["ids"][used] = np.add.reduceat(flat(dx)[order], first)
         return g
 
     def log_probabilities(self, ids: np.ndarray, counts: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:

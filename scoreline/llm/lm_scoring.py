@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.llm.attention import AttentionModel
+from scoreline.llm.attention_training import train
 from scoreline.llm.language_id import held_out
 from scoreline.llm.shared import map_blocks, text_blocks, written
-from scoreline.llm.subwords import word_encoder, gather
+from scoreline.llm.subwords import WordEncoder, gather, word_encoder
 
 #: The end of a text, as a word: no text holds a space inside a word.
 END_WORD = " "
@@ -73,12 +74,27 @@ class Scorer:
     total: int
 
 
-def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame, sample: int) -> Scorer:
-    """Train on the subword ids of at most `sample` texts, chosen by a hash of their id; the counts cover all texts."""
-    texts = docs.where(F.length("text") <= 20_000).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    encoder = word_encoder(tokenizer_file, joins_spaces=True)
-    ids, n = encoder.ids(_spaced(texts.toArrow()["text"].combine_chunks()))
-    ids = np.insert(ids.astype(np.int64), np.cumsum(n), _END_ID) if len(n) else np.array([_END_ID] * 2)
+def _subwords(
+    encoder: WordEncoder, text: np.ndarray, codes: np.ndarray, distinct: pa.Array, texts: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text with its end as a last word, the code of each, how many ids it has, and all ids in a row."""
+    known, ids, lengths = encoder.encode_distinct([" " + w for w in distinct.to_pylist()] + ["<|endoftext|>"])
+    n = np.bincount(text, minlength=texts) + 1
+    word = np.full(n.sum(), len(distinct))
+    inner = np.ones(len(word), dtype=bool)
+    inner[np.cumsum(n) - 1] = False
+    word[inner] = codes
+    size = lengths[known[word]]
+    return n, word, size, ids[gather((np.cumsum(lengths) - lengths)[known[word]], size)].astype(np.int64)
+
+
+def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame) -> Scorer:
+    """Train on the subword ids of all texts; `counts` are those of their words."""
+
+    def encode(texts: pa.Array) -> np.ndarray:
+        text, codes, distinct, _ = _words(texts)
+        return _subwords(word_encoder(tokenizer_file, joins_spaces=False), text, codes, distinct, len(texts))[-1]
+
     kinds, least = 0, 1
     for row in counts.groupBy("n").agg(F.count("*").alias("kinds")).orderBy(F.desc("n")).toLocalIterator():
         kinds, least = kinds + row["kinds"], row["n"] + 1
@@ -90,15 +106,9 @@ def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame, sample: int)
     if not frequent.num_rows:
         frequent = pa.table({"word": [END_HASH], "n": [0]})
     total = counts.agg(F.sum("n")).first()[0] or 1
-    tokenizer = encoder.tokenizer
+    tokenizer = word_encoder(tokenizer_file, joins_spaces=False).tokenizer
     opens = np.array([i == _END_ID or tokenizer.id_to_token(i).startswith(_SPACE_SIGN) for i in range(_VOCABULARY)])
-    return Scorer(AttentionModel(ids, opens), frequent["word"].to_numpy(), frequent["n"].to_numpy(), total)
-
-
-def _spaced(texts: pa.Array) -> pa.Array:
-    """Lower-case words with one space before each."""
-    plain = pc.utf8_trim(pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), _SPACES, " "), " ")
-    return pc.binary_join_element_wise("", plain, " ")
+    return Scorer(train(docs, encode, opens, _END_ID), frequent["word"].to_numpy(), frequent["n"].to_numpy(), total)
 
 
 def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFrame:
@@ -118,16 +128,8 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
         for batch in batches:
             for block in text_blocks(batch):
                 text, codes, distinct, hashes = _words(block.column("text"))
-                known, ids, lengths = encoder.encode_distinct([" " + w for w in distinct.to_pylist()] + ["<|endoftext|>"])
-                # every text gets its end as a last word
-                n = np.bincount(text, minlength=len(block)) + 1
+                n, word, size, flat = _subwords(encoder, text, codes, distinct, len(block))
                 last = np.cumsum(n) - 1
-                word = np.full(n.sum(), len(hashes))
-                inner = np.ones(len(word), dtype=bool)
-                inner[last] = False
-                word[inner] = codes
-                size = lengths[known[word]]
-                flat = ids[gather((np.cumsum(lengths) - lengths)[known[word]], size)].astype(np.int64)
                 per_text = np.add.reduceat(size, last - n + 1)
                 logs, lift = scorer.model.log_probabilities(flat, per_text, _END_ID)
                 opening = np.cumsum(size) - size
@@ -163,7 +165,7 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
     )
 
 
-def score_documents(docs: DataFrame, tokenizer_dir: str | None = None, sample: int = 2000) -> DataFrame:
+def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Log10 probability of every document, beside that of smoothed word counts.
 
     Documents whose id has a CRC-32 of 2 modulo 7 teach nothing.  Returns
@@ -174,10 +176,10 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None, sample: i
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     held = held_out(F.col("doc_id"), 7, 2)
-    train = docs.where(~held)
-    counts = written(count_words(train), "word-counts")
+    taught = docs.where(~held)
+    counts = written(count_words(taught), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scored = written(score_words(docs, learn(train, file, counts, sample), file), "scored-words")
+    scored = written(score_words(docs, learn(taught, file, counts), file), "scored-words")
     n = F.coalesce("n", F.lit(0))
     counted, spelled = F.log(F.col("n") / F.lit(float(max(size[0], 1))) * F.col("factor")), F.col("spelled")
     both = F.greatest(counted, spelled) + F.log1p(F.exp(-F.abs(counted - spelled)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from scoreline.llm import (
+    attention_training,
     chat,
     decontamination,
     exact_dedup,
@@ -28,6 +29,7 @@ from scoreline.llm import (
     token_counts,
     toxicity,
 )
+from scoreline.llm.attention import AttentionModel
 from scoreline.llm.subwords import WordEncoder
 from scoreline.session import shared_dir
 
@@ -232,6 +234,23 @@ def test_longer_unseen_words_are_less_likely(spark, docs):
     assert middle < 1.5 * short and long < 1.5 * middle and long < -200
 
 
+def test_every_text_teaches_the_attention_model(spark):
+    # made-up ids: one long text among many short ones, longer than a row of windows
+    texts = ["a" * n for n in [3] * 50 + [30_000]] + [None]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+
+    def encode(block):
+        return np.concatenate([np.append(np.full(len(t or ""), 5), 9) for t in block.to_pylist()])
+
+    stored = attention_training.windows(frame, encode, 9)
+    n = attention_training._count(stored, 10, lambda w: w[:, 1:].ravel())
+    assert 30_150 <= n[5] < 30_150 + 3 * 32 and 52 <= n[9] < 52 + 3 * 32
+    start = AttentionModel(n, np.ones((10, 256), dtype=np.float32), np.ones(10, dtype=bool))
+    before = start.p["out"].copy()
+    attention_training._average(start, stored, 2, 0.004)
+    assert np.isfinite(start.p["out"]).all() and not np.array_equal(before, start.p["out"])
+
+
 @pytest.mark.parametrize("budget, history", [(1024, 256), (60, 20), (1, 0)])
 def test_chats_read_back(spark, budget, history):
     # made-up chats, some of whose texts hold control strings
