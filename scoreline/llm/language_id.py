@@ -18,6 +18,12 @@ ORDER = 4
 _DISCOUNT = 0.75
 #: Characters that no text has shown yet share this much of the alphabet.
 _UNSEEN = 1000
+#: Texts are as long as the first of these that exceeds their characters; short texts vary more.
+_LENGTHS = np.array([16, 32, 64, 128, 512])
+#: Beginnings of calibration texts, in characters, that show how texts of each length vary.
+_BEGINNINGS = (12, 24, 48, 100, 300, 100_000)
+#: Fewer calibration texts than this say nothing about a language of their own.
+_ENOUGH = 20
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -52,7 +58,8 @@ class CharacterModels:
 
     grams[k] holds the hashes of the (k+1)-grams seen in any language and
     chance[k] their interpolated probability in each language; contexts[k] and
-    backoff[k] hold what a language leaves to shorter contexts.
+    backoff[k] hold what a language leaves to shorter contexts.  limits has the
+    entropy beyond which a text of each length is foreign to each language.
     """
 
     languages: list[str]
@@ -61,6 +68,7 @@ class CharacterModels:
     contexts: list[np.ndarray] = field(default_factory=list)
     backoff: list[np.ndarray] = field(default_factory=list)
     floor: float = 1.0
+    limits: np.ndarray | None = None
 
     @classmethod
     def fit(cls, counts: dict[str, tuple[list[str], np.ndarray]]) -> CharacterModels:
@@ -158,9 +166,10 @@ def learning_sample(docs: DataFrame, per_language: int, longest: int = 100_000)
 def predict(docs: DataFrame, model: CharacterModels) -> DataFrame:
     """Most likely language of every text with at least one letter.
 
-    Returns doc_id, lang_pred, entropy (nats a character under that language)
-    and score, the share of that language when all are weighed by their
-    length-normalised probability of a text of 20 characters.
+    Returns doc_id, lang_pred, entropy (nats a character under that language),
+    length (its place in _LENGTHS), rejected and score, the share of that
+    language when all are weighed by their length-normalised probability of a
+    text of 20 characters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -175,31 +184,62 @@ def predict(docs: DataFrame, model: CharacterModels) -> DataFrame:
                 n = pc.list_value_length(split).to_numpy().astype(np.int64)
                 starts = np.cumsum(n) - n
                 total = np.stack([np.add.reduceat(column[codes], starts) for column in logs.T], axis=1)
-                entropy = -total / np.add.reduceat(chars[codes], starts)[:, None]
+                size = np.add.reduceat(chars[codes], starts)
+                entropy = -total / size[:, None]
                 best = entropy.argmin(axis=1)
                 lowest = entropy.min(axis=1)
+                length = np.searchsorted(_LENGTHS, size, side="right")
+                foreign = np.zeros(len(best), dtype=bool) if models.limits is None else lowest > models.limits[best, length]
                 yield pa.RecordBatch.from_arrays(
                     [
                         block.column("doc_id"),
                         pa.array(np.array(models.languages, dtype=object)[best], pa.string()),
                         pa.array(lowest),
+                        pa.array(length.astype(np.int32)),
+                        pa.array(foreign),
                         pa.array(1 / np.exp(20 * (lowest[:, None] - entropy)).sum(axis=1)),
                     ],
-                    names=["doc_id", "lang_pred", "entropy", "score"],
+                    names=["doc_id", "lang_pred", "entropy", "length", "rejected", "score"],
                 )
 
     rows = docs.where(has_letter(F.col("text"))).select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_blocks(rows, identify, f"doc_id {kind}, lang_pred string, entropy double, score double")
+    return map_blocks(
+        rows, identify,
+        f"doc_id {kind}, lang_pred string, entropy double, length int, rejected boolean, score double",
+    )
 
 
-def learn(labelled: DataFrame, per_language: int = 1000) -> tuple[CharacterModels | None, float]:
-    """Models from a bounded sample of labelled texts, and the entropy beyond which none of them fits.
+def entropy_limits(calibration: DataFrame, model: CharacterModels) -> np.ndarray:
+    """The entropy beyond which a text is foreign, for each language and length.
 
-    Four fifths of the sample teach the models.  The rest calibrates the
-    rejection: a text is foreign when its entropy under its best language is
-    more than half as high again as that of any calibration text.
-    Returns no model when no text is labelled.
+    It is half as high again as that of nine tenths of the calibration texts
+    of that language and length, so a few mislabelled or garbled ones do not
+    move it.  Where they are too few, those of all languages count, and where
+    these are, the limit of shorter texts.
+    """
+    texts = calibration.select("doc_id", F.explode(F.array(*(F.substring("text", 1, n) for n in _BEGINNINGS))).alias("text"))
+    found = predict(texts, model).select("lang_pred", "length", "entropy").toArrow()
+    language, length, entropy = (found[c].to_numpy() for c in ("lang_pred", "length", "entropy"))
+    limits = np.full((len(model.languages), len(_LENGTHS) + 1), np.inf)
+    for n in range(limits.shape[1]):
+        fitting = length == n
+        if n:
+            limits[:, n] = limits[:, n - 1]
+        if fitting.any():
+            limits[:, n] = 1.5 * np.quantile(entropy[fitting], 0.9)
+        for i, name in enumerate(model.languages):
+            own = entropy[fitting & (language == name)]
+            if len(own) >= _ENOUGH:
+                limits[i, n] = 1.5 * np.quantile(own, 0.9)
+    return limits
+
+
+def learn(labelled: DataFrame, per_language: int = 1000) -> CharacterModels | None:
+    """Models from a bounded sample of labelled texts, with the entropy beyond which none of them fits.
+
+    Four fifths of the sample teach the models, the rest calibrates the
+    rejection.  Returns no model when no text is labelled.
     """
     sample = written(learning_sample(labelled, per_language), "language-sample")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4
@@ -208,14 +248,14 @@ def learn(labelled: DataFrame, per_language: int = 1000) -> tuple[CharacterModel
         .groupBy("lang", "word").agg(F.count("*").alias("n")).toArrow()
     )
     if not words.num_rows:
-        return None, float("inf")
+        return None
     counts = {}
     for language in pc.unique(words["lang"]).to_pylist():
         own = words.filter(pc.equal(words["lang"], language)).sort_by("word")
         counts[language] = own["word"].to_pylist(), own["n"].to_numpy()
     model = CharacterModels.fit(counts)
-    worst = predict(sample.where(held), model).agg(F.max("entropy")).first()[0]
-    return model, float("inf") if worst is None else 1.5 * worst
+    model.limits = entropy_limits(sample.where(held), model)
+    return model
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -227,16 +267,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     language, and is rejected when none fits.  Rows that repeat a doc_id are
     judged one by one.
     """
-    model, worst = learn(labelled)
+    model = learn(labelled)
     unknown = F.lit(True) if model is None else ~has_letter(F.col("text"))
     silent = docs.where(unknown).select(
         "doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")
     )
     if model is None:
         return silent
-    return predict(docs, model).select(
-        "doc_id", "lang_pred", "score", (F.col("entropy") > worst).alias("rejected")
-    ).unionByName(silent)
+    return predict(docs, model).select("doc_id", "lang_pred", "score", "rejected").unionByName(silent)
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:

@@ -193,6 +193,17 @@ def test_languages(spark, nothing):
     assert language_id.document_languages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("left_out", ["en", "fr"])
+def test_a_language_that_nothing_teaches_is_rejected(spark, data_root, left_out):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).where("doc_id % 4 = 0 and length(text) > 200")
+    # made-up garbled texts under a wrong label
+    garbled = spark.createDataFrame([(-i, "qzx jwv kqx " * 9, "de") for i in range(1, 11)], "doc_id long, text string, lang string")
+    labelled = docs.where(F.col("lang") != left_out).select("doc_id", "text", "lang").unionByName(garbled)
+    found = language_id.identify_languages(docs, labelled).join(docs.select("doc_id", "lang"), "doc_id")
+    share = {r["own"]: r["share"] for r in found.groupBy((F.col("lang") != left_out).alias("own")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert share[False] > 0.9 and share[True] < 0.01
+
+
 def test_toxicity_learns_terms_and_finds_misspelled_ones(spark, nothing):
     # invented words stand for insults
     rng = random.Random(6)
