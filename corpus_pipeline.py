@@ -20,7 +20,7 @@ from scoreline.session import read_table
 
 def drop_foreign(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter and those that fit no language of the corpus."""
-    return without(docs, identify_languages(docs, docs).where("rejected"))
+    return without(docs, lambda rows: identify_languages(rows, rows).where("rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,12 +30,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates."""
-    return without(docs, near_duplicates(docs).where(F.col("class_id") != F.col("doc_id")))
+    return without(docs, lambda rows: near_duplicates(rows).where(F.col("class_id") != F.col("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is benchmark text."""
-    return without(docs, mark_contaminated(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated"))
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return without(docs, lambda rows: mark_contaminated(rows, benchmark).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -66,9 +66,6 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without copies of an earlier text, all columns as they were.
 
-    Of rows that repeat both doc_id and text one stays.
+    Different texts stay, also where they share a doc_id or have none.
     """
-    kept = without(docs, mark_copies(docs).where(~F.col("kept")))
-    # texts are only brought together again when a doc_id does repeat
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    return without(docs, lambda rows: mark_copies(rows).where(~F.col("kept")))

@@ -47,7 +47,19 @@ def small_or_shuffled(table: DataFrame, largest: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= largest else table
 
 
-def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in `gone`, all columns as they were."""
-    ids = gone.select(F.col("doc_id").alias("_gone_id")).distinct()
-    return docs.join(ids, F.equal_null(docs["doc_id"], ids["_gone_id"]), "left_anti")
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents without those whose doc_id `find` returns for them, all columns as they were.
+
+    Every row is decided on its own: where doc_ids repeat or are null, `find`
+    gets the rows under stored unique ids instead, in the order of doc_id with
+    nulls last.
+    """
+    names = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if names.where("n > 1 or doc_id is null").isEmpty():
+        gone = find(docs).select(F.col("doc_id").alias("_gone_id")).distinct()
+        return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
+    # the place in the input spreads the rows of one doc_id over all tasks of the sort
+    placed = docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_place")
+    rows = written(placed.withColumn("_row", F.monotonically_increasing_id()).drop("_place"), "rows")
+    gone = find(rows.drop("doc_id").withColumnRenamed("_row", "doc_id")).select(F.col("doc_id").alias("_gone_id")).distinct()
+    return rows.join(gone, rows["_row"] == gone["_gone_id"], "left_anti").select(docs.columns)

@@ -30,6 +30,7 @@ from scoreline.llm import (
     toxicity,
 )
 from scoreline.llm.attention import AttentionModel
+from scoreline.llm.shared import without
 from scoreline.llm.subwords import WordEncoder
 from scoreline.session import shared_dir
 
@@ -122,6 +123,16 @@ def test_exact_copies(docs, nothing):
     assert exact_dedup.mark_copies(nothing).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none_are_decided_one_by_one(spark):
+    shared_dir(spark)
+    rows = [(1, "one"), (1, "two"), (1, "two"), (None, "three"), (None, "four"), (None, "two"), (2, "one"), (3, "five")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r["text"], r["doc_id"]) for r in exact_dedup.drop_copies(frame).collect())
+    assert kept == [("five", 3), ("four", None), ("one", 1), ("three", None), ("two", 1)]
+    left = without(frame, lambda d: d.where("text = 'three'"))
+    assert sorted(r["text"] for r in left.collect()) == sorted(t for _, t in rows if t != "three")
+
+
 def test_benchmark_phrases(spark, docs, nothing):
     source = _documents()
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
