@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from scoreline.llm.language_id import held_out
 from scoreline.llm.shared import map_blocks, text_blocks, written
 
+#: Terms of fewer letters than the first are whole words, all others the beginnings of words.
 SHORTEST_TERM, LONGEST_TERM = 4, 12
 #: Terms of fewer letters must be spelled right; longer ones may hold one error.
 SHORTEST_MISSPELLED = 5
@@ -28,20 +29,21 @@ REPORTING = frozenset("said says quote quoted called wrote writes reported sagte
 
 @dataclass
 class Lexicon:
-    """Terms in a trie, each standing for all words that begin with it."""
+    """Terms in a trie, each standing for all words that begin with it; those under SHORTEST_TERM letters only for themselves."""
 
     terms: dict[str, float]
     trie: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        for term in self.terms:
+        beginnings = sorted(t for t in self.terms if len(t) >= SHORTEST_TERM)
+        for term in beginnings:
             node = self.trie
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = term
         # a word with at most one error has one half of the term unharmed, in place or one letter off
-        halves = []
-        for term in sorted(self.terms):
+        halves = [re.escape(t) + "$" for t in sorted(self.terms) if len(t) < SHORTEST_TERM]
+        for term in beginnings:
             cut = len(term) // 2
             halves += [re.escape(term[:cut]), f".{{{cut - 1},{cut + 1}}}{re.escape(term[cut:])}"]
         self.prefilter = "^(?:" + "|".join(halves) + ")" if halves else None
@@ -56,6 +58,8 @@ class Lexicon:
         Walks the trie with the states of the word's Levenshtein automaton: a
         row of distances between the path so far and each beginning of the word.
         """
+        if len(word) < SHORTEST_TERM and word in self.terms:
+            return word, 0
         best: tuple[str, int] | None = None
         stack = [(self.trie, [min(i, 2) for i in range(len(word) + 1)])]
         while stack:
@@ -137,10 +141,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
 
 
 def learn_terms(sample: DataFrame, clean_weight: float) -> dict[str, float]:
-    """Beginnings of words that mark toxic texts, with the log odds of each.
+    """Short words and beginnings of words that mark toxic texts, with the log odds of each.
 
     Counts in how many texts each beginning of SHORTEST_TERM to LONGEST_TERM
-    letters occurs; texts with the same smallest word hash, as copies have,
+    letters, and each shorter word as a whole, occurs; texts with the same smallest word hash, as copies have,
     count once.  A term must be so frequent in toxic texts that chance does
     not explain it among all candidates, and of nested terms the longest that
     keeps nearly all occurrences stays.
@@ -151,7 +155,8 @@ def learn_terms(sample: DataFrame, clean_weight: float) -> dict[str, float]:
     )
     starts = F.transform(F.sequence(F.lit(SHORTEST_TERM), F.lit(LONGEST_TERM)), lambda n: F.substring("word", F.lit(1), n))
     found = (
-        texts.select("toxic", "like", F.explode("words").alias("word")).where(F.length("word") >= SHORTEST_TERM)
+        texts.select("toxic", "like", F.explode("words").alias("word"))
+        .where((F.length("word") >= SHORTEST_TERM) | F.col("word").rlike(r"\p{L}"))
         .select("toxic", "like", F.explode(F.array_distinct(starts)).alias("term"))
         .groupBy("term", "toxic", "like").agg(F.lit(1).alias("one"))
         .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
@@ -165,7 +170,7 @@ def learn_terms(sample: DataFrame, clean_weight: float) -> dict[str, float]:
     for term in sorted(rows, key=len):
         if any(term[:n] in rows for n in range(SHORTEST_TERM, len(term))):
             continue
-        while longer := [t for t in rows if len(t) == len(term) + 1 and t.startswith(term) and rows[t][0] >= 0.95 * rows[term][0]]:
+        while len(term) >= SHORTEST_TERM and (longer := [t for t in rows if len(t) == len(term) + 1 and t.startswith(term) and rows[t][0] >= 0.95 * rows[term][0]]):
             term = longer[0]
         bad, good = rows[term]
         terms[term] = math.log((bad + 0.5) / (clean_weight * good + 0.5))

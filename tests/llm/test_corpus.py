@@ -235,6 +235,19 @@ def test_toxicity_learns_terms_and_finds_misspelled_ones(spark, nothing):
     assert lexicon.find("zworms") == ("zworm", 0) and lexicon.find("zwrm") == ("zworm", 1) and lexicon.find("zabc") is None
 
 
+def test_toxicity_learns_short_words_as_a_whole(spark):
+    # the invented word "zq" stands for an insult; words that only begin with it are harmless
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(30)]
+        words[rng.randrange(30)] = "zq" if i % 5 == 0 else "zqa" if i % 2 else "zqabcd"
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.document_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic")).collect()}
+    assert found == {i: t for i, _, t in rows}
+
+
 def test_scores_follow_the_counts(docs):
     rows = {r["doc_id"]: r for r in lm_scoring.score_documents(docs).collect()}
     words = {d[0]: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", d[1] or "")] + [" "] for d in _documents()}
