@@ -30,10 +30,9 @@ def map_blocks(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch that hold at most BLOCK_BYTES of text (or one row)."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    ends = np.cumsum(sizes)
+def blocks_of(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch whose rows have at most BLOCK_BYTES of the given sizes (or one row)."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(ends):
         before = ends[first - 1] if first else 0
@@ -42,6 +41,11 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
         first = last
 
 
+def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch that hold at most BLOCK_BYTES of text (or one row)."""
+    return blocks_of(batch, pc.binary_length(batch.column(column)))
+
+
 def small_or_shuffled(table: DataFrame, largest: int = 100_000) -> DataFrame:
     """A stored table marked for broadcast if it has at most `largest` rows; larger ones are joined by a shuffle."""
     return F.broadcast(table) if table.count() <= largest else table
