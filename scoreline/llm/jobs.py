@@ -11,6 +11,7 @@ from scoreline.llm import (
     lm_scoring,
     near_duplicates,
     packing,
+    prefix_encoding,
     repeats,
     token_counts,
     toxicity,
@@ -65,3 +66,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document under a language model learned from six in seven of them."""
     return lm_scoring.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the token ids of every document, and of the text that they decode to."""
+    return prefix_encoding.document_encodings(read_table(spark, tables_dir, "documents"))
