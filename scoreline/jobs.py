@@ -20,6 +20,7 @@ from scoreline.functions.referees import primary_referee, referee_count, referee
 from scoreline.functions.timestamps import iso_instant, iso_instant_ok, naive_datetime
 from scoreline.operators import elements as el
 from scoreline.operators import gold, graph, history, quality, ratings, reports
+from scoreline.operators.forecast import forecast
 from scoreline.operators.merge import assign_dense_ids, insert_first_seen, merge_matches, merge_teams
 from scoreline.operators.prediction import predict_results
 from scoreline.plans import raw as raw_plan
@@ -531,3 +532,8 @@ def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned history of each team's reported name across accepted documents."""
     acc = silver_plan.accepted_elements(_read(spark, tables_dir, SNAPSHOTS))
     return history.team_name_history(el.unpivot_teams(acc))
+
+
+def fixture_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected goals and chances of every match still to be played, from all results so far."""
+    return forecast(_read(spark, tables_dir, MATCHES))

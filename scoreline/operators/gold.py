@@ -120,9 +120,25 @@ def team_totals(matches: DataFrame) -> DataFrame:
     ).withColumn("goal_difference", F.col("total_goals_scored") - F.col("total_goals_conceded"))
 
 
+def changed_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``team_totals`` brought up to date: the results in ``before`` are taken back, those in ``after`` added.
+
+    Both hold the changed matches only, as they were and as they are now.  A
+    team whose last finished match was taken back has no row.
+    """
+    sums = [c for c in totals.columns if c != "team_id"]
+    taken_back = team_totals(before).select("team_id", *[(-F.col(c)).alias(c) for c in sums])
+    every = totals.unionByName(team_totals(after)).unionByName(taken_back)
+    return every.groupBy("team_id").agg(*[F.sum(c).alias(c) for c in sums]).where("matches_played > 0")
+
+
 def team_statistics(teams: DataFrame, matches: DataFrame, idle_points: int = 1) -> DataFrame:
     """Every team of the team table with its totals; zeros (and idle points) when idle."""
-    totals = team_totals(matches)
+    return statistics_from_totals(teams, team_totals(matches), idle_points)
+
+
+def statistics_from_totals(teams: DataFrame, totals: DataFrame, idle_points: int = 1) -> DataFrame:
+    """``team_statistics`` from ``team_totals``."""
     joined = teams.select("team_id", "team_name").join(totals, "team_id", "left")
     played = F.coalesce(F.col("matches_played"), F.lit(0))
 

@@ -111,6 +111,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table into the shared working folder and read it back: its lineage ends there and its size is known."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python-side file access can use the path."""
     if path.startswith("file://"):

@@ -160,16 +160,10 @@ def scan_documents(objects: DataFrame) -> DataFrame:
     Columns: object_key, n_matches (0 when missing, null or empty),
     has_matches_key (present, even if null).  Other objects get no row.
     """
-    doc = F.from_json("body", "matches ARRAY<STRING>, _corrupt STRING",
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = objects.select("object_key", "body", doc.alias("d"))
-    keys = F.json_object_keys("body")
-    is_object = F.when(F.col("d").isNull(), F.lit(False)) \
-        .when(F.col("d._corrupt").isNull(), F.lit(True)).otherwise(keys.isNotNull())
-    return parsed.where(is_object).select(
+    return objects.where(is_json_object("body")).select(
         "object_key",
-        F.coalesce(F.size("d.matches"), F.lit(0)).cast("int").alias("n_matches"),
-        F.coalesce(F.array_contains(keys, "matches"), F.lit(False)).alias("has_matches_key"),
+        F.coalesce(F.size(F.from_json("body", "matches ARRAY<STRING>")["matches"]), F.lit(0)).cast("int").alias("n_matches"),
+        F.coalesce(F.array_contains(F.json_object_keys("body"), "matches"), F.lit(False)).alias("has_matches_key"),
     )
 
 

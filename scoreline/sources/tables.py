@@ -60,7 +60,7 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> str
     """
     existing = _versions(spark, root)
     n = (existing[-1][0] + 1) if existing else 1
-    folder = f"{root.rstrip('/')}/{_VERSION_PREFIX}{n:08d}"
+    folder = written_folder(f"{root.rstrip('/')}/{_VERSION_PREFIX}{n:08d}")
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, frame = item
@@ -69,11 +69,58 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> str
     with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
         for done in [pool.submit(write, item) for item in frames.items()]:
             done.result()
+    commit(spark, folder)
+    return folder
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as complete; readers ignore folders without the marker."""
     marker, fs = _fs(spark, f"{folder}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
+
+
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete folders under ``root``, in order; none if it does not exist."""
+    path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(p.getName() for p in folders if fs.exists(p.suffix("/" + COMMIT_MARKER)))
+
+
+def earlier_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the committed versions before the current one, oldest first."""
+    return [f"{root.rstrip('/')}/{_VERSION_PREFIX}{n:08d}" for n, ok in _versions(spark, root) if ok][:-1]
+
+
+_WRITTEN: set[str] = set()
+
+
+def written_folder(folder: str) -> str:
+    """Note that this application creates the folder, so that it may remove it later."""
+    _WRITTEN.add(folder)
     return folder
 
 
+def remove_written(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Remove those of the folders that this application created; returns the others, untouched.
+
+    The commit marker goes first, so that no reader takes up a folder that is
+    being removed.
+    """
+    for folder in set(folders) & _WRITTEN:
+        for part in (f"{folder}/{COMMIT_MARKER}", folder):
+            path, fs = _fs(spark, part)
+            fs.delete(path, True)
+        _WRITTEN.discard(folder)
+    return [f for f in folders if _fs_exists(spark, f)]
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    at, fs = _fs(spark, path)
+    return bool(fs.exists(at))
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the current committed version under ``root``."""
     folder = current_version(spark, root)

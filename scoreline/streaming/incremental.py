@@ -2,16 +2,16 @@
 
 Landed objects arrive as rows ``(object_key, landed_at, size_bytes, body)`` in
 a landing table (Parquet files appended as objects land).  A file-source
-stream with a checkpoint reads each landed file exactly once; every
-micro-batch is merged into the current silver state with ``foreachBatch`` and
-published as a new version (see ``scoreline.sources.tables``).
+stream with a checkpoint reads each landed file exactly once.
 
 Precedence is by arrival order ``(object_key, pos)``, never by processing
-order.  The state therefore keeps, with each match row and with each of the
-four team attributes, the order of the report that set it; a report replaces
-it only if it comes later.  This makes late objects (landed after objects with
-later keys) land correctly and makes a replayed micro-batch change nothing.
-Rows of the initial tables carry no order and lose to any report.
+order, so late objects (landed after objects with later keys) land correctly
+and a replayed micro-batch changes nothing.  Rows of the initial tables carry
+no order and lose to any report.
+
+The silver load writes only what a micro-batch reports (see
+``scoreline.streaming.silver_store``), and keeps the gold tables current by
+taking back the old results of changed matches and adding the new ones.
 """
 
 from __future__ import annotations
@@ -23,20 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.operators import gold
-from scoreline.operators.elements import raw_match_columns, silver_match_columns, unpivot_teams
-from scoreline.operators.merge import TEAM_ATTRIBUTES, assign_dense_ids, first_per_key, last_per_key
+from scoreline.operators.elements import raw_match_columns
+from scoreline.operators.merge import assign_dense_ids, first_per_key
 from scoreline.plans import raw as raw_plan
 from scoreline.plans import silver as silver_plan
-from scoreline.schemas import RAW_MATCHES, SILVER_MATCHES, SILVER_TEAMS, SNAPSHOT_SCHEMA
+from scoreline.schemas import RAW_MATCHES, SNAPSHOT_SCHEMA
 from scoreline.session import now_utc
 from scoreline.sources.tables import is_published, publish, read_published
+from scoreline.streaming import silver_store
 
-MATCH_STATE = "silver_matches_state"
-TEAM_STATE = "silver_teams_state"
+TOTALS, COUNTED = "team_totals", "counted_pieces"
 RAW_STATE = "raw_matches_state"
 _ORDER_TYPE = "struct<object_key: string, pos: int>"
-_TEAM_ORDER_TYPE = "struct<object_key: string, pos: int, side: int>"
-_ATTRS = ("team_name",) + TEAM_ATTRIBUTES
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -47,97 +45,53 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return reader.parquet(landing_dir)
 
 
-# ---------------------------------------------------------------- silver state
-
-def initial_silver_state(matches: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
-    """State tables from stored tables: every order null."""
-    m = matches.select(*[f.name for f in SILVER_MATCHES.fields], F.lit(None).cast(_ORDER_TYPE).alias("_ord"))
-    t = teams.select(*[f.name for f in SILVER_TEAMS.fields],
-                     *[F.lit(None).cast(_TEAM_ORDER_TYPE).alias(f"_ord_{a}") for a in _ATTRS])
-    return {MATCH_STATE: m, TEAM_STATE: t}
+# ---------------------------------------------------------------- silver
 
+def refresh_gold(spark: SparkSession, warehouse: str, piece: int, run_ts: _dt.datetime, idle_points: int = 1) -> None:
+    """Bring both gold tables up to date with the silver tables as of ``piece``, in one version.
 
-def merge_match_state(state: DataFrame, accepted: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    """Replace a stored match when the batch's last report of it comes later.
-
-    One full outer join on the match id; ties of order keep the stored row.
-    """
-    rows = accepted.select("object_key", "pos", *silver_match_columns(F.col("json"), F.col("m")))
-    latest = last_per_key(rows, "match_id").withColumn("_ord", F.struct("object_key", "pos")) \
-        .drop("object_key", "pos")
-    ts = F.lit(run_ts).cast("timestamp_ntz")
-    payload = [f.name for f in SILVER_MATCHES.fields if f.name not in ("match_id", "created_at", "updated_at")]
-    s, u = state.alias("s"), latest.alias("u")
-    j = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "full_outer")
-    wins = F.col("u.match_id").isNotNull() & (F.col("s._ord").isNull() | (F.col("u._ord") > F.col("s._ord")))
-    return j.select(
-        F.coalesce(F.col("s.match_id"), F.col("u.match_id")).alias("match_id"),
-        *[F.when(wins, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in payload],
-        F.when(F.col("s.match_id").isNotNull(), F.col("s.created_at")).otherwise(ts).alias("created_at"),
-        F.when(wins, ts).otherwise(F.col("s.updated_at")).alias("updated_at"),
-        F.when(wins, F.col("u._ord")).otherwise(F.col("s._ord")).alias("_ord"),
-    )
-
-
-def merge_team_state(state: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Per attribute, replace the stored value when the batch's report comes later.
-
-    The name takes the last report; optional attributes the last non-null one.
+    Only the matches reported since the last version are read, as they were
+    then and as they are now.  Everything is counted anew when there is no
+    such version, or when compaction has merged pieces it had not counted.
     """
-    reports = unpivot_teams(accepted).withColumn("_o", F.struct("object_key", "pos", "side"))
-    aggs = [F.max_by("team_name", "_o").alias("team_name"), F.max("_o").alias("_ord_team_name")]
-    for c in TEAM_ATTRIBUTES:
-        present = F.col(c).isNotNull()
-        aggs += [F.max_by(F.when(present, F.col(c)), F.when(present, F.col("_o"))).alias(c),
-                 F.max(F.when(present, F.col("_o"))).alias(f"_ord_{c}")]
-    latest = reports.groupBy("team_id").agg(*aggs)
-    s, u = state.alias("s"), latest.alias("u")
-    j = s.join(u, F.col("s.team_id") == F.col("u.team_id"), "full_outer")
-    out = [F.coalesce(F.col("s.team_id"), F.col("u.team_id")).alias("team_id")]
-    ords = []
-    for a in _ATTRS:
-        newer = F.col(f"u._ord_{a}").isNotNull() & (
-            F.col(f"s._ord_{a}").isNull() | (F.col(f"u._ord_{a}") > F.col(f"s._ord_{a}")))
-        out.append(F.when(newer, F.col(f"u.{a}")).otherwise(F.col(f"s.{a}")).alias(a))
-        ords.append(F.when(newer, F.col(f"u._ord_{a}")).otherwise(F.col(f"s._ord_{a}")).alias(f"_ord_{a}"))
-    return j.select(*out, *ords)
-
-
-def silver_tables(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
-    """The published silver tables (state columns dropped)."""
-    m = read_published(spark, warehouse, MATCH_STATE).select(*[f.name for f in SILVER_MATCHES.fields])
-    t = read_published(spark, warehouse, TEAM_STATE).select(*[f.name for f in SILVER_TEAMS.fields])
-    return m, t
+    root = f"{warehouse}/gold"
+    counted = read_published(spark, root, COUNTED).first()["piece"] if is_published(spark, root) else -1
+    if counted == piece:
+        return
+    if counted < silver_store.merged_through(spark, warehouse):
+        totals = gold.team_totals(silver_store.silver_matches(spark, warehouse, piece))
+    else:
+        changed = silver_store.reported_matches(spark, warehouse, counted, piece)
+        totals = gold.changed_totals(
+            read_published(spark, root, TOTALS), silver_store.silver_matches(spark, warehouse, counted, changed),
+            silver_store.silver_matches(spark, warehouse, piece, changed))
+    totals = totals.persist()
+    stats = gold.statistics_from_totals(silver_store.silver_teams(spark, warehouse), totals, idle_points)
+    team_stats, table = gold.gold_tables_from(stats, run_ts)
+    try:
+        publish(spark, root, {
+            "gold_team_stats": team_stats, "gold_league_standings": table, TOTALS: totals,
+            COUNTED: spark.range(1).select(F.lit(piece).cast("long").alias("piece"))})
+    finally:
+        totals.unpersist()
 
 
 def _silver_batch(warehouse: str, initial_matches: DataFrame, initial_teams: DataFrame,
                   with_gold: bool, idle_points: int):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        run_ts = now_utc()
-        if not is_published(spark, warehouse):
-            publish(spark, warehouse, initial_silver_state(initial_matches, initial_teams))
-        matches_state = read_published(spark, warehouse, MATCH_STATE)
-        teams_state = read_published(spark, warehouse, TEAM_STATE)
-        snapshots = batch.select("object_key", "landed_at", "body")
-        checked = silver_plan.checked_elements(snapshots).persist()
-        # Quarantine: overwritten per batch id, so a replay rewrites the same rows.
-        silver_plan.rejects_from(checked).write.mode("overwrite").parquet(
-            f"{warehouse}/_rejects/batch={batch_id}")
-        accepted = checked.where(F.col("is_object") & ~F.col("rejected"))
-        frames = {
-            MATCH_STATE: merge_match_state(matches_state, accepted, run_ts),
-            TEAM_STATE: merge_team_state(teams_state, accepted),
-        }
+        spark, run_ts = batch.sparkSession, now_utc()
+        silver_store.start(spark, warehouse, initial_matches, initial_teams)
+        source = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        checked = silver_plan.checked_elements(batch.select("object_key", "landed_at", "body")).persist()
+        try:
+            # Quarantine: overwritten per batch, so a replay rewrites the same rows.
+            silver_plan.rejects_from(checked).write.mode("overwrite").parquet(f"{warehouse}/_rejects/batch={source}")
+            accepted = checked.where(F.col("is_object") & ~F.col("rejected"))
+            piece = silver_store.add_piece(spark, warehouse, source, accepted, run_ts)
+        finally:
+            checked.unpersist()
         if with_gold:
-            # Gold is rebuilt from the new state within the same version.
-            new_m = frames[MATCH_STATE].select(*[f.name for f in SILVER_MATCHES.fields])
-            new_t = frames[TEAM_STATE].select(*[f.name for f in SILVER_TEAMS.fields])
-            stats, table = gold.gold_tables(new_t, new_m, run_ts, idle_points)
-            frames["gold_team_stats"] = stats
-            frames["gold_league_standings"] = table
-        publish(spark, warehouse, frames)
-        checked.unpersist()
+            refresh_gold(spark, warehouse, piece, run_ts, idle_points)
     return process
 
 
@@ -148,8 +102,8 @@ def run_silver_stream(spark: SparkSession, landing_dir: str, warehouse: str, che
     """Process every landed file not yet processed, then stop (``availableNow``).
 
     Progress lives in ``checkpoint``; running again reads only files landed
-    since.  With ``with_gold`` both gold tables are rebuilt and published in
-    the same version as silver after every micro-batch.
+    since.  With ``with_gold`` both gold tables are brought up to date and
+    published together after every micro-batch.
     """
     stream = landed_stream(spark, landing_dir, files_per_trigger)
     query = (stream.writeStream
@@ -226,4 +180,4 @@ def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def gold_table(spark: SparkSession, warehouse: str, name: str = "gold_league_standings") -> DataFrame:
-    return read_published(spark, warehouse, name)
+    return read_published(spark, f"{warehouse}/gold", name)

@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from scoreline import jobs
 from scoreline.functions.keys import key_time, snapshot_key
 from scoreline.functions.referees import primary_referee, referees_json
 from scoreline.functions.timestamps import iso_instant, iso_instant_ok, naive_datetime
@@ -200,6 +201,24 @@ def test_text_after_the_document_is_not_a_document(spark):
     assert [r["body"] for r in found if r["v"]] == [*bodies[:2], "12", "null"]
 
 
+def test_an_object_is_either_scanned_or_set_aside(spark):
+    # made-up bodies with text after the object
+    bodies = ['{"matches":[{"id":1}]}', '{"matches":[]} garbage', '{"matches":[]}{"matches":[]}', '{"matches": {"id": 1}}']
+    objects = spark.createDataFrame(list(enumerate(bodies)), "object_key STRING, body STRING")
+    scanned = {r["object_key"]: r["n_matches"] for r in bronze.scan_documents(objects).collect()}
+    assert scanned == {"0": 1, "3": 0}
+    assert {r["object_key"] for r in bronze.corrupt_documents(objects).collect()} == {"1", "2"}
+
+
+def test_coverage_counts_what_the_filter_keeps(spark, tmp_path):
+    ids = ['"0"', "0", '""', "null", "5"]
+    elements = ",".join('{"id":%s,"competition":{"code":"PL"}}' % i for i in ids)
+    landed = spark.createDataFrame([("k", dt.datetime(2026, 1, 1), '{"matches":[%s]}' % elements)], "object_key STRING, landed_at TIMESTAMP, body STRING")
+    landed.write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    covered = jobs.snapshot_coverage(spark, str(tmp_path)).first()
+    assert covered["n_in_scope"] == jobs.filter_competition(spark, str(tmp_path)).count() == 2
+
+
 def test_string_ids_count_unless_empty(spark):
     ids = ['"0"', '"null"', '"12"', '""', "0", "0.0", "null", "7", "false"]
     rows = spark.createDataFrame([('{"id":%s,"competition":{"code":"PL"}}' % i,) for i in ids], "json string")
