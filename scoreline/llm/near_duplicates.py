@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.llm.shared import map_blocks, small_or_shuffled, text_blocks, written
@@ -22,6 +22,8 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 #: Buckets with more documents are split on a further token, unless their documents are alike.
 SPLIT_ABOVE = 500
+#: Documents of such a bucket that are asked whether its documents are alike.
+PROBED = 64
 #: Shared tokens that a pair at SIMILARITY is expected to sample in a run, and in later splits.
 FIRST_SAMPLE, LATER_SAMPLE = 1.0, 4.0
 #: Documents compared at once; larger buckets are dealt into blocks of about half as many.
@@ -111,6 +113,26 @@ def sample_paths(docs: DataFrame, expected: float) -> DataFrame:
     )
 
 
+def longer_paths(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Where the members of buckets go when each bucket is split on a further token: doc_id, path and next."""
+    lists = written(members.groupBy("doc_id").agg(F.collect_list("bucket").alias("paths")), "paths-so-far")
+    steps = sample_paths(docs.select("doc_id", "text").join(small_or_shuffled(lists), "doc_id"), LATER_SAMPLE)
+    return written(steps.select("doc_id", F.inline("steps")).distinct(), "longer-paths")
+
+
+def alike_buckets(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The buckets that splitting would not take apart: most of PROBED members would stay together.
+
+    The probe only decides how a bucket is worked on; all of its members are
+    compared either way.
+    """
+    by_hash = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"), "doc_id")
+    probe = written(members.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= PROBED).drop("nth"), "probe")
+    together = longer_paths(docs, probe).groupBy("path", "next").agg(F.count("*").alias("n")).groupBy("path").agg(F.max("n").alias("most"))
+    asked = probe.groupBy("bucket").agg(F.count("*").alias("n"))
+    return written(asked.join(together, F.col("bucket") == F.col("path")).where(F.col("most") * 2 > F.col("n")).select("bucket"), "alike")
+
+
 def buckets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Small buckets that hold, with probability RECALL, any two texts of SIMILARITY or more.
 
@@ -134,15 +156,9 @@ def buckets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         if large.isEmpty():
             break
         inside = written(on_path.join(large, "bucket").select("bucket", "doc_id"), "in-large-buckets")
-        lists = written(inside.groupBy("doc_id").agg(F.collect_list("bucket").alias("paths")), "paths-so-far")
-        steps = sample_paths(docs.select("doc_id", "text").join(small_or_shuffled(lists), "doc_id"), LATER_SAMPLE)
-        longer = written(steps.select("doc_id", F.inline("steps")).distinct(), "longer-paths")
-        most = longer.groupBy("path", "next").agg(F.count("*").alias("n")).groupBy("path").agg(F.max("n").alias("most"))
-        alike = large.join(most, F.col("bucket") == F.col("path"), "left").where(
-            F.coalesce("most", F.lit(0)) * 2 > F.col("n")
-        ).select("bucket")
+        alike = alike_buckets(docs, inside)
         leaves.append(inside.join(alike, "bucket").select("bucket", "doc_id"))
-        apart = longer.join(alike, F.col("bucket") == F.col("path"), "left_anti")
+        apart = longer_paths(docs, inside.join(alike, "bucket", "left_anti"))
         on_path = apart.select(F.col("next").alias("bucket"), "doc_id").distinct()
     found = leaves[0]
     for more in leaves[1:]:

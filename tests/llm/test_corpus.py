@@ -192,6 +192,21 @@ def test_near_duplicates(docs, nothing, monkeypatch, limits):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_every_true_pair_of_a_stored_corpus_is_linked(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")
+    sets, holders = {}, {}
+    for r in docs.collect():
+        w = re.findall(r"[^\W_]+", (r["text"] or "").lower())
+        sets[r["doc_id"]] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+        for s in sets[r["doc_id"]]:
+            holders.setdefault(s, []).append(r["doc_id"])
+    links = Counter()
+    for pair, shared in Counter((i, j) for own in holders.values() for i in own for j in own if i != j).items():
+        links[pair[0]] += 5 * shared >= 4 * (len(sets[pair[0]]) + len(sets[pair[1]]) - shared)
+    found = {r["doc_id"]: r["n_links"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: links[i] for i in sets} and sum(links.values()) > 100
+
+
 def test_languages(spark, nothing):
     rng = random.Random(5)
     kinds = {"aa": ["bab", "lub", "dob", "ub"], "zz": ["xis", "qis", "isz", "sti"]}
