@@ -68,11 +68,14 @@ class AttentionModel:
         """One step for each batch of windows (rows of WINDOW + 1 ids), at the rate for its number from 1."""
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         for step, batch in enumerate(batches, 1):
-            for k, g in self._gradient(batch[:, :-1], self.classes[batch[:, 1:]]).items():
-                a, b = moments[k]
-                a += 0.1 * (g - a)
-                b += 0.01 * (g * g - b)
-                self.p[k] -= rate(step) * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-7)
+            used, gradient = self._gradient(batch[:, :-1], self.classes[batch[:, 1:]])
+            for k, g in gradient.items():
+                # of the id vectors, only those of the batch move
+                at = used if k == "ids" else slice(None)
+                a, b = moments[k][0][at], moments[k][1][at]
+                a = moments[k][0][at] = a + np.float32(0.1) * (g - a)
+                b = moments[k][1][at] = b + np.float32(0.01) * (g * g - b)
+                self.p[k][at] -= np.float32(rate(step) / (1 - 0.9**step)) * a / (np.sqrt(b / np.float32(1 - 0.99**step)) + np.float32(1e-7))
 
     def _forward(self, ids: np.ndarray, seen: np.ndarray, queries: slice) -> tuple[np.ndarray, ...]:
         """`seen` masks ids that do not belong to the text; only the places in `queries` are predicted from."""
@@ -92,7 +95,8 @@ class AttentionModel:
         np.clip(logits, -80, 80, out=logits)
         return x, q, k, v, weights, state, logits
 
-    def _gradient(self, ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradient(self, ids: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The distinct ids, and the gradient of every parameter, with a row for each of those ids."""
         p = self.p
         x, q, k, v, weights, state, logits = self._forward(ids, np.ones(ids.shape, dtype=bool), slice(0, WINDOW))
         d = np.exp(logits)
@@ -110,17 +114,18 @@ class AttentionModel:
         dq, dk = dw @ k, dw.transpose(0, 2, 1) @ q
         g |= {"query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv)}
         dx = d + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        g["places"], g["ids"] = dx.sum(0), np.zeros_like(p["ids"])
+        g["places"] = dx.sum(0)
         order = np.argsort(ids, axis=None, kind="stable")
         used, first = np.unique(ids.ravel()[order], return_index=True)
-        g["ids"][used] = np.add.reduceat(flat(dx)[order], first)
-        return g
+        g["ids"] = np.add.reduceat(flat(dx)[order], first)
+        return used, g
 
-    def log_probabilities(self, ids: np.ndarray, counts: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    def log_probabilities(self, ids: np.ndarray, counts: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Natural log probability of every id of texts laid end to end, each given those before it in its text.
 
-        Also returns the log of how much likelier than usual the text so far
-        makes a word that begins with an id of this class.
+        Also returns the logs of how much likelier than usual the text so far
+        makes a word that begins with an id of this class, and of the chance
+        that a word begins here.
 
         Windows overlap by half: each id is predicted once, from the second
         half of a window (`start` stands before a text), so with at least
@@ -134,7 +139,7 @@ class AttentionModel:
         blocks = -(-counts // STRIDE)
         text = np.repeat(np.arange(len(counts)), blocks)
         begin = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * STRIDE
-        result, lift = np.empty(len(ids), dtype=np.float32), np.empty(len(ids), dtype=np.float32)
+        result, lift, begins = (np.empty(len(ids), dtype=np.float32) for _ in range(3))
         sums = np.stack([np.ones(_CLASSES, dtype=np.float32), self.opening], axis=1)
         for at in range(0, len(text), _AT_ONCE):
             b, t = begin[at : at + _AT_ONCE, None], text[at : at + _AT_ONCE, None]
@@ -150,4 +155,5 @@ class AttentionModel:
             total, opening = np.log(np.exp(logits, out=logits) @ sums)[real].T
             result[scored] = chosen - total + self.share[target]
             lift[scored] = chosen + np.log(self.opening)[its_class] - opening - self.usual[its_class]
-        return result, lift
+            begins[scored] = opening - total
+        return result, lift, begins

@@ -28,9 +28,9 @@ FREQUENT_WORDS = 262_144
 _VOCABULARY, _END_ID = 50_257, 50_256
 #: How the vocabulary writes the space before a word.
 _SPACE_SIGN = "Ġ"
-#: Share of the word counts in the probability of a word; the attention model has the rest.
-COUNTED_SHARE = 0.6
-#: Share of that part which heeds the counts alone, whatever the words before.
+#: Least share of words spelled by the attention model in the probability of a word; the word counts have the rest.
+LEAST_SPELLED = 0.05
+#: Share of the counted part which heeds the counts alone, whatever the words before.
 _UNMOVED = 0.1
 
 
@@ -72,6 +72,8 @@ class Scorer:
     words: np.ndarray
     counts: np.ndarray
     total: int
+    #: Chance that the next word is a new one: the share of words that occurred once.
+    new: float
 
 
 def _subwords(
@@ -105,10 +107,24 @@ def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame) -> Scorer:
     frequent = counts.where(F.col("n") >= least).toArrow().sort_by("word")
     if not frequent.num_rows:
         frequent = pa.table({"word": [END_HASH], "n": [0]})
-    total = counts.agg(F.sum("n")).first()[0] or 1
+    total, once = counts.agg(F.sum("n"), F.count_if(F.col("n") == 1)).first()
+    total = total or 1
     tokenizer = word_encoder(tokenizer_file, joins_spaces=False).tokenizer
     opens = np.array([i == _END_ID or tokenizer.id_to_token(i).startswith(_SPACE_SIGN) for i in range(_VOCABULARY)])
-    return Scorer(train(docs, encode, opens, _END_ID), frequent["word"].to_numpy(), frequent["n"].to_numpy(), total)
+    return Scorer(train(docs, encode, opens, _END_ID), frequent["word"].to_numpy(), frequent["n"].to_numpy(), total,
+                  min(max(once / total, LEAST_SPELLED), 1 - LEAST_SPELLED))
+
+
+def spelled_words(logs: np.ndarray, begins: np.ndarray, opening: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Log chance that a next word is spelled like each of the words, over all words that there could be.
+
+    `logs` are those of all subword ids in a row, and `begins` of a word
+    beginning at each; words open at `opening`, and those in `last` end a text.
+    A word begins where one must, and ends where the next begins.
+    """
+    ended = np.append(begins[opening[1:]], 0)
+    ended[last] = 0
+    return np.add.reduceat(logs.astype(np.float64), opening) - begins[opening] + ended
 
 
 def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFrame:
@@ -131,11 +147,11 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
                 n, word, size, flat = _subwords(encoder, text, codes, distinct, len(block))
                 last = np.cumsum(n) - 1
                 per_text = np.add.reduceat(size, last - n + 1)
-                logs, lift = scorer.model.log_probabilities(flat, per_text, _END_ID)
+                logs, lift, begins = scorer.model.log_probabilities(flat, per_text, _END_ID)
                 opening = np.cumsum(size) - size
                 # as a logarithm: long words are less likely than the smallest number above 0
-                spelled = np.log(1 - COUNTED_SHARE) + np.add.reduceat(logs.astype(np.float64), opening)
-                factor = COUNTED_SHARE * (_UNMOVED + (1 - _UNMOVED) * np.exp(lift[opening].astype(np.float64)))
+                spelled = np.log(scorer.new) + spelled_words(logs, begins, opening, last)
+                factor = (1 - scorer.new) * (_UNMOVED + (1 - _UNMOVED) * np.exp(lift[opening].astype(np.float64)))
                 hashes = np.append(hashes, END_HASH)
                 at = np.minimum(np.searchsorted(scorer.words, hashes), len(scorer.words) - 1)
                 count = np.where(scorer.words[at] == hashes, scorer.counts[at], 0)

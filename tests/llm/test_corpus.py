@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -284,6 +285,27 @@ def test_longer_unseen_words_are_less_likely(spark, docs):
     assert middle < 1.5 * short and long < 1.5 * middle and long < -200
 
 
+def test_the_chances_of_all_next_words_sum_to_one():
+    # made-up ids: words begin with 0 or 1 and go on with 2 or 3; 4 ends a text
+    rng = np.random.default_rng(5)
+    opens = np.array([True, True, False, False, True])
+    texts = np.concatenate([np.append(rng.choice(4, 40, p=[0.4, 0.3, 0.2, 0.1]), 4) for _ in range(400)])
+    model = AttentionModel(np.bincount(texts, minlength=5).astype(float), rng.random((5, 256)).astype(np.float32), opens)
+    rows = np.lib.stride_tricks.sliding_window_view(texts, 33)[::32]
+    model.train((rows[i % 4 :: 4] for i in range(60)), lambda step: 0.01)
+    words = [[4]] + [[first, *rest] for n in range(9) for first in (0, 1) for rest in itertools.product((2, 3), repeat=n)]
+    for before in ([], [0, 2], [1, 3, 3, 0]):
+        flat, n = [], []
+        for w in words:
+            flat += [*before, *w, *([] if w == [4] else [4])]
+            n.append(len(before) + len(w) + (w != [4]))
+        logs, _, begins = model.log_probabilities(np.array(flat), np.array(n), 4)
+        opening = np.flatnonzero(opens[flat])
+        chances = np.exp(lm_scoring.spelled_words(logs, begins, opening, np.flatnonzero(np.array(flat)[opening] == 4)))
+        at = np.searchsorted(opening, np.cumsum(n) - n + len(before))
+        assert 0.98 < chances[at].sum() < 1.0001
+
+
 def test_every_text_teaches_the_attention_model(spark):
     # made-up ids: one long text among many short ones, longer than a row of windows
     texts = ["a" * n for n in [3] * 50 + [30_000]] + [None]
