@@ -26,7 +26,7 @@ from scoreline.operators.prediction import predict_results
 from scoreline.plans import raw as raw_plan
 from scoreline.plans import refresh
 from scoreline.plans import silver as silver_plan
-from scoreline.session import fresh_dir, now_utc, read_table
+from scoreline.session import fresh_dir, now_utc, read_table, stored
 from scoreline.sources import bronze
 from scoreline.sources.tables import init_tables, publish, read_published, register_parquet_table, scan_table
 
@@ -537,3 +537,11 @@ def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fixture_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected goals and chances of every match still to be played, from all results so far."""
     return forecast(_read(spark, tables_dir, MATCHES))
+
+
+def match_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored match that breaks a data-quality rule; the number per rule is stored beside the list."""
+    root = fresh_dir(spark, "quality")
+    found = stored(quality.match_violations(_read(spark, tables_dir, MATCHES)), "quality-checks")
+    publish(spark, root, {"match_violations": found, "violation_counts": quality.violation_counts(found)})
+    return read_published(spark, root, "match_violations")

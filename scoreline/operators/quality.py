@@ -6,7 +6,7 @@ loads use them to reject whole documents and to report why.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.elements import has_date, in_scope
@@ -71,3 +71,67 @@ def foreign_key_violations(children: DataFrame, stored_teams: DataFrame) -> Data
 
 
 __all__ = ["not_null_violations", "duplicate_keys", "foreign_key_violations"]
+
+
+# ---------------------------------------------------------------- stored matches
+
+#: Two matches of one team that kick off less than this many seconds apart contradict each other.
+APART = 2 * 3600
+_OPEN = ("SCHEDULED", "TIMED", "IN_PLAY", "PAUSED")
+MATCH_RULES = ("winner_differs", "half_time_exceeds", "missing_score", "finished_before_kickoff", "result_overdue",
+               "self_match", "team_double_booked")
+
+
+def double_booked(matches: DataFrame) -> DataFrame:
+    """match_id of every match that shares a team with another one less than APART seconds before or after.
+
+    Of all kick-offs of a team, only the nearest before and after a match can
+    decide, so a team's history is never paired with itself.  Histories are
+    cut into days; what one day needs of the days around it is their last and
+    first kick-off, so a team with most of the matches is still spread out.
+    """
+    sides = matches.select(
+        "match_id", F.explode(F.array_distinct(F.array("home_team_id", "away_team_id"))).alias("team_id"),
+        F.unix_micros("match_date").alias("at")).where("team_id is not null and at is not null").withColumn(
+        "day", F.floor(F.col("at") / 86_400_000_000))
+    ends = sides.groupBy("team_id", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    # the edges of a day stand beside its own kick-offs as rows without a match
+    around = ends.select("team_id", F.inline(F.array(
+        F.struct((F.col("day") + 1).alias("day"), F.col("last").alias("at")),
+        F.struct((F.col("day") - 1).alias("day"), F.col("first").alias("at")))))
+    of_day = Window.partitionBy("team_id", "day").orderBy("at", "match_id")
+    near = lambda other: F.coalesce(F.abs(F.col("at") - other) < APART * 1_000_000, F.lit(False))
+    rows = sides.unionByName(around, allowMissingColumns=True)
+    clashes = rows.select("match_id", (near(F.lag("at").over(of_day)) | near(F.lead("at").over(of_day))).alias("clash"))
+    return clashes.where("clash and match_id is not null").select("match_id").distinct()
+
+
+def match_violations(matches: DataFrame) -> DataFrame:
+    """Every stored match whose values contradict each other or another match: match_id and rule.
+
+    ``result_overdue`` measures against the table's latest update.  A null
+    breaks a rule only where the rule is about a missing value.
+    """
+    h, a = F.col("full_time_home"), F.col("full_time_away")
+    done = F.col("match_status") == "FINISHED"
+    winner = F.when(h > a, "HOME_TEAM").when(h < a, "AWAY_TEAM").otherwise("DRAW")
+    now = matches.agg(F.max("updated_at")).first()[0]
+    overdue = F.col("match_date").cast("timestamp_ntz") < F.lit(now).cast("timestamp_ntz") - F.expr("INTERVAL 24 HOURS")
+    flags = {
+        "winner_differs": done & (F.col("duration") == "REGULAR") & h.isNotNull() & a.isNotNull() & ~F.col("winner").eqNullSafe(winner),
+        "half_time_exceeds": F.coalesce(F.col("half_time_home") > h, F.lit(False)) | F.coalesce(F.col("half_time_away") > a, F.lit(False)),
+        "missing_score": done & (h.isNull() | a.isNull()),
+        "finished_before_kickoff": done & (F.col("last_updated") < F.col("match_date")),
+        "result_overdue": F.col("match_status").isin(*_OPEN) & overdue,
+        "self_match": F.col("home_team_id") == F.col("away_team_id"),
+    }
+    broken = F.array_compact(F.array(*[F.when(flag, F.lit(rule)) for rule, flag in flags.items()]))
+    alone = matches.select("match_id", F.explode(broken).alias("rule"))
+    return alone.unionByName(double_booked(matches).withColumn("rule", F.lit("team_double_booked")))
+
+
+def violation_counts(violations: DataFrame) -> DataFrame:
+    """Number of violations of each rule of ``match_violations``, zeros included: rule and n."""
+    rules = violations.sparkSession.createDataFrame([(r,) for r in MATCH_RULES], "rule string")
+    counts = violations.groupBy("rule").agg(F.count("*").alias("n"))
+    return rules.join(counts, "rule", "left").select("rule", F.coalesce("n", F.lit(0)).alias("n"))

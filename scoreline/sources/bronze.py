@@ -5,10 +5,10 @@ Objects are named ``<prefix>/matches_<yyyyMMdd'T'HHmmss'Z'>.json`` and hold one
 
 Spark's file sources skip names starting with ``_`` or ``.``, even when named
 explicitly, but such objects (temporary uploads, error pages) are part of the
-prefix and must be listed, read and quarantined like any other.  Listing
-therefore uses an Arrow filesystem (local, S3, GCS or HDFS by URI) on the
-driver, as Spark's own file index does, and reading and writing bodies runs on
-the executors, a batch of objects per task.
+prefix and must be listed, read and quarantined like any other.  Objects are
+therefore listed, read and written through an Arrow filesystem (local, S3, GCS
+or HDFS by URI), on the executors: neither keys nor bodies pass through the
+driver.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.keys import DEFAULT_PREFIX, snapshot_key
 from scoreline.operators.elements import is_json_object, is_one_json_value
-from scoreline.session import ship_package
+from scoreline.session import ship_package, stored
 
 OBJECT_SCHEMA = "object_key string, body string"
 
@@ -35,70 +35,46 @@ def _filesystem(root: str):
     return fs, base.rstrip("/")
 
 
-def list_object_keys(root: str, prefix: str = DEFAULT_PREFIX) -> list[str]:
-    """Keys (relative to ``root``) of every object under ``prefix/``, at any depth.
-
-    No name or extension filter; a missing prefix gives an empty list.
-    """
-    import pyarrow.fs as pafs
-
-    fs, base = _filesystem(root)
-    folder = f"{base}/{prefix.strip('/')}"
-    info = fs.get_file_info(folder)
-    if info.type != pafs.FileType.Directory:
-        return []
-    selector = pafs.FileSelector(folder, recursive=True, allow_not_found=True)
-    keys = [f.path[len(base) + 1:] for f in fs.get_file_info(selector) if f.type == pafs.FileType.File]
-    return sorted(set(keys))
-
-
-def _lister(root: str):
+def _lister(root: str, recursive: bool):
+    """Lists folders: the objects in them and, unless `recursive`, the folders in them too."""
     def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.fs as pafs
 
         fs, base = _filesystem(root)
         for batch in batches:
-            keys = []
-            for folder in batch["folder"]:
-                selector = pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True)
-                keys += [f.path[len(base) + 1:] for f in fs.get_file_info(selector) if f.type == pafs.FileType.File]
-            yield pd.DataFrame({"object_key": keys}, dtype=object)
+            for folder in batch["object_key"]:
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}", recursive=recursive, allow_not_found=True))
+                for at in range(0, len(found), 10_000):
+                    part = [f for f in found[at:at + 10_000] if not recursive or f.type == pafs.FileType.File]
+                    yield pd.DataFrame({"object_key": [f.path[len(base) + 1:] for f in part],
+                                        "is_folder": [f.type == pafs.FileType.Directory for f in part]})
     return list_folders
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """One row per object under the prefix: ``object_key``.
+    """One row per object under the prefix: ``object_key``; none for a missing prefix.
 
-    Only the prefix's own level is listed on the driver.  Sub-folders (a
-    date-partitioned layout, for example) are listed recursively on the
-    executors, one task per group of folders, so their keys never pass
-    through the driver.
+    One task lists the prefix's own level into the shared working folder.
+    Sub-folders (a date-partitioned layout, for example) are then listed
+    recursively, spread over the tasks.
     """
-    import pyarrow.fs as pafs
+    ship_package(spark)
+    columns = "object_key string, is_folder boolean"
+    top = spark.createDataFrame([(prefix.strip("/"),)], "object_key string")
+    level = stored(top.mapInPandas(_lister(root, recursive=False), columns), "listing")
+    folders = level.where("is_folder").select("object_key").repartition(spark.sparkContext.defaultParallelism)
+    return level.where("not is_folder").unionByName(folders.mapInPandas(_lister(root, recursive=True), columns)).select("object_key")
 
-    fs, base = _filesystem(root)
-    folder = f"{base}/{prefix.strip('/')}"
-    if fs.get_file_info(folder).type != pafs.FileType.Directory:
-        return spark.createDataFrame([], "object_key string")
-    level = fs.get_file_info(pafs.FileSelector(folder, recursive=False))
-    files = [(f.path[len(base) + 1:],) for f in level if f.type == pafs.FileType.File]
-    folders = [(f.path[len(base) + 1:],) for f in level if f.type == pafs.FileType.Directory]
-    keys = spark.createDataFrame(files, "object_key string")
-    if folders:
-        ship_package(spark)
-        nested = spark.createDataFrame(folders, "folder string").repartition(len(folders)) \
-            .mapInPandas(_lister(root), "object_key string")
-        keys = keys.unionByName(nested)
-    return keys
-
-
-def _reader(root: str):
+
+def _reader(root: str, decoded: bool = True):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _filesystem(root)
         for batch in batches:
             for key in batch["object_key"]:
                 with fs.open_input_stream(f"{base}/{key}") as stream:
-                    body = stream.read().decode("utf-8", errors="replace")
+                    body = stream.read()
+                if decoded:
+                    body = body.decode("utf-8", errors="replace")
                 yield pd.DataFrame({"object_key": [key], "body": [body]})
     return read
 
@@ -113,6 +89,13 @@ def read_objects(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -
     return keys.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_reader(root), OBJECT_SCHEMA)
 
 
+def read_bytes(keys: DataFrame, root: str) -> DataFrame:
+    """The objects with the given keys as ``(object_key, body)``, bodies as the bytes they are."""
+    ship_package(keys.sparkSession)
+    spread = keys.select("object_key").repartition(keys.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(_reader(root, decoded=False), "object_key string, body binary")
+
+
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _filesystem(root)

@@ -79,13 +79,15 @@ def commit(spark: SparkSession, folder: str) -> None:
     fs.create(marker, False).close()
 
 
-def committed_folders(spark: SparkSession, root: str) -> list[str]:
-    """Names of the complete folders under ``root``, in order; none if it does not exist."""
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root``, in order; none if it does not exist."""
     path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()]
-    return sorted(p.getName() for p in folders if fs.exists(p.suffix("/" + COMMIT_MARKER)))
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()) if fs.exists(path) else []
+
+
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete folders under ``root``, in order."""
+    return [name for name in subfolders(spark, root) if _fs_exists(spark, f"{root}/{name}/{COMMIT_MARKER}")]
 
 
 def earlier_versions(spark: SparkSession, root: str) -> list[str]:
@@ -103,12 +105,12 @@ def written_folder(folder: str) -> str:
 
 
 def remove_written(spark: SparkSession, folders: list[str]) -> list[str]:
-    """Remove those of the folders that this application created; returns the others, untouched.
+    """Remove those of the folders that this application created, or whose parent it did; returns the others, untouched.
 
     The commit marker goes first, so that no reader takes up a folder that is
     being removed.
     """
-    for folder in set(folders) & _WRITTEN:
+    for folder in [f for f in folders if f in _WRITTEN or f.rsplit("/", 1)[0] in _WRITTEN]:
         for part in (f"{folder}/{COMMIT_MARKER}", folder):
             path, fs = _fs(spark, part)
             fs.delete(path, True)

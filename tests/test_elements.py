@@ -189,7 +189,7 @@ def test_objects_round_trip_through_files(spark, tmp_path):
     assert listed == sorted(k for k, _ in bodies if k.startswith("bronze/matches/"))
     read = {r["object_key"]: r["body"] for r in bronze.read_objects(spark, root).collect()}
     assert read == {k: b for k, b in bodies if k.startswith("bronze/matches/")}
-    assert bronze.list_object_keys(root, "missing/prefix") == []
+    assert bronze.list_objects(spark, root, "missing/prefix").count() == 0
 
 
 def test_text_after_the_document_is_not_a_document(spark):
