@@ -19,7 +19,7 @@ from scoreline.functions.keys import DEFAULT_PREFIX, snapshot_key
 from scoreline.functions.referees import primary_referee, referee_count, referees_json
 from scoreline.functions.timestamps import iso_instant, iso_instant_ok, naive_datetime
 from scoreline.operators import elements as el
-from scoreline.operators import gold, graph, history, quality, ratings, reports
+from scoreline.operators import gold, graph, history, preview, quality, ratings, reports
 from scoreline.operators.forecast import forecast
 from scoreline.operators.merge import assign_dense_ids, insert_first_seen, merge_matches, merge_teams
 from scoreline.operators.prediction import predict_results
@@ -545,3 +545,13 @@ def match_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = stored(quality.match_violations(_read(spark, tables_dir, MATCHES)), "quality-checks")
     publish(spark, root, {"match_violations": found, "violation_counts": quality.violation_counts(found)})
     return read_published(spark, root, "match_violations")
+
+
+def match_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form, rest and earlier meetings of both teams before every match."""
+    return preview.match_preview(_read(spark, tables_dir, MATCHES))
+
+
+def rejection_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches that the rejection of whole documents leaves outdated or out of the match table."""
+    return reports.rejection_impact(silver_plan.checked_elements(_read(spark, tables_dir, SNAPSHOTS)))
