@@ -19,7 +19,7 @@ from scoreline.functions.keys import DEFAULT_PREFIX, snapshot_key
 from scoreline.functions.referees import primary_referee, referee_count, referees_json
 from scoreline.functions.timestamps import iso_instant, iso_instant_ok, naive_datetime
 from scoreline.operators import elements as el
-from scoreline.operators import gold, graph, history, preview, quality, ratings, reports
+from scoreline.operators import gold, graph, history, preview, quality, reports
 from scoreline.operators.forecast import forecast
 from scoreline.operators.merge import assign_dense_ids, insert_first_seen, merge_matches, merge_teams
 from scoreline.operators.prediction import predict_results
@@ -476,11 +476,6 @@ def raw_silver_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.raw_silver_reconcile(_read(spark, tables_dir, RAW), _read(spark, tables_dir, MATCHES))
 
 
-def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elo rating of every team after replaying finished matches in kick-off order."""
-    return ratings.elo_ratings(spark, *_teams_matches(spark, tables_dir))
-
-
 def team_strength_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of the who-beat-whom graph, ranked."""
     return graph.team_strength_rank(*_teams_matches(spark, tables_dir))

@@ -130,7 +130,3 @@ def local_path(path: str) -> str:
 def now_utc() -> _dt.datetime:
     """Current UTC time, zone-less and truncated to whole seconds: the default run time."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

@@ -204,11 +204,7 @@ def table_properties(spark: SparkSession, qualified_name: str) -> dict[str, str]
     return {r["key"]: r["value"] for r in rows}
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLE_SCHEMAS[name])
-
-
 __all__ = [
     "publish", "read_published", "current_version", "is_published", "init_tables",
-    "describe_tables", "register_parquet_table", "scan_table", "table_properties", "empty_table",
+    "describe_tables", "register_parquet_table", "scan_table", "table_properties",
 ]

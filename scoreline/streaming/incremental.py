@@ -11,14 +11,15 @@ no order and lose to any report.
 
 The silver load writes only what a micro-batch reports (see
 ``scoreline.streaming.silver_store``), and keeps the gold tables current by
-taking back the old results of changed matches and adding the new ones.
+taking back the old results of changed matches and adding the new ones.  The
+raw load likewise writes only the matches of its micro-batch.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,10 +32,10 @@ from scoreline.schemas import RAW_MATCHES, SNAPSHOT_SCHEMA
 from scoreline.session import now_utc
 from scoreline.sources.tables import is_published, publish, read_published
 from scoreline.streaming import silver_store
+from scoreline.streaming.pieces import batch_name, pieces, store_piece
 
 TOTALS, COUNTED = "team_totals", "counted_pieces"
-RAW_STATE = "raw_matches_state"
-_ORDER_TYPE = "struct<object_key: string, pos: int>"
+RAW = "raw_matches"
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ def _silver_batch(warehouse: str, initial_matches: DataFrame, initial_teams: Dat
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, run_ts = batch.sparkSession, now_utc()
         silver_store.start(spark, warehouse, initial_matches, initial_teams)
-        source = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        source = batch_name(spark, batch_id)
         checked = silver_plan.checked_elements(batch.select("object_key", "landed_at", "body")).persist()
         try:
             # Quarantine: overwritten per batch, so a replay rewrites the same rows.
@@ -115,53 +116,55 @@ def run_silver_stream(spark: SparkSession, landing_dir: str, warehouse: str, che
     return query
 
 
-# ---------------------------------------------------------------- raw state
+# ---------------------------------------------------------------- raw
 
-def merge_raw_state(spark: SparkSession, state: DataFrame, batch_rows: DataFrame,
-                    run_ts: _dt.datetime) -> DataFrame:
-    """First-seen merge by arrival order; ids stay with their match id.
+def add_raw_piece(spark: SparkSession, warehouse: str, source: str, rows: DataFrame, run_ts: _dt.datetime) -> int:
+    """Store the first row of every match in a micro-batch that the initial table does not hold.
 
-    A row of the initial table (no order) never changes.  A row added by an
-    earlier batch is replaced by an element that comes earlier by arrival (a
-    late object with an earlier key), keeping its id.  New match ids get dense
-    ids after the largest id.
+    Match ids seen for the first time get dense ids after the largest one.
+    Only ids are read of what is stored already.
     """
-    first = first_per_key(batch_rows.where(F.col("match_id").isNotNull()), "match_id") \
-        .withColumn("_ord", F.struct("object_key", "pos")).drop("object_key", "pos")
-    payload = ["competition_name", "home_team_name", "away_team_name", "match_date", "match_status", "raw_json"]
-    s, u = state.alias("s"), first.alias("u")
-    present = s.join(u, F.col("s.match_id") == F.col("u.match_id"), "full_outer")
-    fresh = present.where(F.col("s.match_id").isNull()).select(
-        F.col("u.match_id").alias("match_id"), *[F.col(f"u.{c}").alias(c) for c in payload],
-        F.col("u._ord").alias("_ord"))
-    present = present.where(F.col("s.match_id").isNotNull())
-    earlier = F.col("u.match_id").isNotNull() & F.col("s._ord").isNotNull() & (F.col("u._ord") < F.col("s._ord"))
-    kept = present.select(
-        F.col("s.match_id").alias("match_id"), F.col("s.id").alias("id"),
-        *[F.when(earlier, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in payload],
-        F.when(earlier, F.lit(run_ts).cast("timestamp_ntz")).otherwise(F.col("s.inserted_at")).alias("inserted_at"),
-        F.when(earlier, F.col("u._ord")).otherwise(F.col("s._ord")).alias("_ord"))
-    start = state.agg(F.max("id")).first()[0] or 0
-    numbered = assign_dense_ids(spark, fresh.withColumn("object_key", F.col("_ord.object_key"))
-                                .withColumn("pos", F.col("_ord.pos")), int(start)).drop("object_key", "pos")
-    added = numbered.withColumn("inserted_at", F.lit(run_ts).cast("timestamp_ntz"))
-    return kept.unionByName(added.select(*kept.columns))
+    stored = read_published(spark, warehouse, RAW).select("match_id", "id")
+    earlier = [f"{folder}/{RAW}" for folder in pieces(spark, warehouse).values()]
+    given = spark.read.parquet(*earlier).where("id is not null").select("match_id", "id") if earlier else stored.limit(0)
+
+    def table(_: int) -> dict[str, DataFrame]:
+        first = first_per_key(rows.where(F.col("match_id").isNotNull()), "match_id")
+        # the few ids of the batch meet the stored ones, so the stored side need not be shuffled
+        of_batch = first.select("match_id")
+        first = first.join(stored.join(of_batch, "match_id", "left_semi").select("match_id"), "match_id", "left_anti")
+        known = given.join(of_batch, "match_id", "left_semi").select("match_id")
+        start = stored.unionByName(given).agg(F.max("id")).first()[0] or 0
+        new = assign_dense_ids(spark, first.join(known, "match_id", "left_anti"), int(start))
+        again = first.join(known, "match_id", "left_semi").withColumn("id", F.lit(None).cast("long"))
+        return {RAW: new.unionByName(again).withColumn("inserted_at", F.lit(run_ts).cast("timestamp_ntz"))}
+
+    return store_piece(spark, warehouse, source, 0, table)
+
+
+def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The raw table: initial rows as they were, and of all others the first by arrival, under the id first given."""
+    initial = read_published(spark, warehouse, RAW)
+    paths = [f"{folder}/{RAW}" for folder in pieces(spark, warehouse).values()]
+    if not paths:
+        return initial
+    of_match = Window.partitionBy("match_id")
+    rows = spark.read.parquet(*paths).withColumn("id", F.max("id").over(of_match))
+    return initial.unionByName(first_per_key(rows, "match_id").select(*initial.columns))
 
 
 def _raw_batch(warehouse: str, initial_raw: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, source = batch.sparkSession, batch_name(batch.sparkSession, batch_id)
         if not is_published(spark, warehouse):
-            publish(spark, warehouse, {RAW_STATE: initial_raw.select(
-                *[f.name for f in RAW_MATCHES.fields], F.lit(None).cast(_ORDER_TYPE).alias("_ord"))})
-        state = read_published(spark, warehouse, RAW_STATE)
-        snapshots = batch.select("object_key", "landed_at", "body")
-        checked = raw_plan.checked_elements(snapshots).persist()
-        raw_plan.rejects_from(checked).write.mode("overwrite").parquet(f"{warehouse}/_rejects/batch={batch_id}")
-        rows = checked.where(~F.col("rejected")).select(
-            "object_key", "pos", *raw_match_columns(F.col("json"), F.col("m")))
-        publish(spark, warehouse, {RAW_STATE: merge_raw_state(spark, state, rows, now_utc())})
-        checked.unpersist()
+            publish(spark, warehouse, {RAW: initial_raw.select(*RAW_MATCHES.names)})
+        checked = raw_plan.checked_elements(batch.select("object_key", "landed_at", "body")).persist()
+        try:
+            raw_plan.rejects_from(checked).write.mode("overwrite").parquet(f"{warehouse}/_rejects/batch={source}")
+            rows = checked.where(~F.col("rejected")).select("object_key", "pos", *raw_match_columns(F.col("json"), F.col("m")))
+            add_raw_piece(spark, warehouse, source, rows, now_utc())
+        finally:
+            checked.unpersist()
     return process
 
 
@@ -175,9 +178,5 @@ def run_raw_stream(spark: SparkSession, landing_dir: str, warehouse: str, checkp
     return query
 
 
-def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
-    return read_published(spark, warehouse, RAW_STATE).select(*[f.name for f in RAW_MATCHES.fields])
-
-
 def gold_table(spark: SparkSession, warehouse: str, name: str = "gold_league_standings") -> DataFrame:
     return read_published(spark, f"{warehouse}/gold", name)

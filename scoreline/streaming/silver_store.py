@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,15 +24,13 @@ from scoreline.operators.elements import silver_match_columns, unpivot_teams
 from scoreline.operators.merge import TEAM_ATTRIBUTES, last_per_key
 from scoreline.schemas import SILVER_MATCHES, SILVER_TEAMS
 from scoreline.sources.tables import (
-    commit,
-    committed_folders,
     current_version,
     earlier_versions,
     is_published,
     publish,
     remove_written,
-    written_folder,
 )
+from scoreline.streaming.pieces import pieces, store_piece
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +52,6 @@ def start(spark: SparkSession, warehouse: str, matches: DataFrame, teams: DataFr
     })
 
 
-def pieces(spark: SparkSession, warehouse: str) -> dict[int, str]:
-    """Name of every committed piece by its number, from 1."""
-    return {int(name.split("_")[0]): name for name in committed_folders(spark, f"{warehouse}/pieces")}
-
-
 def merged_through(spark: SparkSession, warehouse: str) -> int:
     """Number of the last piece that the newest version holds."""
     return spark.read.parquet(f"{current_version(spark, warehouse)}/{THROUGH}").first()["piece"]
@@ -89,21 +81,9 @@ def team_reports(accepted: DataFrame) -> DataFrame:
 
 
 def add_piece(spark: SparkSession, warehouse: str, source: str, accepted: DataFrame, run_ts: _dt.datetime) -> int:
-    """Store what a micro-batch reports; `source` names the batch, and adding it again changes nothing.
-
-    Returns the number of the batch's piece.  A failed attempt leaves a folder
-    without a commit marker, which nobody reads.
-    """
-    stored = pieces(spark, warehouse)
-    for number, name in stored.items():
-        if name.split("_")[1] == source:
-            return number
-    number = max([*stored, merged_through(spark, warehouse)]) + 1
-    folder = written_folder(f"{warehouse}/pieces/{number:08d}_{source}_{uuid.uuid4().hex[:8]}")
-    match_reports(accepted, run_ts, number).write.parquet(f"{folder}/{MATCHES}")
-    team_reports(accepted).write.parquet(f"{folder}/{TEAMS}")
-    commit(spark, folder)
-    return number
+    """Store what the accepted elements of a micro-batch report; see ``store_piece``."""
+    return store_piece(spark, warehouse, source, merged_through(spark, warehouse), lambda number: {
+        MATCHES: match_reports(accepted, run_ts, number), TEAMS: team_reports(accepted)})
 
 
 # ---------------------------------------------------------------- merge on read
@@ -150,7 +130,7 @@ def merged_teams(stored: DataFrame, reports: DataFrame) -> DataFrame:
 def _state(spark: SparkSession, warehouse: str, table: str, upto: int | None, only: DataFrame | None = None) -> DataFrame:
     version, through = current_version(spark, warehouse), merged_through(spark, warehouse)
     stored = spark.read.parquet(f"{version}/{table}")
-    later = [f"{warehouse}/pieces/{name}/{table}" for n, name in sorted(pieces(spark, warehouse).items())
+    later = [f"{folder}/{table}" for n, folder in sorted(pieces(spark, warehouse).items())
              if n > through and (upto is None or n <= upto)]
     chosen = (lambda rows: rows.join(only, "match_id", "left_semi")) if only is not None else (lambda rows: rows)
     if not later:
@@ -171,7 +151,7 @@ def silver_teams(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def reported_matches(spark: SparkSession, warehouse: str, after: int, upto: int) -> DataFrame:
     """Distinct match_ids that the pieces after one and up to another report."""
-    paths = [f"{warehouse}/pieces/{name}/{MATCHES}" for n, name in pieces(spark, warehouse).items() if after < n <= upto]
+    paths = [f"{folder}/{MATCHES}" for n, folder in pieces(spark, warehouse).items() if after < n <= upto]
     return spark.read.parquet(*paths).select("match_id").distinct()
 
 
@@ -195,7 +175,7 @@ def compact(spark: SparkSession, warehouse: str, keep_versions: int = 1) -> list
     outdated = versions[: len(versions) - keep_versions]
     oldest = (versions[len(outdated):] or [current_version(spark, warehouse)])[0]
     needed_after = spark.read.parquet(f"{oldest}/{THROUGH}").first()["piece"]
-    outdated += [f"{warehouse}/pieces/{name}" for n, name in pieces(spark, warehouse).items() if n <= needed_after]
+    outdated += [folder for n, folder in pieces(spark, warehouse).items() if n <= needed_after]
     left = remove_written(spark, outdated)
     if left:
         log.info("%d outdated folders of other runs are left under %s", len(left), warehouse)

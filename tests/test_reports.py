@@ -51,34 +51,6 @@ def _finished_pairs(matches):
         yield m
 
 
-def test_elo_equals_sequential_replay(spark, tables):
-    matches = _matches(spark, tables)
-    ratings, counts = defaultdict(lambda: 1500.0), defaultdict(int)
-    for m in sorted(_finished_pairs(matches), key=lambda m: (m["match_date"], m["match_id"])):
-        h, a = m["full_time_home"] or 0, m["full_time_away"] or 0
-        s = 1.0 if h > a else 0.5 if h == a else 0.0
-        rh, ra = ratings[m["home_team_id"]], ratings[m["away_team_id"]]
-        e = 1 / (1 + 10 ** ((ra - rh) / 400))
-        ratings[m["home_team_id"]], ratings[m["away_team_id"]] = rh + 20 * (s - e), ra - 20 * (s - e)
-        counts[m["home_team_id"]] += 1
-        counts[m["away_team_id"]] += 1
-    got = {r["team_id"]: r for r in jobs.elo_ratings(spark, tables).collect()}
-    assert set(got) == set(_teams(spark, tables))
-    for t, r in got.items():
-        assert math.isclose(r["rating"], ratings[t], rel_tol=1e-9)
-        assert r["rated_matches"] == counts[t]
-
-
-def test_elo_in_several_chunks_equals_one(spark, data_root):
-    from scoreline.operators.ratings import elo_ratings
-
-    folder = f"{data_root}/odd"
-    teams, matches = jobs._teams_matches(spark, folder)
-    one = {r["team_id"]: r["rating"] for r in elo_ratings(spark, teams, matches).collect()}
-    many = {r["team_id"]: r["rating"] for r in elo_ratings(spark, teams, matches, chunk_size=97).collect()}
-    assert all(math.isclose(one[t], many[t], rel_tol=1e-12) for t in one)
-
-
 def test_pagerank_equals_dense_power_iteration(spark, tables):
     teams = sorted(_teams(spark, tables))
     idx = {t: i for i, t in enumerate(teams)}

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreline.operators import gold
+from scoreline.plans import raw as raw_plan
 from scoreline.plans import silver as silver_plan
-from scoreline.schemas import SILVER_MATCHES, SILVER_TEAMS
+from scoreline.schemas import RAW_MATCHES, SILVER_MATCHES, SILVER_TEAMS
 from scoreline.session import fresh_dir
 from scoreline.sources import tables
 from scoreline.sources.tables import earlier_versions
-from scoreline.streaming import incremental, silver_store
+from scoreline.streaming import incremental, pieces, silver_store
 
 
 def _element(mid, status, home_goals, date="2025-08-15T19:00:00Z"):
@@ -72,16 +73,16 @@ def test_later_reports_replace_earlier_ones(spark, warehouse, compacted):
 
 def test_a_batch_that_failed_is_replayed_without_effect(spark, warehouse, monkeypatch):
     first = _accepted(spark, _object("20250901", _element(1, "TIMED", None)))
-    committed = silver_store.commit
+    committed = pieces.commit
 
     def fail(*_):
         raise OSError("made up: the storage is gone before the commit")
 
-    monkeypatch.setattr(silver_store, "commit", fail)
+    monkeypatch.setattr(pieces, "commit", fail)
     with pytest.raises(OSError):
         silver_store.add_piece(spark, warehouse, "a-0", first, dt.datetime(2026, 1, 1))
     assert [r["match_id"] for r in silver_store.silver_matches(spark, warehouse).collect()] == [9]
-    monkeypatch.setattr(silver_store, "commit", committed)
+    monkeypatch.setattr(pieces, "commit", committed)
     silver_store.add_piece(spark, warehouse, "a-0", first, dt.datetime(2026, 1, 2))
     once = _rows(silver_store.silver_matches(spark, warehouse))
     silver_store.add_piece(spark, warehouse, "a-0", first, dt.datetime(2026, 1, 3))
@@ -113,21 +114,14 @@ def test_folders_of_other_runs_are_not_removed(spark, warehouse, monkeypatch):
 
 
 def test_raw_merge_keeps_ids(spark):
-    from scoreline.plans import raw as raw_plan
-    from scoreline.schemas import RAW_MATCHES
-
-    run_ts = dt.datetime(2026, 1, 1)
-    schema = "object_key STRING, landed_at TIMESTAMP, body STRING"
-    first = [("bronze/matches/matches_20250902T000000Z.json", dt.datetime(2025, 9, 2),
-              json.dumps({"matches": [_element(1, "TIMED", None), _element(2, "TIMED", None)]}))]
-    late = [("bronze/matches/matches_20250901T000000Z.json", dt.datetime(2025, 9, 3),
-             json.dumps({"matches": [_element(1, "SCHEDULED", None), _element(4, "TIMED", None)]}))]
-    stored = spark.createDataFrame([(7, 99, None, None, None, None, "FINISHED", "{}", run_ts)], RAW_MATCHES) \
-        .withColumn("_ord", F.lit(None).cast("struct<object_key: string, pos: int>"))
-    state = incremental.merge_raw_state(spark, stored, raw_plan.raw_rows(spark.createDataFrame(first, schema)),
-                                        run_ts).cache()
-    merged = incremental.merge_raw_state(spark, state, raw_plan.raw_rows(spark.createDataFrame(late, schema)), run_ts)
-    found = {r["match_id"]: (r["id"], r["match_status"]) for r in merged.collect()}
+    run_ts, folder = dt.datetime(2026, 1, 1), fresh_dir(spark, "warehouse")
+    first = _object("20250902", _element(1, "TIMED", None), _element(2, "TIMED", None), _element(99, "TIMED", None))
+    late = _object("20250901", _element(1, "SCHEDULED", None), _element(4, "TIMED", None))
+    stored = spark.createDataFrame([(7, 99, None, None, None, None, "FINISHED", "{}", run_ts)], RAW_MATCHES)
+    tables.publish(spark, folder, {incremental.RAW: stored})
+    for source, landed in (("a-0", first), ("a-1", late), ("a-1", late)):
+        incremental.add_raw_piece(spark, folder, source, raw_plan.raw_rows(spark.createDataFrame([landed], SNAPSHOTS)), run_ts)
+    found = {r["match_id"]: (r["id"], r["match_status"]) for r in incremental.raw_table(spark, folder).collect()}
     # Stored row kept; match 1 takes the earlier-keyed report but keeps its id; match 4 is new.
     assert found[99] == (7, "FINISHED")
     assert found[1] == (8, "SCHEDULED") and found[2] == (9, "TIMED") and found[4] == (10, "TIMED")
