@@ -28,7 +28,8 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     before it, up to `history` tokens, and goes on with its own turns.  Only
     assistant texts of its own turns are under the loss mask, so each is
     learned once.  A turn too long to share a window has one of its own, the
-    only kind that can exceed the budget.
+    only kind that can exceed the budget; a system turn over half of what
+    `history` leaves of the budget is such a turn, and is not repeated.
 
     Returns conv_id, window (from 1), text, loss (start and length, in
     characters, of each masked text), repeated (leading turns repeated from
@@ -45,7 +46,7 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     own = (
         rows.withColumn("tokens", F.regexp_count("said", F.lit(r"\w+|[^\w\s]")) + 4)
         .withColumn("place", F.row_number().over(order))
-        .withColumn("system", (F.col("role") == "system") & (F.col("place") == 1))
+        .withColumn("system", (F.col("role") == "system") & (F.col("place") == 1) & (F.col("tokens") * 2 <= budget - history))
         .withColumn("kept", F.sum(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole))
         # a span of short turns may overshoot its half by one turn, and still fits
         .withColumn("half", F.greatest(F.lit(1), F.floor((F.lit(budget - history) - F.col("kept")) / 2)))

@@ -47,14 +47,14 @@ def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     return ranked.select("phrase", "n", F.col("r")[0].alias("first"), F.coalesce(F.get("r", F.lit(1)), F.col("r")[0]).alias("second"))
 
 
-def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def build_index(docs: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame:
     """Postings of the given terms in whole documents, stored in the shared folder.
 
     Returns term, doc_id, at (place of the word, from 0), and the words
-    around it, `before` of them ahead of it, so that a phrase can be compared
-    without its document.
+    around it, `before` of them ahead of it, so that a phrase whose words are
+    up to `slop` places off can be compared without its document.
     """
-    reach = PHRASE_WORDS - 1
+    reach = PHRASE_WORDS - 1 + slop
     text_words = words(F.col("text"))
     found = (
         docs.select("doc_id", text_words.alias("w"))
@@ -66,33 +66,49 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return written(
         found.select(
             "term", "doc_id", "at", before.alias("before"),
-            F.slice("w", F.col("at") - before + 1, before + PHRASE_WORDS).alias("around"),
+            F.slice("w", F.col("at") - before + 1, before + 1 + reach).alias("around"),
         ),
         "postings",
     )
 
 
+def _all_near(slop: int) -> Column:
+    """Whether each word of the phrase is among the words up to `slop` places around its own place."""
+    around = F.split(F.translate(F.array_join("around", " "), _UPPER, _LOWER), " ")
+    own = F.transform(F.split("phrase", " "), lambda word, k: F.struct(
+        word.alias("word"), (F.col("before") - F.col("first.at") + k - slop + 1).alias("since")))
+
+    def near(w: Column) -> Column:
+        since = F.greatest(F.lit(1), w["since"])
+        return F.array_contains(F.slice(around, since, F.greatest(F.lit(0), w["since"] + 2 * slop + 1 - since)), w["word"])
+
+    return F.forall(own, near)
+
+
 def find_phrases(docs: DataFrame, items: DataFrame, slop: int = 0) -> DataFrame:
     """Occurrences of the items' phrases in the documents.
 
     The postings of the two rarest words of a phrase, moved back by their
     places in it, must name the same start, or starts at most `slop` words
-    apart.  Returns doc_id, item_id, start, n (words) and exact: whether all
-    words of the phrase stand there in order.  Only exact ones are returned
-    when `slop` is 0.
+    apart; then every word of the phrase must stand at most `slop` places from
+    its own, counted from the rarest word.  Returns doc_id, item_id, start, n
+    (words) and exact: whether all words of the phrase stand there in order.
+    Only exact ones are returned when `slop` is 0.
     """
     phrases = written(phrase_windows(items), "phrases")
     rare = written(rarest_terms(docs, phrases.select("phrase", "n").distinct()), "rare-terms")
     terms = written(
         rare.select(F.explode(F.array("first.term", "second.term")).alias("term")).distinct(), "index-terms"
     )
-    index = build_index(docs, terms)
+    index = build_index(docs, terms, slop)
     rare = small_or_shuffled(rare)
-    first = index.join(rare, F.col("term") == F.col("first.term")).where(F.col("at") >= F.col("first.at")).select(
+    candidates = index.join(rare, F.col("term") == F.col("first.term"))
+    candidates = candidates.where(F.col("at") >= F.col("first.at")) if not slop else candidates.where(_all_near(slop))
+    first = candidates.select(
         "phrase", "n", "doc_id", (F.col("at") - F.col("first.at")).alias("start"),
         (
             F.translate(
-                F.array_join(F.slice("around", F.col("before") - F.col("first.at") + 1, F.col("n")), " "), _UPPER, _LOWER
+                F.array_join(F.slice("around", F.greatest(F.lit(1), F.col("before") - F.col("first.at") + 1), F.col("n")), " "), _UPPER, _LOWER
             ) == F.col("phrase")
         ).alias("exact"),
     )

@@ -62,8 +62,10 @@ def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFram
     if names.where("n > 1 or doc_id is null").isEmpty():
         gone = find(docs).select(F.col("doc_id").alias("_gone_id")).distinct()
         return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
+    # names that no column of the documents has
+    place, row = ("_" * (1 + max(map(len, docs.columns))) + name for name in ("place", "row"))
     # the place in the input spreads the rows of one doc_id over all tasks of the sort
-    placed = docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_place")
-    rows = written(placed.withColumn("_row", F.monotonically_increasing_id()).drop("_place"), "rows")
-    gone = find(rows.drop("doc_id").withColumnRenamed("_row", "doc_id")).select(F.col("doc_id").alias("_gone_id")).distinct()
-    return rows.join(gone, rows["_row"] == gone["_gone_id"], "left_anti").select(docs.columns)
+    placed = docs.withColumn(place, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), place)
+    rows = written(placed.withColumn(row, F.monotonically_increasing_id()).drop(place), "rows")
+    gone = find(rows.drop("doc_id").withColumnRenamed(row, "doc_id")).select(F.col("doc_id").alias("_gone_id")).distinct()
+    return rows.join(gone, rows[row] == gone["_gone_id"], "left_anti").select(docs.columns)

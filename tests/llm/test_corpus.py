@@ -130,7 +130,7 @@ def test_texts_that_share_an_id_or_have_none_are_decided_one_by_one(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = sorted((r["text"], r["doc_id"]) for r in exact_dedup.drop_copies(frame).collect())
     assert kept == [("five", 3), ("four", None), ("one", 1), ("three", None), ("two", 1)]
-    left = without(frame, lambda d: d.where("text = 'three'"))
+    left = without(frame.withColumns({"_row": F.lit(1), "_place": F.lit(2)}), lambda d: d.where("text = 'three'"))
     assert sorted(r["text"] for r in left.collect()) == sorted(t for _, t in rows if t != "three")
 
 
@@ -161,6 +161,22 @@ def test_benchmark_phrases(spark, docs, nothing):
     assert decontamination.mark_contaminated(nothing, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_near_phrases_hold_every_word(spark):
+    phrase = [f"w{k}" for k in range(13)]
+    swapped, far = phrase.copy(), phrase.copy()
+    swapped[3], swapped[5] = swapped[5], swapped[3]
+    far[3], far[8] = far[8], far[3]
+    texts = {
+        1: phrase, 2: ["x"] * 9 + swapped + ["y"], 3: far, 4: ["w0", "w1", *["z"] * 20],
+        5: phrase[:6] + ["extra"] + phrase[6:], 6: phrase[1:], 7: ["W0", *phrase[1:]],
+    }
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(phrase))], "item_id long, text string")
+    found = decontamination.find_phrases(docs, items, slop=2)
+    assert {(r["doc_id"], r["exact"]) for r in found.collect()} == {(1, True), (2, False), (5, False), (7, True)}
+    assert {r["doc_id"] for r in decontamination.find_phrases(docs, items).collect()} == {1, 7}
+
+
 def test_repeated_strings(docs, nothing):
     seen: set[bytes] = set()
     found = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
@@ -340,6 +356,18 @@ def test_chats_read_back(spark, budget, history):
         assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_only_a_long_turn_alone_exceeds_the_budget(spark):
+    # made-up chats: one with a system turn longer than a window, one with a short one
+    rows = [(c, t, "system" if t == 0 else ("assistant", "user")[t % 2], "word " * ((1500 if c else 30) if t == 0 else 5 + t % 40)) for c in (0, 1) for t in range(120)]
+    rows += [(2, 0, "user", "word " * 2000), (2, 1, "assistant", "yes")]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).withColumn(
+        "n_turns", F.size(chat.read_turns(F.col("text")))).collect()
+    assert all(w["n_tokens"] <= 1024 or w["n_turns"] == 1 for w in windows)
+    assert sum(w["n_tokens"] > 1024 for w in windows) == 2 and len(windows) < 30
+    assert all(chat.TURN + "system" in w["text"] for w in windows if w["conv_id"] == 0)
+    assert chat.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_buckets_with_the_same_documents_are_compared_once(spark):
     rows = [(1, 10), (1, 11), (2, 11), (2, 10), (3, 10), (3, 11), (3, 12), (4, 12)]
     members = spark.createDataFrame(rows, "bucket long, doc_id long")
