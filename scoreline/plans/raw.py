@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +26,9 @@ from scoreline.operators.elements import (
     raw_rejected,
     raw_rule_flags,
 )
-from scoreline.operators.merge import assign_dense_ids, insert_first_seen
+from scoreline.operators.merge import assign_dense_ids, first_per_key, insert_first_seen
 from scoreline.schemas import RAW_MATCHES
+from scoreline.session import stored
 
 
 @dataclass
@@ -36,10 +36,6 @@ class RawLoad:
     table: DataFrame
     new_rows: DataFrame
     rejects: DataFrame
-    checked: DataFrame
-
-    def release(self) -> None:
-        self.checked.unpersist()
 
 
 def checked_documents(snapshots: DataFrame) -> DataFrame:
@@ -89,20 +85,26 @@ def rejects_from(checked: DataFrame) -> DataFrame:
     return broken.groupBy("object_key", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
-def load_raw(spark: SparkSession, snapshots: DataFrame, stored: DataFrame,
+def load_raw(spark: SparkSession, snapshots: DataFrame, stored_rows: DataFrame,
              run_ts: _dt.datetime) -> RawLoad:
     """Stored rows unchanged plus dense-numbered first-seen rows of new match ids.
 
-    The documents are parsed once; the checked elements are persisted for the
-    new rows and the rejects, and recomputed from the scan if lost.
+    A first pass keeps only ids, order and broken rules of all elements; the
+    documents that hold the first report of a new match are then read again for
+    its other columns.  Once most matches are stored, those are few.
     """
-    checked = checked_elements(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = checked.where(~F.col("rejected")).select(
-        "object_key", "pos", *raw_match_columns(F.col("json"), F.col("m")))
-    fresh = insert_first_seen(stored, rows, "match_id")
-    start = stored.agg(F.max("id")).first()[0] or 0
-    numbered = assign_dense_ids(spark, fresh, int(start))
+    flags = raw_rule_flags(F.col("m"))
+    rules = F.when(~F.col("is_object"), F.array(F.lit("corrupt"))).otherwise(
+        F.array_compact(F.array(*[F.when(flags[r], F.lit(r)) for r in RAW_RULES])))
+    seen = stored(checked_elements(snapshots).select(
+        "object_key", "pos", "rejected", F.col("m.id").alias("match_id"), rules.alias("rules")), "raw-reports")
+    fresh = stored(insert_first_seen(stored_rows, seen.where("not rejected").select("match_id", "object_key", "pos")), "new-matches")
+    holding = snapshots.join(fresh.select("object_key").distinct(), "object_key", "left_semi")
+    rows = first_per_key(raw_rows(holding).join(fresh.select("object_key", "pos"), ["object_key", "pos"], "left_semi"), "match_id")
+    start = stored_rows.agg(F.max("id")).first()[0] or 0
+    numbered = assign_dense_ids(spark, rows, int(start))
     columns = [f.name for f in RAW_MATCHES.fields]
     new_rows = numbered.withColumn("inserted_at", F.lit(run_ts).cast("timestamp_ntz")).select(*columns)
-    table = stored.select(*columns).unionByName(new_rows)
-    return RawLoad(table=table, new_rows=new_rows, rejects=rejects_from(checked), checked=checked)
+    rejects = seen.where("rejected").select("object_key", F.explode("rules").alias("rule")).groupBy("object_key", "rule").agg(
+        F.count(F.lit(1)).alias("violations"))
+    return RawLoad(table=stored_rows.select(*columns).unionByName(new_rows), new_rows=new_rows, rejects=rejects)

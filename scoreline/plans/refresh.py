@@ -41,8 +41,8 @@ def load_raw_table(spark: SparkSession, snapshots: DataFrame, root: str, run_ts:
     """Append the first-seen rows of new match ids to the raw table at ``root/raw_matches``.
 
     The table is created from ``initial`` (or empty) if it does not exist.
-    Existing files are never rewritten: each load appends its new rows, and
-    its rejected objects to ``root/rejects``.  Returns the new rows.
+    Existing files are never rewritten: each load appends its new rows, and to
+    ``root/rejects`` the rejected objects that are not there yet.  Returns the table.
     """
     table_path, rejects_path = f"{root}/raw_matches", f"{root}/rejects"
     if not _exists(spark, table_path):
@@ -50,12 +50,11 @@ def load_raw_table(spark: SparkSession, snapshots: DataFrame, root: str, run_ts:
         start.select(*[f.name for f in RAW_MATCHES.fields]).write.parquet(table_path)
     stored = spark.read.parquet(table_path)
     load = raw_plan.load_raw(spark, snapshots, stored, run_ts)
-    try:
-        load.new_rows.write.mode("append").parquet(table_path)
-        load.rejects.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz")) \
-            .write.mode("append").parquet(rejects_path)
-    finally:
-        load.release()
+    load.new_rows.write.mode("append").parquet(table_path)
+    rejects = load.rejects.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz"))
+    if _exists(spark, rejects_path):
+        rejects = rejects.join(spark.read.parquet(rejects_path).select("object_key", "rule"), ["object_key", "rule"], "left_anti")
+    rejects.write.mode("append").parquet(rejects_path)
     return spark.read.parquet(table_path)
 
 

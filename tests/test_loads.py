@@ -10,6 +10,8 @@ import pytest
 
 import feed_model as model
 from scoreline import jobs
+from scoreline.plans import refresh
+from scoreline.session import fresh_dir
 
 RUN_TS = dt.datetime(2026, 7, 1, 12, 0, 0)
 FOLDERS = ["sf0.001", "sf0.1", "odd"]
@@ -135,8 +137,14 @@ def test_no_documents_is_a_no_op(spark, data_root):
     finally:
         load.release()
     raw = raw_plan.load_raw(spark, none, stored_r, RUN_TS)
-    try:
-        assert raw.new_rows.count() == 0 and raw.rejects.count() == 0
-        assert raw.table.count() == stored_r.count()
-    finally:
-        raw.release()
+    assert raw.new_rows.count() == 0 and raw.rejects.count() == 0
+    assert raw.table.count() == stored_r.count()
+
+
+def test_a_repeated_raw_load_adds_nothing(spark, data_root):
+    tables, root = f"{data_root}/sf0.001", fresh_dir(spark, "raw")
+    snaps, before = jobs._read(spark, tables, "feed_snapshots"), jobs._read(spark, tables, "raw_matches")
+    once = refresh.load_raw_table(spark, snaps, root, RUN_TS, before).count()
+    rejected = spark.read.parquet(f"{root}/rejects").count()
+    assert refresh.load_raw_table(spark, snaps, root, RUN_TS, before).count() == once > before.count()
+    assert spark.read.parquet(f"{root}/rejects").count() == rejected > 0
