@@ -26,6 +26,9 @@ _BEGINNINGS = (12, 24, 48, 100, 300, 100_000)
 _ENOUGH = 20
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
+#: Distinct words scored at once: a character of theirs takes some hundred bytes meanwhile.
+_WORDS_AT_ONCE = 50_000
+
 
 def _grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Hashes of the 1- to ORDER-grams that end at each character of the words.
@@ -179,7 +182,9 @@ def predict(docs: DataFrame, model: CharacterModels) -> DataFrame:
             for block in text_blocks(batch):
                 split = pc.split_pattern(pc.utf8_lower(block.column("text")), " ")
                 coded = split.flatten().dictionary_encode()
-                logs, chars = models.score(coded.dictionary.to_pylist())
+                distinct = coded.dictionary.to_pylist()
+                scored = [models.score(distinct[at : at + _WORDS_AT_ONCE]) for at in range(0, len(distinct), _WORDS_AT_ONCE)]
+                logs, chars = (np.concatenate(x) for x in zip(*scored, strict=True))
                 codes = coded.indices.to_numpy()
                 n = pc.list_value_length(split).to_numpy().astype(np.int64)
                 starts = np.cumsum(n) - n
