@@ -8,10 +8,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm.shared import map_blocks, text_blocks, written
+from scoreline.llm.shared import map_blocks, sample_of_each, text_blocks, written
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -155,15 +155,10 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def learning_sample(docs: DataFrame, per_language: int, longest: int = 100_000) -> DataFrame:
-    """At most `per_language` labelled texts of each language, chosen by a hash of their id.
-
-    Texts of more than `longest` characters are left out of the sample.
-    """
-    usable = docs.where(F.col("lang").isNotNull() & has_letter(F.col("text")) & (F.length("text") <= longest))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.select("doc_id", "lang", F.row_number().over(order).alias("nth")).where(F.col("nth") <= per_language)
-    return usable.select("doc_id", "text").join(F.broadcast(ids.dropDuplicates(["doc_id"])), "doc_id")
+def learning_sample(docs: DataFrame, per_language: int) -> DataFrame:
+    """At most `per_language` labelled texts of each language, chosen by a hash; repeated rows count once."""
+    usable = docs.where(has_letter(F.col("text"))).select("doc_id", "lang", "text")
+    return sample_of_each(usable, "lang", per_language, "doc_id", "text")
 
 
 def predict(docs: DataFrame, model: CharacterModels) -> DataFrame:

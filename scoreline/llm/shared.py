@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.session import shared_dir, ship_package
@@ -51,6 +51,22 @@ def small_or_shuffled(table: DataFrame, largest: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= largest else table
 
 
+def sample_of_each(rows: DataFrame, label: str, size: int, *key: str) -> DataFrame:
+    """At most `size` rows of each label: those whose key has the smallest hashes, one for each key.
+
+    Rows over a threshold, set by how many different keys a label has, are
+    left out before any are ranked, so the rows to rank don't grow with the input.
+    """
+    marked = rows.where(F.col(label).isNotNull()).withColumn("_mark", F.xxhash64(*key))
+    # the estimate is off by a few percent; twice the rows asked for leave room for it
+    kinds = written(marked.groupBy(F.col(label).alias("_label")).agg(F.approx_count_distinct("_mark").alias("_kinds")), "labels")
+    place = F.col("_mark") / F.lit(2.0**64) + 0.5
+    few = marked.join(kinds, F.col(label) == F.col("_label")).where(place * F.col("_kinds") < 2 * size + 100)
+    order = Window.partitionBy(label).orderBy("_mark")
+    ranked = few.dropDuplicates([label, "_mark"]).withColumn("_nth", F.row_number().over(order))
+    return ranked.where(F.col("_nth") <= size).select(rows.columns)
+
+
 def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents without those whose doc_id `find` returns for them, all columns as they were.
 
@@ -58,14 +74,18 @@ def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFram
     gets the rows under stored unique ids instead, in the order of doc_id with
     nulls last.
     """
+    def found(rows: DataFrame) -> DataFrame:
+        # stored first: a short list is then broadcast by its known size, and no text is shuffled
+        return written(find(rows).select(F.col("doc_id").alias("_gone_id")).distinct(), "gone")
+
     names = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
     if names.where("n > 1 or doc_id is null").isEmpty():
-        gone = find(docs).select(F.col("doc_id").alias("_gone_id")).distinct()
+        gone = found(docs)
         return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
     # names that no column of the documents has
     place, row = ("_" * (1 + max(map(len, docs.columns))) + name for name in ("place", "row"))
     # the place in the input spreads the rows of one doc_id over all tasks of the sort
     placed = docs.withColumn(place, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), place)
     rows = written(placed.withColumn(row, F.monotonically_increasing_id()).drop(place), "rows")
-    gone = find(rows.drop("doc_id").withColumnRenamed(row, "doc_id")).select(F.col("doc_id").alias("_gone_id")).distinct()
+    gone = found(rows.drop("doc_id").withColumnRenamed(row, "doc_id"))
     return rows.join(gone, rows[row] == gone["_gone_id"], "left_anti").select(docs.columns)

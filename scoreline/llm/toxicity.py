@@ -10,11 +10,11 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.llm.language_id import held_out
-from scoreline.llm.shared import map_blocks, text_blocks, written
+from scoreline.llm.shared import map_blocks, sample_of_each, text_blocks, written
 
 #: Terms of fewer letters than the first are whole words, all others the beginnings of words.
 SHORTEST_TERM, LONGEST_TERM = 4, 12
@@ -130,14 +130,18 @@ def evidence(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """At most `per_label` labelled texts of either label, chosen by a hash of their id."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (
-        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
-        .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label).drop("nth")
-        .dropDuplicates(["doc_id"])
+    """At most `per_label` labelled texts of either label, chosen by a hash of their id.
+
+    An id that has both labels teaches nothing; of several texts with one id, the first in order does.
+    """
+    clear = (
+        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+        .groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
+        .where(F.col("toxic") == F.col("most")).drop("most")
     )
-    return docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id")
+    ids = sample_of_each(clear, "toxic", per_label, "doc_id")
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
 def learn_terms(sample: DataFrame, clean_weight: float) -> dict[str, float]:
