@@ -83,41 +83,53 @@ class AttentionModel:
         x = np.take(p["ids"], ids, axis=0)
         x += p["places"]
         q, k, v = x[:, queries] @ p["query"], x @ p["key"], x @ p["value"]
-        weights = q @ k.transpose(0, 2, 1) * np.float32(1 / np.sqrt(_WIDTH))
+        weights = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
+        weights *= np.float32(1 / np.sqrt(_WIDTH))
         places = np.arange(WINDOW)
         weights += np.where(places[queries, None] >= places, np.float32(0), np.float32(-1e4))
         if not seen.all():
             weights += np.where(seen, np.float32(0), np.float32(-1e4))[:, None, :]
         np.exp(np.minimum(weights, 60, out=weights), out=weights)
         weights /= (weights @ np.ones(WINDOW, dtype=np.float32))[..., None] + np.float32(1e-30)
-        state = np.tanh((x[:, queries] + weights @ v) @ p["up"])
-        logits = state @ p["out"] + p["bias"]
+        mixed = weights @ v
+        mixed += x[:, queries]
+        state = mixed @ p["up"]
+        np.tanh(state, out=state)
+        logits = state @ p["out"]
+        logits += p["bias"]
         np.clip(logits, -80, 80, out=logits)
-        return x, q, k, v, weights, state, logits
+        return x, q, k, v, weights, mixed, state, logits
 
     def _gradient(self, ids: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The distinct ids, and the gradient of every parameter, with a row for each of those ids."""
         p = self.p
-        x, q, k, v, weights, state, logits = self._forward(ids, np.ones(ids.shape, dtype=bool), slice(0, WINDOW))
-        d = np.exp(logits)
-        d /= d.sum(axis=2, keepdims=True)
-        np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], 2) - 1, 2)
-        d /= target.size
+        x, q, k, v, weights, mixed, state, d = self._forward(ids, np.ones(ids.shape, dtype=bool), slice(0, WINDOW))
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        g = {"out": flat(state).T @ flat(d), "bias": flat(d).sum(0)}
-        d = (d @ p["out"].T) * (1 - state**2)
-        g["up"] = flat(x + weights @ v).T @ flat(d)
-        d = d @ p["up"].T
+        # one small product for each window is faster than a single one of the whole batch
+        product = lambda a, b: (a.transpose(0, 2, 1) @ b).sum(0)
+        back = lambda name: np.ascontiguousarray(p[name].T)
+        np.exp(d, out=d)
+        d *= np.float32(1 / target.size) / (d @ np.ones(_CLASSES, dtype=np.float32))[..., None]
+        flat(d)[np.arange(target.size), target.ravel()] -= np.float32(1 / target.size)
+        g = {"out": product(state, d), "bias": np.ones(target.size, dtype=np.float32) @ flat(d)}
+        d = d @ back("out")
+        d *= np.float32(1) - state * state
+        g["up"] = product(mixed, d)
+        d = d @ back("up")
         dv = weights.transpose(0, 2, 1) @ d
-        dw = d @ v.transpose(0, 2, 1)
-        dw = weights * (dw - (dw * weights).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(_WIDTH))
+        dw = d @ np.ascontiguousarray(v.transpose(0, 2, 1))
+        dw -= np.einsum("bij,bij->bi", dw, weights)[..., None]
+        dw *= weights
+        dw *= np.float32(1 / np.sqrt(_WIDTH))
         dq, dk = dw @ k, dw.transpose(0, 2, 1) @ q
-        g |= {"query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv)}
-        dx = d + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        g["places"] = dx.sum(0)
-        order = np.argsort(ids, axis=None, kind="stable")
+        g |= {"query": product(x, dq), "key": product(x, dk), "value": product(x, dv)}
+        for name, part in (("query", dq), ("key", dk), ("value", dv)):
+            d += part @ back(name)
+        g["places"] = d.sum(0)
+        # short integers are sorted by their digits
+        order = np.argsort(ids.astype(np.uint16) if len(self.classes) <= 1 << 16 else ids, axis=None, kind="stable")
         used, first = np.unique(ids.ravel()[order], return_index=True)
-        g["ids"] = np.add.reduceat(flat(dx)[order], first)
+        g["ids"] = np.add.reduceat(flat(d)[order], first)
         return used, g
 
     def log_probabilities(self, ids: np.ndarray, counts: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
