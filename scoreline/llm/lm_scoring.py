@@ -48,20 +48,52 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarra
 END_HASH = int(pd.util.hash_array(np.array([END_WORD], dtype=object)).view(np.int64)[0])
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often each word, and the end, occurs in the texts: word (a 64-bit hash) and n."""
+def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Each text as numbers, so that it is split and encoded only once: doc_id, words, ids and opens.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    These are bytes: a 64-bit hash of each word and of the end, the 16-bit
+    subword ids of all of them, and for each id a byte that tells whether a
+    word opens with it.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer_file, joins_spaces=False)
         for batch in batches:
             for block in text_blocks(batch):
-                _, codes, _, hashes = _words(block.column("text"))
-                n = np.bincount(codes, minlength=len(hashes))
+                text, codes, distinct, hashes = _words(block.column("text"))
+                n, word, size, ids = _subwords(encoder, text, codes, distinct, len(block))
+                opens = np.zeros(len(ids), dtype=np.uint8)
+                opens[np.cumsum(size) - size] = 1
+                per_text = np.add.reduceat(size, np.cumsum(n) - n)
+                columns = (np.append(hashes, END_HASH)[word], n), (ids.astype(np.uint16), per_text), (opens, per_text)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(hashes[n > 0], END_HASH)), pa.array(np.append(n[n > 0], len(block)))],
-                    names=["word", "n"],
+                    [block.column("doc_id"), *(_as_bytes(*c) for c in columns)], names=["doc_id", "words", "ids", "opens"]
                 )
 
-    return map_blocks(docs.select("text"), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_blocks(docs.select("doc_id", "text"), encode, "doc_id long, words binary, ids binary, opens binary")
+
+
+def _as_bytes(numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Numbers laid end to end as one binary value for each count."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]) * numbers.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(numbers)])
+
+
+def _numbers(column: pa.Array, kind: type) -> np.ndarray:
+    """The numbers of all binary values in a row."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word, and the end, occurs in encoded texts: word (a 64-bit hash) and n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, "words"):
+                word, n = np.unique(_numbers(block.column("words"), np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
+
+    return map_blocks(texts.select("words"), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -90,13 +122,8 @@ def _subwords(
     return n, word, size, ids[gather((np.cumsum(lengths) - lengths)[known[word]], size)].astype(np.int64)
 
 
-def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame) -> Scorer:
-    """Train on the subword ids of all texts; `counts` are those of their words."""
-
-    def encode(texts: pa.Array) -> np.ndarray:
-        text, codes, distinct, _ = _words(texts)
-        return _subwords(word_encoder(tokenizer_file, joins_spaces=False), text, codes, distinct, len(texts))[-1]
-
+def learn(texts: DataFrame, tokenizer_file: str, counts: DataFrame) -> Scorer:
+    """Train on the subword ids of all encoded texts; `counts` are those of their words."""
     kinds, least = 0, 1
     for row in counts.groupBy("n").agg(F.count("*").alias("kinds")).orderBy(F.desc("n")).toLocalIterator():
         kinds, least = kinds + row["kinds"], row["n"] + 1
@@ -111,7 +138,8 @@ def learn(docs: DataFrame, tokenizer_file: str, counts: DataFrame) -> Scorer:
     total = total or 1
     tokenizer = word_encoder(tokenizer_file, joins_spaces=False).tokenizer
     opens = np.array([i == _END_ID or tokenizer.id_to_token(i).startswith(_SPACE_SIGN) for i in range(_VOCABULARY)])
-    return Scorer(train(docs, encode, opens, _END_ID), frequent["word"].to_numpy(), frequent["n"].to_numpy(), total,
+    model = train(texts.select(F.col("ids").alias("text")), lambda ids: _numbers(ids, np.uint16), opens, _END_ID)
+    return Scorer(model, frequent["word"].to_numpy(), frequent["n"].to_numpy(), total,
                   min(max(once / total, LEAST_SPELLED), 1 - LEAST_SPELLED))
 
 
@@ -127,8 +155,8 @@ def spelled_words(logs: np.ndarray, begins: np.ndarray, opening: np.ndarray, las
     return np.add.reduceat(logs.astype(np.float64), opening) - begins[opening] + ended
 
 
-def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFrame:
-    """Log10 probability of every text, and what the base score needs.
+def score_words(texts: DataFrame, scorer: Scorer) -> DataFrame:
+    """Log10 probability of every encoded text, and what the base score needs.
 
     The attention model says how likely the subword ids of a word are, and how
     much likelier than usual the words before make one of its kind; the latter
@@ -137,30 +165,28 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
     frequent words, and rare: for all other words the hash, what the counts
     are to be multiplied by, and the natural log of the part that needs no counts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+    shared = texts.sparkSession.sparkContext.broadcast(scorer)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, encoder = shared.value, word_encoder(tokenizer_file, joins_spaces=False)
+        scorer = shared.value
         for batch in batches:
-            for block in text_blocks(batch):
-                text, codes, distinct, hashes = _words(block.column("text"))
-                n, word, size, flat = _subwords(encoder, text, codes, distinct, len(block))
+            for block in text_blocks(batch, "ids"):
+                hashes, flat, opens = (_numbers(block.column(c), k) for c, k in (("words", np.int64), ("ids", np.uint16), ("opens", np.uint8)))
+                n, per_text = (pc.binary_length(block.column(c)).to_numpy().astype(np.int64) // k for c, k in (("words", 8), ("ids", 2)))
                 last = np.cumsum(n) - 1
-                per_text = np.add.reduceat(size, last - n + 1)
-                logs, lift, begins = scorer.model.log_probabilities(flat, per_text, _END_ID)
-                opening = np.cumsum(size) - size
+                starts = last - n + 1
+                logs, lift, begins = scorer.model.log_probabilities(flat.astype(np.int64), per_text, _END_ID)
+                opening = np.flatnonzero(opens)
                 # as a logarithm: long words are less likely than the smallest number above 0
                 spelled = np.log(scorer.new) + spelled_words(logs, begins, opening, last)
                 factor = (1 - scorer.new) * (_UNMOVED + (1 - _UNMOVED) * np.exp(lift[opening].astype(np.float64)))
-                hashes = np.append(hashes, END_HASH)
                 at = np.minimum(np.searchsorted(scorer.words, hashes), len(scorer.words) - 1)
                 count = np.where(scorer.words[at] == hashes, scorer.counts[at], 0)
-                starts = last - n + 1
-                frequent = (count > 0)[word]
-                counted = np.log(factor * np.maximum(count, 1)[word] / scorer.total)
+                frequent = count > 0
+                counted = np.log(factor * np.maximum(count, 1) / scorer.total)
                 total = np.where(frequent, np.logaddexp(counted, spelled) / np.log(10), 0.0)
                 rare = pa.StructArray.from_arrays(
-                    [pa.array(hashes[word[~frequent]])] + [pa.array(x[~frequent]) for x in (factor.astype(np.float32), spelled)],
+                    [pa.array(hashes[~frequent])] + [pa.array(x[~frequent]) for x in (factor.astype(np.float32), spelled)],
                     names=["word", "factor", "spelled"],
                 )
                 offsets = np.concatenate([[0], np.cumsum(np.add.reduceat((~frequent).astype(np.int64), starts))])
@@ -168,14 +194,14 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
                     [
                         block.column("doc_id"), pa.array(n), pa.array(np.add.reduceat(total, starts)),
                         pa.array(np.add.reduceat(frequent.astype(np.int64), starts)),
-                        pa.array(np.add.reduceat(np.log10(count + 1.0)[word], starts)),
+                        pa.array(np.add.reduceat(np.log10(count + 1.0), starts)),
                         pa.ListArray.from_arrays(offsets.astype(np.int32), rare),
                     ],
                     names=["doc_id", "n_tokens", "score", "n_known", "base", "rare"],
                 )
 
     return map_blocks(
-        docs.select("doc_id", "text"), score,
+        texts, score,
         "doc_id long, n_tokens long, score double, n_known long, base double, "
         "rare array<struct<word: long, factor: float, spelled: double>>",
     )
@@ -190,12 +216,12 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     its end is scored.
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = written(encoded(docs.select(F.col("doc_id").cast("long"), "text"), file), "encoded-texts")
     held = held_out(F.col("doc_id"), 7, 2)
-    taught = docs.where(~held)
+    taught = texts.where(~held)
     counts = written(count_words(taught), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scored = written(score_words(docs, learn(taught, file, counts), file), "scored-words")
+    scored = written(score_words(texts, learn(taught, file, counts)), "scored-words")
     n = F.coalesce("n", F.lit(0))
     counted, spelled = F.log(F.col("n") / F.lit(float(max(size[0], 1))) * F.col("factor")), F.col("spelled")
     both = F.greatest(counted, spelled) + F.log1p(F.exp(-F.abs(counted - spelled)))
