@@ -58,7 +58,7 @@ def pack_objects(landed: DataFrame, root: str, archive: str) -> int:
     months = [r["landed_month"] for r in new.select("landed_month").distinct().collect()]
     if not months:
         return 0
-    bodies = new.join(read_bytes(new, root), "object_key").withColumn("size_bytes", F.octet_length("body").cast("long"))
+    bodies = read_bytes(new, root).withColumn("size_bytes", F.octet_length("body").cast("long"))
     before = read_archive(spark, archive, months)
     folder = written_folder(f"{archive}/{len(committed_folders(spark, archive)):08d}_{uuid.uuid4().hex[:8]}")
     # rebalancing puts a small month into one file and splits a large one

@@ -16,15 +16,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from scoreline.functions.keys import DEFAULT_PREFIX, snapshot_key
 from scoreline.operators.elements import is_json_object, is_one_json_value
 from scoreline.session import ship_package, stored
 
-OBJECT_SCHEMA = "object_key string, body string"
-
 
 def _filesystem(root: str):
     import pyarrow.fs as pafs
@@ -67,15 +67,15 @@ def list_objects(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -
 
 
 def _reader(root: str, decoded: bool = True):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = _filesystem(root)
         for batch in batches:
-            for key in batch["object_key"]:
+            for at, key in enumerate(batch.column("object_key").to_pylist()):
                 with fs.open_input_stream(f"{base}/{key}") as stream:
                     body = stream.read()
                 if decoded:
                     body = body.decode("utf-8", errors="replace")
-                yield pd.DataFrame({"object_key": [key], "body": [body]})
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, 1).columns, pa.array([body])], names=[*batch.schema.names, "body"])
     return read
 
 
@@ -85,15 +85,29 @@ def read_objects(spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -
     Bodies are read on executors, one at a time: a task never holds several.
     """
     ship_package(spark)
-    keys = list_objects(spark, root, prefix)
-    return keys.repartition(spark.sparkContext.defaultParallelism).mapInPandas(_reader(root), OBJECT_SCHEMA)
+    return read_texts(list_objects(spark, root, prefix), root)
 
 
-def read_bytes(keys: DataFrame, root: str) -> DataFrame:
-    """The objects with the given keys as ``(object_key, body)``, bodies as the bytes they are."""
+def _with_bodies(keys: DataFrame, root: str, decoded: bool) -> DataFrame:
     ship_package(keys.sparkSession)
-    spread = keys.select("object_key").repartition(keys.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInPandas(_reader(root, decoded=False), "object_key string, body binary")
+    body = StructField("body", StringType() if decoded else BinaryType())
+    spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(_reader(root, decoded), StructType([*keys.schema.fields, body]))
+
+
+def read_texts(keys: DataFrame, root: str) -> DataFrame:
+    """The rows of ``keys``, each with the text of the object that its object_key names as ``body``.
+
+    Join other columns to the keys before reading.  Spark judges the size of
+    what is read by the keys alone, so in a later join it may take all bodies
+    for a small table and send them through the driver.
+    """
+    return _with_bodies(keys, root, decoded=True)
+
+
+def read_bytes(keys: DataFrame, root: str) -> DataFrame:
+    """Like ``read_texts``, with bodies as the bytes they are."""
+    return _with_bodies(keys, root, decoded=False)
 
 
 def _writer(root: str):

@@ -192,6 +192,17 @@ def test_objects_round_trip_through_files(spark, tmp_path):
     assert bronze.list_objects(spark, root, "missing/prefix").count() == 0
 
 
+def test_landed_bodies_are_read_last_and_never_broadcast(spark, tmp_path):
+    # payloads made up for the test; two of them share a second
+    at = [dt.datetime(2026, 1, 1, 0, 0, s, us) for s, us in ((1, 0), (1, 5), (2, 0))]
+    rows = [(f"k{i}", t, '{"matches": [%d]}' % i) for i, t in enumerate(at)]
+    spark.createDataFrame(rows, "object_key STRING, landed_at TIMESTAMP, body STRING").write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    landed = jobs.bronze_land(spark, str(tmp_path))
+    plan = landed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Join")
+    assert sorted((r["source_key"], r["body"]) for r in landed.collect()) == [("k1", '{"matches": [1]}'), ("k2", '{"matches": [2]}')]
+
+
 def test_text_after_the_document_is_not_a_document(spark):
     bodies = ['{"matches":[]}', ' {"a":1} \n', '{"matches":[]} garbage', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]',
               '{"a":1}}', "12", "12 abc", "null", "", "<html>"]
