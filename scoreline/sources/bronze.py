@@ -111,15 +111,14 @@ def read_bytes(keys: DataFrame, root: str) -> DataFrame:
 
 
 def _writer(root: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(documents: Iterator[tuple[str, str]]) -> Iterator[int]:
         fs, base = _filesystem(root)
-        for batch in batches:
-            for key, body in zip(batch["object_key"], batch["body"]):
-                path = f"{base}/{key}"
-                fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                with fs.open_output_stream(path) as out:
-                    out.write(body.encode("utf-8"))
-            yield batch[["object_key"]]
+        for key, body in documents:
+            path = f"{base}/{key}"
+            fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+            with fs.open_output_stream(path) as out:
+                out.write(body.encode("utf-8"))
+            yield 1
     return write
 
 
@@ -127,11 +126,12 @@ def write_objects(documents: DataFrame, root: str) -> int:
     """Write each ``(object_key, body)`` row as one object; returns the number written.
 
     Writes are idempotent (a retried task rewrites the same bytes under the
-    same names), so a lost executor is harmless.
+    same names), so a lost executor is harmless.  Rows of an RDD reach Python
+    in batches of a few MB, however large the bodies are; Arrow batches hold
+    up to 10,000 rows.
     """
     ship_package(documents.sparkSession)
-    written = documents.select("object_key", "body").mapInPandas(_writer(root), "object_key string")
-    return written.count()
+    return documents.select("object_key", "body").rdd.mapPartitions(_writer(root)).sum()
 
 
 def land_documents(payloads: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:

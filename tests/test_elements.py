@@ -192,6 +192,15 @@ def test_objects_round_trip_through_files(spark, tmp_path):
     assert bronze.list_objects(spark, root, "missing/prefix").count() == 0
 
 
+def test_a_body_is_written_before_the_next_is_taken(tmp_path):
+    def documents():
+        for i in range(3):
+            yield f"bronze/{i}.json", "{}"
+            assert (tmp_path / "bronze" / f"{i}.json").read_text() == "{}"
+
+    assert sum(bronze._writer(str(tmp_path))(documents())) == 3
+
+
 def test_landed_bodies_are_read_last_and_never_broadcast(spark, tmp_path):
     # payloads made up for the test; two of them share a second
     at = [dt.datetime(2026, 1, 1, 0, 0, s, us) for s, us in ((1, 0), (1, 5), (2, 0))]
