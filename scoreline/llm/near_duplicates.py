@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,16 +20,19 @@ from scoreline.session import shared_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Share of the pairs at exactly SIMILARITY that the runs must find together.
+#: Share of the pairs at exactly SIMILARITY that the first buckets must find together.
 RECALL = 0.9999
 #: Buckets with more documents are split on a further token, unless their documents are alike.
 SPLIT_ABOVE = 500
 #: Documents of such a bucket that are asked whether its documents are alike.
 PROBED = 64
-#: Shared tokens that a pair at SIMILARITY is expected to sample in a run, and in later splits.
-FIRST_SAMPLE, LATER_SAMPLE = 1.0, 4.0
+#: Shared tokens that a pair at SIMILARITY is expected to sample when a bucket is split.
+LATER_SAMPLE = 4.0
 #: Documents compared at once; larger buckets are dealt into blocks of about half as many.
 COMPARED_AT_ONCE = 20_000
+#: Bytes of text, or of shingles, handled at once.
+_AT_ONCE = 1 << 20
+_BASE = 0x2545F4914F6CDD1D
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
@@ -37,18 +42,49 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+@functools.cache
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """For every character, whether it is a letter or digit, and a random number."""
+    known = np.zeros(sys.maxunicode + 1, dtype=bool)
+    for at in range(0, len(known), 2048):
+        if not 0xD800 <= at < 0xE000:  # surrogates are no characters of their own
+            part = pa.array(list(map(chr, range(at, at + 2048))))
+            known[at : at + 2048] = pc.match_substring_regex(part, r"[\pL\pN]").to_numpy(zero_copy_only=False)
+    return known, np.random.default_rng(7).integers(0, 2**64, len(known), dtype=np.uint64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of a number, modulo 2**64."""
+    powers = np.full(n, base, dtype=np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word in order, and the text it is in.
+
+    A word's hash is that of a polynomial in its characters.  It is the
+    difference of two running sums, brought to the same power wherever the word stands.
+    """
+    lower = pc.utf8_lower(pc.fill_null(texts, ""))
+    ends = np.cumsum(pc.utf8_length(lower).to_numpy().astype(np.int64) + 1)
+    characters = np.frombuffer(" ".join([*lower.to_pylist(), ""]).encode("utf-32-le"), dtype=np.uint32)
+    known, numbers = _letters()
+    inside = known[characters]
+    border = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    first, after = border[::2], border[1::2]
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(numbers[characters] * _powers(_BASE, len(characters)), dtype=np.uint64)])
+    hashes = (sums[after] - sums[first]) * _powers(pow(_BASE, -1, 2**64), len(characters))[first]
+    return _mixed(hashes), np.searchsorted(ends, first, side="right")
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text in a row, and how many each has.
 
     Words are runs of letters and digits in lower case.  A text of one to four
     words is one shingle; one without words, or null, has none.
     """
-    split = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+")
-    coded = split.flatten().dictionary_encode()
-    distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
-    real = (distinct != "")[codes]
-    hashes, text = pd.util.hash_array(distinct.astype(object))[codes][real], text[real]
+    hashes, text = _word_hashes(texts)
     n = np.bincount(text, minlength=len(texts))
     sums = np.zeros(len(hashes), dtype=np.uint64)
     factor = np.ones(1, dtype=np.uint64)
@@ -60,67 +96,97 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(hashes)) - (ends - n[text])
     whole = place < np.maximum(1, n[text] - SHINGLE_WORDS + 1)
     sums, text = _mixed(sums[whole]), text[whole]
-    order = np.lexsort((sums, text))
+    # one number for text and hash sorts far faster than two; equal hashes of a text still meet
+    bits = np.uint64(len(texts).bit_length())
+    order = np.argsort((text.astype(np.uint64) << (np.uint64(64) - bits)) | (sums >> bits))
     sums, text = sums[order], text[order]
     first = np.ones(len(sums), dtype=bool)
     first[1:] = (sums[1:] != sums[:-1]) | (text[1:] != text[:-1])
     return sums[first], np.bincount(text[first], minlength=len(texts))
 
 
-def sample_paths(docs: DataFrame, expected: float) -> DataFrame:
-    """Extend each path of each text by its sampled shingles.
+def _steps(sets: np.ndarray, n: np.ndarray, paths: pa.ListArray, expected: float) -> pa.Array:
+    """The paths of each set (n hashes each, in a row) with the longer ones that its sampled hashes make of them.
 
-    `docs` has doc_id, text and paths (longs).  A shingle is sampled on a path
-    when its hash under that path is small enough, so that texts on one path
-    which share shingles sample the same of them.  Returns doc_id, same (equal
-    for equal sets) and steps: structs of the path and the longer one.
+    A hash is sampled on a path when its value under that path is small
+    enough, so that sets on one path which share hashes sample the same of them.
+    """
+    text = np.repeat(np.arange(len(n)), n)
+    limit = (np.minimum(expected / SIMILARITY / np.maximum(n, 1), 1.0) * float(2**64 - 2048)).astype(np.uint64)[text]
+    per_text = pc.list_value_length(paths).to_numpy()
+    flat, first = paths.flatten().to_numpy().view(np.uint64), np.cumsum(per_text) - per_text
+    found = []
+    for k in range(per_text.max(initial=0)):
+        on = per_text > k
+        path = np.where(on, flat[np.minimum(first + k, len(flat) - 1)], np.uint64(0))[text]
+        value = _mixed(sets ^ path)
+        chosen = np.flatnonzero((value <= limit) & on[text])
+        found.append((text[chosen], path[chosen], _mixed(value[chosen] + path[chosen])))
+    of, path, longer = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.zeros(0, int)] * 3
+    order = np.argsort(of, kind="stable")
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(n)))]).astype(np.int32)
+    pairs = pa.StructArray.from_arrays(
+        [pa.array(x[order].astype(np.uint64).view(np.int64)) for x in (path, longer)], names=["path", "next"]
+    )
+    return pa.ListArray.from_arrays(offsets, pairs).cast(pa.list_(pa.struct([("path", pa.int64()), ("next", pa.int64())])))
+
+
+def first_paths(docs: DataFrame) -> DataFrame:
+    """The shingle set of each text, and the first buckets that it is in.
+
+    Returns doc_id, same (equal for equal sets), steps (structs of a path and
+    the longer one) and shingles (32-bit hashes, as bytes).
     """
-    rate = expected / SIMILARITY
-    steps = pa.list_(pa.struct([("path", pa.int64()), ("next", pa.int64())]))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, most=_AT_ONCE):
                 sets, n = shingle_sets(block.column("text"))
-                text = np.repeat(np.arange(len(n)), n)
-                limit = (np.minimum(rate / np.maximum(n, 1), 1.0) * float(2**64 - 2048)).astype(np.uint64)[text]
-                paths = block.column("paths")
-                per_text = pc.list_value_length(paths).to_numpy()
-                flat, first = paths.flatten().to_numpy().view(np.uint64), np.cumsum(per_text) - per_text
-                found = []
-                for k in range(per_text.max(initial=0)):
-                    on = per_text > k
-                    path = np.where(on, flat[np.minimum(first + k, len(flat) - 1)], np.uint64(0))[text]
-                    value = _mixed(sets ^ path)
-                    chosen = np.flatnonzero((value <= limit) & on[text])
-                    found.append((text[chosen], path[chosen], _mixed(value[chosen] + path[chosen])))
-                of, path, longer = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.zeros(0, int)] * 3
-                order = np.argsort(of, kind="stable")
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(n)))]).astype(np.int32)
-                pairs = pa.StructArray.from_arrays(
-                    [pa.array(x[order].astype(np.uint64).view(np.int64)) for x in (path, longer)], names=["path", "next"]
-                )
                 same = np.zeros(len(n), dtype=np.uint64)
-                np.add.at(same, text, _mixed(sets + np.uint64(1)))
+                np.add.at(same, np.repeat(np.arange(len(n)), n), _mixed(sets + np.uint64(1)))
+                data = pa.py_buffer((sets >> np.uint64(32)).astype(np.uint32).tobytes())
+                offsets = pa.py_buffer((np.concatenate([[0], np.cumsum(n)]) * 4).astype(np.int32).tobytes())
+                root = pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32), np.ones(len(n), dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array(same.view(np.int64)), pa.ListArray.from_arrays(offsets, pairs).cast(steps)],
-                    names=["doc_id", "same", "steps"],
+                    [block.column("doc_id"), pa.array(same.view(np.int64)), _steps(sets, n, root, -math.log(1 - RECALL)),
+                     pa.Array.from_buffers(pa.binary(), len(n), [None, offsets, data])],
+                    names=["doc_id", "same", "steps", "shingles"],
                 )
 
     return map_blocks(
-        docs.select("doc_id", "text", "paths"), sample,
-        "doc_id long, same long, steps array<struct<path: long, next: long>>",
+        docs.select("doc_id", "text"), sample,
+        "doc_id long, same long, steps array<struct<path: long, next: long>>, shingles binary",
+    )
+
+
+def sample_paths(sets: DataFrame) -> DataFrame:
+    """doc_id and steps: each of the paths of each set, extended by its sampled shingles.
+
+    `sets` has doc_id, shingles and paths (longs).
+    """
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, "shingles", _AT_ONCE):
+                shingles = block.column("shingles")
+                n = pc.binary_length(shingles).to_numpy() // 4
+                hashes = np.frombuffer(b"".join(shingles.to_pylist()), dtype=np.uint32).astype(np.uint64)
+                steps = _steps(_mixed(hashes), n, block.column("paths"), LATER_SAMPLE)
+                yield pa.RecordBatch.from_arrays([block.column("doc_id"), steps], names=["doc_id", "steps"])
+
+    return map_blocks(
+        sets.select("doc_id", "shingles", "paths"), sample, "doc_id long, steps array<struct<path: long, next: long>>"
     )
 
 
-def longer_paths(docs: DataFrame, members: DataFrame) -> DataFrame:
+def longer_paths(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Where the members of buckets go when each bucket is split on a further token: doc_id, path and next."""
     lists = written(members.groupBy("doc_id").agg(F.collect_list("bucket").alias("paths")), "paths-so-far")
-    steps = sample_paths(docs.select("doc_id", "text").join(small_or_shuffled(lists), "doc_id"), LATER_SAMPLE)
+    steps = sample_paths(sets.select("doc_id", "shingles").join(small_or_shuffled(lists), "doc_id"))
     return written(steps.select("doc_id", F.inline("steps")).distinct(), "longer-paths")
 
 
-def alike_buckets(docs: DataFrame, members: DataFrame) -> DataFrame:
+def alike_buckets(sets: DataFrame, members: DataFrame) -> DataFrame:
     """The buckets that splitting would not take apart: most of PROBED members would stay together.
 
     The probe only decides how a bucket is worked on; all of its members are
@@ -128,7 +194,7 @@ def alike_buckets(docs: DataFrame, members: DataFrame) -> DataFrame:
     """
     by_hash = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"), "doc_id")
     probe = written(members.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= PROBED).drop("nth"), "probe")
-    together = longer_paths(docs, probe).groupBy("path", "next").agg(F.count("*").alias("n")).groupBy("path").agg(F.max("n").alias("most"))
+    together = longer_paths(sets, probe).groupBy("path", "next").agg(F.count("*").alias("n")).groupBy("path").agg(F.max("n").alias("most"))
     asked = probe.groupBy("bucket").agg(F.count("*").alias("n"))
     return written(asked.join(together, F.col("bucket") == F.col("path")).where(F.col("most") * 2 > F.col("n")).select("bucket"), "alike")
 
@@ -136,15 +202,14 @@ def alike_buckets(docs: DataFrame, members: DataFrame) -> DataFrame:
 def buckets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Small buckets that hold, with probability RECALL, any two texts of SIMILARITY or more.
 
-    Returns the distinct sets (doc_id of the smallest with it, copies, same)
-    with all documents' `same`, and rows of bucket and doc_id.  Runs start
-    from paths of their own.  A bucket over SPLIT_ABOVE is split on further
-    tokens for as long as that tells its texts apart; when most of them stay
-    together they are alike, and are left to be compared.
+    Returns `same` and the shingles of all documents, and rows of bucket and
+    doc_id (of the smallest with its set).  So many shingles are sampled that
+    a pair at SIMILARITY shares one with probability RECALL.  A bucket over
+    SPLIT_ABOVE is split on further tokens for as long as that tells its texts
+    apart; when most of them stay together they are alike, and are left to be
+    compared.
     """
-    runs = math.ceil(-math.log(1 - RECALL) / FIRST_SAMPLE)
-    roots = F.array(*[F.lit(1 + run) for run in range(runs)]).cast("array<long>")
-    chosen = written(sample_paths(docs.withColumn("paths", roots), FIRST_SAMPLE), "paths")
+    chosen = written(first_paths(docs), "paths")
     smallest = chosen.groupBy("same").agg(F.min("doc_id").alias("doc_id"))
     on_path = chosen.select("same", F.explode("steps.next").alias("bucket")).distinct()
     on_path = written(on_path.join(smallest, "same").select("bucket", "doc_id"), "buckets")
@@ -156,14 +221,14 @@ def buckets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         if large.isEmpty():
             break
         inside = written(on_path.join(large, "bucket").select("bucket", "doc_id"), "in-large-buckets")
-        alike = alike_buckets(docs, inside)
+        alike = alike_buckets(chosen, inside)
         leaves.append(inside.join(alike, "bucket").select("bucket", "doc_id"))
-        apart = longer_paths(docs, inside.join(alike, "bucket", "left_anti"))
+        apart = longer_paths(chosen, inside.join(alike, "bucket", "left_anti"))
         on_path = apart.select(F.col("next").alias("bucket"), "doc_id").distinct()
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)
-    return chosen.select("doc_id", "same"), written(one_of_equal(written(found, "found-members")), "bucket-members")
+    return chosen, written(one_of_equal(written(found, "found-members")), "bucket-members")
 
 
 def one_of_equal(members: DataFrame) -> DataFrame:
@@ -178,27 +243,6 @@ def one_of_equal(members: DataFrame) -> DataFrame:
     return members.join(contents.groupBy("n", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket")
 
 
-def with_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, copies, buckets and shingles (32-bit hashes, as bytes) of documents with text."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch):
-                sets, n = shingle_sets(block.column("text"))
-                data = pa.py_buffer((sets >> np.uint64(32)).astype(np.uint32).tobytes())
-                offsets = pa.py_buffer((np.concatenate([[0], np.cumsum(n)]) * 4).astype(np.int32).tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [block.column(c) for c in ("doc_id", "copies", "buckets")]
-                    + [pa.Array.from_buffers(pa.binary(), len(n), [None, offsets, data])],
-                    names=["doc_id", "copies", "buckets", "shingles"],
-                )
-
-    return map_blocks(
-        docs.select("doc_id", "copies", "buckets", "text"), read,
-        "doc_id long, copies long, buckets array<long>, shingles binary",
-    )
-
-
 def similar(sets: list[np.ndarray], rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For blocks of `rows`: the rows, and which sets are at least SIMILARITY like each of them.
 
@@ -335,7 +379,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = written(all_sets.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "sets")
     lists = in_buckets.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
     lists = lists.join(groups.select(F.col("first").alias("doc_id"), "copies"), "doc_id")
-    sets = with_sets(docs.join(lists.hint("merge"), "doc_id").dropDuplicates(["doc_id"]))
+    sets = all_sets.select("doc_id", "shingles").join(lists.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     rows = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "copies", "buckets", "shingles")
     parts = dealt(rows, in_buckets).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "doc_id")
     links = written(links_in_buckets(parts), "links")

@@ -30,20 +30,20 @@ def map_blocks(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def blocks_of(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch whose rows have at most BLOCK_BYTES of the given sizes (or one row)."""
+def blocks_of(batch: pa.RecordBatch, sizes: pa.Array, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch whose rows have at most `most` of the given sizes (or one row)."""
     ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(ends):
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+        last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(first, last - first)
         first = last
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch that hold at most BLOCK_BYTES of text (or one row)."""
-    return blocks_of(batch, pc.binary_length(batch.column(column)))
+def text_blocks(batch: pa.RecordBatch, column: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch that hold at most `most` bytes of text (or one row)."""
+    return blocks_of(batch, pc.binary_length(batch.column(column)), most)
 
 
 def small_or_shuffled(table: DataFrame, largest: int = 100_000) -> DataFrame:

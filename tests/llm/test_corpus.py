@@ -31,7 +31,7 @@ from scoreline.llm import (
     toxicity,
 )
 from scoreline.llm.attention import AttentionModel
-from scoreline.llm.shared import without
+from scoreline.llm.shared import map_blocks, without
 from scoreline.llm.subwords import WordEncoder
 from scoreline.session import shared_dir
 
@@ -194,6 +194,22 @@ def test_repeated_strings(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_equal_words_have_equal_shingles_wherever_they_stand():
+    texts = ["", "One  two-THREE, four!", "x one two three four y", "ÉTÉ 東京 ٣ a\u0301 b", None, "été\n東京_٣ a b", "one two three four", " ... "]
+    sets, n = near_duplicates.shingle_sets(pa.array(texts))
+    of = [set(x.tolist()) for x in np.split(sets, np.cumsum(n)[:-1])]
+    assert n.tolist() == [0, 1, 2, 1, 0, 1, 1, 0]
+    assert of[1] == of[6] and of[3] == of[5] and not of[1] & of[2]
+
+
+def test_a_text_is_cut_into_shingles_once(docs, monkeypatch):
+    maps = []
+    monkeypatch.setattr(near_duplicates, "map_blocks", lambda df, *rest: maps.append(df.columns) or map_blocks(df, *rest))
+    monkeypatch.setattr(near_duplicates, "SPLIT_ABOVE", 1)
+    near_duplicates.near_duplicates(docs)
+    assert len(maps) > 2 and sum("text" in columns for columns in maps) == 1
+
+
 @pytest.mark.parametrize("limits", [(500, 20_000), (2, 3)])
 def test_near_duplicates(docs, nothing, monkeypatch, limits):
     monkeypatch.setattr(near_duplicates, "SPLIT_ABOVE", limits[0])
