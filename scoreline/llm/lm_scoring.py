@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scoreline.llm.attention import AttentionModel
 from scoreline.llm.attention_training import train
 from scoreline.llm.language_id import held_out
-from scoreline.llm.shared import map_blocks, text_blocks, written
+from scoreline.llm.shared import SMALL_BLOCK_BYTES, map_blocks, text_blocks, written
 from scoreline.llm.subwords import WordEncoder, gather, word_encoder
 
 #: The end of a text, as a word: no text holds a space inside a word.
@@ -142,7 +142,7 @@ def score_words(docs: DataFrame, scorer: Scorer, tokenizer_file: str) -> DataFra
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, encoder = shared.value, word_encoder(tokenizer_file, joins_spaces=False)
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, most=SMALL_BLOCK_BYTES):
                 text, codes, distinct, hashes = _words(block.column("text"))
                 n, word, size, flat = _subwords(encoder, text, codes, distinct, len(block))
                 last = np.cumsum(n) - 1

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.llm.shared import map_blocks, small_or_shuffled, text_blocks, written
+from scoreline.llm.shared import SMALL_BLOCK_BYTES, map_blocks, small_or_shuffled, text_blocks, written
 from scoreline.operators.components import connected_components
 from scoreline.session import shared_dir
 
@@ -30,8 +30,6 @@ PROBED = 64
 LATER_SAMPLE = 4.0
 #: Documents compared at once; larger buckets are dealt into blocks of about half as many.
 COMPARED_AT_ONCE = 20_000
-#: Bytes of text, or of shingles, handled at once.
-_AT_ONCE = 1 << 20
 _BASE = 0x2545F4914F6CDD1D
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -140,7 +138,7 @@ def first_paths(docs: DataFrame) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, most=_AT_ONCE):
+            for block in text_blocks(batch, most=SMALL_BLOCK_BYTES):
                 sets, n = shingle_sets(block.column("text"))
                 same = np.zeros(len(n), dtype=np.uint64)
                 np.add.at(same, np.repeat(np.arange(len(n)), n), _mixed(sets + np.uint64(1)))
@@ -167,7 +165,7 @@ def sample_paths(sets: DataFrame) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "shingles", _AT_ONCE):
+            for block in text_blocks(batch, "shingles", SMALL_BLOCK_BYTES):
                 shingles = block.column("shingles")
                 n = pc.binary_length(shingles).to_numpy() // 4
                 hashes = np.frombuffer(b"".join(shingles.to_pylist()), dtype=np.uint32).astype(np.uint64)

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.llm.shared import map_blocks, text_blocks, written
+from scoreline.llm.shared import SMALL_BLOCK_BYTES, map_blocks, text_blocks, written
 from scoreline.llm.subwords import word_encoder
 
 END_ID = 0
@@ -35,7 +35,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> Dat
         encoder = word_encoder(tokenizer_file, joins_spaces=True)
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, most=SMALL_BLOCK_BYTES):
                 ids, counts = encoder.ids(pc.fill_null(block.column("text"), ""))
                 rows, at = [], 0
                 for doc_id, n in zip(block.column("doc_id").to_pylist(), counts.tolist(), strict=True):

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm.shared import blocks_of, map_blocks, text_blocks
+from scoreline.llm.shared import SMALL_BLOCK_BYTES, blocks_of, map_blocks, text_blocks
 from scoreline.llm.subwords import WordEncoder
 
 #: Pairs of tokens whose test a worker remembers before it starts anew.
@@ -217,7 +217,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, most=SMALL_BLOCK_BYTES):
                 ids, counts = encoder.ids(pc.fill_null(block.column("text"), ""))
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -249,7 +249,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, key: str = "doc_id") ->
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(tokenizer_file)
         for batch in batches:
-            for block in blocks_of(batch, pc.list_value_length(batch.column("ids"))):
+            for block in blocks_of(batch, pc.list_value_length(batch.column("ids")), SMALL_BLOCK_BYTES // 4):
                 ids = block.column("ids")
                 counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

@@ -15,6 +15,8 @@ from scoreline.session import shared_dir, ship_package
 
 #: Bytes of text handled at once; a longer single text is a block of its own.
 BLOCK_BYTES = 4 << 20
+#: The same where a worker holds many numbers for each word, or large models beside the text.
+SMALL_BLOCK_BYTES = 1 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
