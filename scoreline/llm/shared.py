@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -26,10 +27,27 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; otherwise a worker keeps what its largest block took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_blocks(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """`mapInArrow` with this package importable on the executors."""
+    """`mapInArrow` with this package importable on the executors.
+
+    Workers outlive their tasks and wait beside those of later steps, so each
+    task ends by releasing its memory.
+    """
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def blocks_of(batch: pa.RecordBatch, sizes: pa.Array, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

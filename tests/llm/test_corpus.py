@@ -210,6 +210,32 @@ def test_a_text_is_cut_into_shingles_once(docs, monkeypatch):
     assert len(maps) > 2 and sum("text" in columns for columns in maps) == 1
 
 
+def test_a_worker_keeps_no_freed_memory_after_a_task(spark):
+    def resident() -> int:
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def report(before: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([os.getpid()]), pa.array([before])], names=["worker", "size"])
+
+    def fill(batches):
+        before = resident()
+        for _ in batches:
+            blocks = [np.ones(12_000) for _ in range(4_000)]
+            # what stays in the middle and at the end keeps the rest from being returned by itself
+            math.kept_by_test = blocks[::1_000] + blocks[-1:]
+            del blocks
+        yield report(before)
+
+    def look(batches):
+        for _ in batches:
+            yield report(resident())
+
+    (filled,) = map_blocks(spark.range(1, numPartitions=1), fill, "worker long, size long").collect()
+    later = map_blocks(spark.range(16, numPartitions=16), look, "worker long, size long").collect()
+    assert all(r["size"] < filled["size"] + 150e6 for r in later if r["worker"] == filled["worker"])
+
+
 @pytest.mark.parametrize("limits", [(500, 20_000), (2, 3)])
 def test_near_duplicates(docs, nothing, monkeypatch, limits):
     monkeypatch.setattr(near_duplicates, "SPLIT_ABOVE", limits[0])
