@@ -27,7 +27,7 @@ _ENOUGH = 20
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 #: Distinct words scored at once: a character of theirs takes some hundred bytes meanwhile.
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 10_000
 
 
 def _grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:

@@ -30,6 +30,8 @@ PROBED = 64
 LATER_SAMPLE = 4.0
 #: Documents compared at once; larger buckets are dealt into blocks of about half as many.
 COMPARED_AT_ONCE = 20_000
+#: Pairs whose common tokens are counted at once.
+_PAIRS_AT_ONCE = 1 << 22
 _BASE = 0x2545F4914F6CDD1D
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -257,8 +259,9 @@ def similar(sets: list[np.ndarray], rows: np.ndarray) -> Iterator[tuple[np.ndarr
     of, code = of[order], code[order]
     width = int(np.clip(2**23 // max(len(sets), 1), 64, 4096))
     cuts = np.searchsorted(code, np.arange(0, (code[-1] + 1 if len(code) else 0) + width, width))
-    for at in range(0, len(rows), 1024):
-        block = rows[at : at + 1024]
+    height = int(np.clip(_PAIRS_AT_ONCE // max(len(sets), 1), 64, 1024))
+    for at in range(0, len(rows), height):
+        block = rows[at : at + height]
         place = np.full(len(sets), -1)
         place[block] = np.arange(len(block))
         shared = np.zeros((len(block), len(sets)), dtype=np.float32)

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -210,6 +211,18 @@ def test_a_text_is_cut_into_shingles_once(docs, monkeypatch):
     assert len(maps) > 2 and sum("text" in columns for columns in maps) == 1
 
 
+def test_comparing_a_large_bucket_takes_little_memory():
+    sets = [np.array([i % 50, 50 + i % 3], dtype=np.uint32) for i in range(20_000)]
+    tracemalloc.start()
+    found = [(rows.tolist(), alike.sum(axis=1).tolist()) for rows, alike in near_duplicates.similar(sets, np.arange(600))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [i for rows, _ in found for i in rows] == list(range(600))
+    like = Counter((i % 50, i % 3) for i in range(20_000))
+    assert [n for _, counts in found for n in counts] == [like[i % 50, i % 3] for i in range(600)]
+    assert peak < 150e6
+
+
 def test_a_worker_keeps_no_freed_memory_after_a_task(spark):
     def resident() -> int:
         with open("/proc/self/statm") as sizes:
