@@ -8,8 +8,9 @@ import numpy as np
 
 WINDOW, STRIDE = 32, 16
 _WIDTH, _CLASSES, CONTEXTS = 16, 64, 128
-#: Windows scored at once, so few that their numbers stay in the processor's cache.
-_AT_ONCE = 384
+_LOG2_E = np.float32(np.log2(np.e))
+#: Windows scored and learned from at once, so few that their numbers stay in the processor's cache.
+_AT_ONCE, _TAUGHT_AT_ONCE = 192, 128
 
 
 def context_columns(n: np.ndarray) -> np.ndarray:
@@ -77,60 +78,87 @@ class AttentionModel:
                 b = moments[k][1][at] = b + np.float32(0.01) * (g * g - b)
                 self.p[k][at] -= np.float32(rate(step) / (1 - 0.9**step)) * a / (np.sqrt(b / np.float32(1 - 0.99**step)) + np.float32(1e-7))
 
-    def _forward(self, ids: np.ndarray, seen: np.ndarray, queries: slice) -> tuple[np.ndarray, ...]:
-        """`seen` masks ids that do not belong to the text; only the places in `queries` are predicted from."""
+    def _forward(self, ids: np.ndarray, queries: slice, hidden: int = 0) -> tuple[np.ndarray, ...]:
+        """What the places in `queries` attend to and predict; none attends to the first `hidden` places.
+
+        The last array holds the odds of each class, to be multiplied by those
+        of `_usual_odds`.  Keys and values are not worked out for every place:
+        their matrices are applied to the queries and to what they attend to.
+        Powers of 2 take half the time of powers of e.
+        """
         p = self.p
-        x = np.take(p["ids"], ids, axis=0)
+        x = p["ids"].take(ids, axis=0)
         x += p["places"]
-        q, k, v = x[:, queries] @ p["query"], x @ p["key"], x @ p["value"]
-        weights = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-        weights *= np.float32(1 / np.sqrt(_WIDTH))
+        across = np.ascontiguousarray(x.transpose(0, 2, 1))
+        weights = x[:, queries] @ (self._affinity() * _LOG2_E) @ across
+        np.exp2(np.minimum(weights, 60 * _LOG2_E, out=weights), out=weights)
         places = np.arange(WINDOW)
-        weights += np.where(places[queries, None] >= places, np.float32(0), np.float32(-1e4))
-        if not seen.all():
-            weights += np.where(seen, np.float32(0), np.float32(-1e4))[:, None, :]
-        np.exp(np.minimum(weights, 60, out=weights), out=weights)
-        weights /= (weights @ np.ones(WINDOW, dtype=np.float32))[..., None] + np.float32(1e-30)
-        mixed = weights @ v
+        weights *= ((places[queries, None] >= places) & (places >= hidden)).astype(np.float32)
+        total = (weights @ np.ones(WINDOW, dtype=np.float32))[..., None] + np.float32(1e-30)
+        heard = weights @ x
+        heard /= total
+        mixed = heard @ p["value"]
         mixed += x[:, queries]
         state = mixed @ p["up"]
         np.tanh(state, out=state)
-        logits = state @ p["out"]
-        logits += p["bias"]
-        np.clip(logits, -80, 80, out=logits)
-        return x, q, k, v, weights, mixed, state, logits
+        odds = state @ (p["out"] * _LOG2_E)
+        if np.abs(p["out"]).sum(0).max() > 80:
+            np.clip(odds, -80 * _LOG2_E, 80 * _LOG2_E, out=odds)
+        np.exp2(odds, out=odds)
+        return x, across, weights, total, heard, mixed, state, odds
+
+    def _affinity(self) -> np.ndarray:
+        """How strongly one vector attends to another, as a matrix between them."""
+        return self.p["query"] @ self.p["key"].T * np.float32(1 / np.sqrt(_WIDTH))
+
+    def _usual_odds(self) -> np.ndarray:
+        """The odds of each class whatever the ids before, 1 for the largest."""
+        return np.exp(np.maximum(self.p["bias"] - self.p["bias"].max(), -60))
 
     def _gradient(self, ids: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The distinct ids, and the gradient of every parameter, with a row for each of those ids."""
-        p = self.p
-        x, q, k, v, weights, mixed, state, d = self._forward(ids, np.ones(ids.shape, dtype=bool), slice(0, WINDOW))
+        parts = [self._part_of_gradient(ids[at : at + _TAUGHT_AT_ONCE], target[at : at + _TAUGHT_AT_ONCE], np.float32(1 / target.size))
+                 for at in range(0, len(ids), _TAUGHT_AT_ONCE)]
+        g = {k: sum(part[k] for _, part in parts) for k in parts[0][1]}
+        # short integers are sorted by their digits
+        ids = ids.ravel().astype(np.uint16 if len(self.classes) <= 1 << 16 else np.int64)
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+        g["ids"] = np.add.reduceat(np.concatenate([d for d, _ in parts]).reshape(-1, _WIDTH).take(order, axis=0), first)
+        return ids[first], g
+
+    def _part_of_gradient(self, ids: np.ndarray, target: np.ndarray, weight: np.float32) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The gradient of the vector at every place, and of all parameters but those vectors; each place has this weight."""
+        p, usual, affinity = self.p, self._usual_odds(), self._affinity()
+        x, across, weights, total, heard, mixed, state, d = self._forward(ids, slice(0, WINDOW))
         flat = lambda a: a.reshape(-1, a.shape[-1])
         # one small product for each window is faster than a single one of the whole batch
         product = lambda a, b: (a.transpose(0, 2, 1) @ b).sum(0)
         back = lambda name: np.ascontiguousarray(p[name].T)
-        np.exp(d, out=d)
-        d *= np.float32(1 / target.size) / (d @ np.ones(_CLASSES, dtype=np.float32))[..., None]
-        flat(d)[np.arange(target.size), target.ravel()] -= np.float32(1 / target.size)
-        g = {"out": product(state, d), "bias": np.ones(target.size, dtype=np.float32) @ flat(d)}
-        d = d @ back("out")
-        d *= np.float32(1) - state * state
+        # d times the usual odds is the gradient of the logits
+        d *= weight / (d @ usual)[..., None]
+        d.reshape(-1)[np.arange(0, d.size, _CLASSES) + target.ravel()] -= (weight / usual).take(target.ravel())
+        g = {"out": product(state, d) * usual, "bias": np.ones(target.size, dtype=np.float32) @ flat(d) * usual}
+        d = d @ (back("out") * usual[:, None])
+        state *= state
+        d *= np.subtract(np.float32(1), state, out=state)
         g["up"] = product(mixed, d)
         d = d @ back("up")
-        dv = weights.transpose(0, 2, 1) @ d
-        dw = d @ np.ascontiguousarray(v.transpose(0, 2, 1))
-        dw -= np.einsum("bij,bij->bi", dw, weights)[..., None]
+        g["value"] = product(heard, d)
+        dh = d @ back("value")
+        dh /= total
+        dw = dh @ across
+        dw -= np.einsum("bij,bij->bi", dh, heard)[..., None]
         dw *= weights
-        dw *= np.float32(1 / np.sqrt(_WIDTH))
-        dq, dk = dw @ k, dw.transpose(0, 2, 1) @ q
-        g |= {"query": product(x, dq), "key": product(x, dk), "value": product(x, dv)}
-        for name, part in (("query", dq), ("key", dk), ("value", dv)):
-            d += part @ back(name)
+        asked = dw @ x
+        both = product(x, asked) * np.float32(1 / np.sqrt(_WIDTH))
+        g |= {"query": both @ p["key"], "key": both.T @ p["query"]}
+        d += asked @ np.ascontiguousarray(affinity.T)
+        d += dw.transpose(0, 2, 1) @ (x @ affinity)
+        d += weights.transpose(0, 2, 1) @ dh
         g["places"] = d.sum(0)
-        # short integers are sorted by their digits
-        order = np.argsort(ids.astype(np.uint16) if len(self.classes) <= 1 << 16 else ids, axis=None, kind="stable")
-        used, first = np.unique(ids.ravel()[order], return_index=True)
-        g["ids"] = np.add.reduceat(flat(d)[order], first)
-        return used, g
+        return d, g
 
     def log_probabilities(self, ids: np.ndarray, counts: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Natural log probability of every id of texts laid end to end, each given those before it in its text.
@@ -145,27 +173,30 @@ class AttentionModel:
         """
         ends = np.cumsum(counts)
         first = ends - counts
-        inputs = np.empty(len(ids), dtype=np.int64)
-        inputs[1:] = ids[:-1]
-        inputs[first[counts > 0]] = start
+        inputs = np.zeros(len(ids) + WINDOW, dtype=np.int64)
+        inputs[WINDOW - STRIDE + 1 : WINDOW - STRIDE + len(ids)] = ids[:-1]
+        inputs[WINDOW - STRIDE + first[counts > 0]] = start
+        classes = self.classes[ids]
         blocks = -(-counts // STRIDE)
         text = np.repeat(np.arange(len(counts)), blocks)
         begin = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * STRIDE
-        result, lift, begins = (np.empty(len(ids), dtype=np.float32) for _ in range(3))
-        sums = np.stack([np.ones(_CLASSES, dtype=np.float32), self.opening], axis=1)
-        for at in range(0, len(text), _AT_ONCE):
-            b, t = begin[at : at + _AT_ONCE, None], text[at : at + _AT_ONCE, None]
-            places = b + np.arange(STRIDE - WINDOW, STRIDE)
-            seen = (places >= first[t]) & (places < ends[t])
-            window = inputs[np.clip(places, 0, len(ids) - 1)]
-            logits = self._forward(window, seen, slice(WINDOW - STRIDE, WINDOW))[-1]
-            scored, real = places[:, WINDOW - STRIDE :], seen[:, WINDOW - STRIDE :]
-            target = ids[np.clip(scored, 0, len(ids) - 1)]
-            target, scored = target[real], scored[real]
-            its_class = self.classes[target]
-            chosen = logits[real, its_class]
-            total, opening = np.log(np.exp(logits, out=logits) @ sums)[real].T
-            result[scored] = chosen - total + self.share[target]
-            lift[scored] = chosen + np.log(self.opening)[its_class] - opening - self.usual[its_class]
-            begins[scored] = opening - total
-        return result, lift, begins
+        windows = np.lib.stride_tricks.sliding_window_view(inputs, WINDOW)
+        targets = np.lib.stride_tricks.sliding_window_view(np.append(classes, np.zeros(STRIDE, dtype=np.int64)), STRIDE)
+        usual = self._usual_odds()
+        sums = usual[:, None] * np.stack([np.ones(_CLASSES, dtype=np.float32), self.opening], axis=1)
+        # for each place the odds of its class, of all classes, and of a word that opens there
+        odds = np.empty((len(text), STRIDE, 3), dtype=np.float32)
+        opens_text = begin == first[text]
+        # no place of the text stands before its first window
+        for group, hidden in ((np.flatnonzero(opens_text), WINDOW - STRIDE), (np.flatnonzero(~opens_text), 0)):
+            for at in range(0, len(group), _AT_ONCE):
+                now = group[at : at + _AT_ONCE]
+                found = self._forward(windows[begin[now]], slice(WINDOW - STRIDE, WINDOW), hidden)[-1]
+                its_class = targets[begin[now]] + np.arange(0, found.size, _CLASSES).reshape(-1, STRIDE)
+                odds[now, :, 0], odds[now, :, 1:] = found.reshape(-1).take(its_class), found @ sums
+        chosen, total, opening = np.log(odds[np.arange(STRIDE) < (ends[text] - begin)[:, None]]).T
+        return (
+            chosen - total + (self.share + np.log(usual)[self.classes])[ids],
+            chosen - opening + (np.log(usual * self.opening) - self.usual)[classes],
+            opening - total,
+        )

@@ -22,7 +22,6 @@ from scoreline.llm.subwords import WordEncoder, gather, word_encoder
 
 #: The end of a text, as a word: no text holds a space inside a word.
 END_WORD = " "
-_SPACES = r"[\x20\x09-\x0D]+"
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 262_144
 _VOCABULARY, _END_ID = 50_257, 50_256
@@ -34,14 +33,14 @@ LEAST_SPELLED = 0.05
 _UNMOVED = 0.1
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text of each word in order, its code, the distinct words and their hashes."""
-    split = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), _SPACES)
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
     coded = split.flatten().dictionary_encode()
-    codes, distinct = coded.indices.to_numpy(), coded.dictionary
-    real = pc.not_equal(distinct, "").to_numpy(zero_copy_only=False)[codes]
-    hashes = pd.util.hash_array(distinct.to_numpy(zero_copy_only=False).astype(object)).view(np.int64)
+    codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).astype(object)
+    real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[codes]
+    hashes = pd.util.hash_array(distinct, categorize=False).view(np.int64)
     return text[real], codes[real], distinct, hashes
 
 
@@ -77,10 +76,10 @@ class Scorer:
 
 
 def _subwords(
-    encoder: WordEncoder, text: np.ndarray, codes: np.ndarray, distinct: pa.Array, texts: int
+    encoder: WordEncoder, text: np.ndarray, codes: np.ndarray, distinct: np.ndarray, texts: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of each text with its end as a last word, the code of each, how many ids it has, and all ids in a row."""
-    known, ids, lengths = encoder.encode_distinct([" " + w for w in distinct.to_pylist()] + ["<|endoftext|>"])
+    known, ids, lengths = encoder.encode_distinct([" " + w for w in distinct.tolist()] + ["<|endoftext|>"])
     n = np.bincount(text, minlength=texts) + 1
     word = np.full(n.sum(), len(distinct))
     inner = np.ones(len(word), dtype=bool)

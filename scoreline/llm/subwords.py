@@ -63,6 +63,10 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.joins_spaces = joins_spaces
         self.ordinary = _same_ranks(tokenizer_file)
+        if self.ordinary:
+            #: Whether the text of each id begins with a space.
+            self.spaced = np.zeros(self.ordinary.n_vocab, dtype=bool)
+            self.spaced[[self.ordinary.encode_single_token(t) for t in self.ordinary.token_byte_values() if t.startswith(b" ")]] = True
         self.kept: dict[str, int] = {}
         self.kept_ids, self.kept_counts = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
@@ -72,6 +76,13 @@ class WordEncoder:
         for at in range(0, len(texts), _ENCODE_AT_ONCE):
             part = texts[at : at + _ENCODE_AT_ONCE]
             if self.ordinary and not any("<|" in t for t in part):
+                joined = "".join(part)
+                if joined.split() == [t[1:] for t in part]:
+                    # single words, each after a space: encoded in one call, a word begins where an id holds a space
+                    flat = np.array(self.ordinary.encode_ordinary(joined), dtype=np.uint32)
+                    counts += np.diff(np.append(np.flatnonzero(self.spaced[flat]), len(flat))).tolist()
+                    ids.append(flat)
+                    continue
                 found = [self.ordinary.encode_ordinary(t) for t in part]
             else:
                 found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]

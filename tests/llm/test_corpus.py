@@ -377,6 +377,49 @@ def test_the_chances_of_all_next_words_sum_to_one():
         assert 0.98 < chances[at].sum() < 1.0001
 
 
+def test_gradients_say_how_the_loss_changes():
+    # made-up ids, in more windows than are learned from at once
+    rng = np.random.default_rng(3)
+    model = AttentionModel(rng.integers(1, 50, 40).astype(float), rng.random((40, 256)).astype(np.float32), np.ones(40, dtype=bool))
+    windows = rng.integers(0, 40, (150, 33))
+    ids, target = windows[:, :-1], model.classes[windows[:, 1:]]
+
+    def loss() -> float:
+        odds = model._forward(ids, slice(0, 32))[-1].astype(np.float64) * np.exp(model.p["bias"].astype(np.float64))
+        return -np.log(np.take_along_axis(odds, target[..., None], 2)[..., 0] / odds.sum(2)).mean()
+
+    used, gradient = model._gradient(ids, target)
+    assert set(gradient) == set(model.p) and used.tolist() == np.unique(ids).tolist()
+    for name, g in gradient.items():
+        before, at = model.p[name].copy(), used if name == "ids" else slice(None)
+        step, losses = 0.02 / np.linalg.norm(g), []
+        for sign in (1, -1):
+            model.p[name] = before.copy()
+            model.p[name][at] += np.float32(sign * step) * g
+            losses.append(loss())
+        model.p[name] = before
+        assert (losses[0] - losses[1]) / (2 * step) == pytest.approx((g.astype(np.float64) ** 2).sum(), rel=0.02), name
+
+
+def test_single_words_are_encoded_in_one_call():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), joins_spaces=False)
+    real, calls = encoder.ordinary, []
+
+    class Counted:
+        def encode_ordinary(self, text: str) -> list[int]:
+            calls.append(text)
+            return real.encode_ordinary(text)
+
+    encoder.ordinary = Counted()
+    words = [" " + w for w in ["it's", "'s", "x1,y", "Straße", "日本語", "...", "12%", *(f"w{i}ord" for i in range(500))]]
+    for texts, most in ((words, 1), ([*words[:5], " ", " a b", "  c", " d\u00a0", ""], 10)):
+        calls.clear()
+        ids, counts = encoder.encode(texts)
+        expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids.tolist() == [i for x in expected for i in x] and counts.tolist() == [len(x) for x in expected]
+        assert len(calls) <= most
+
+
 def test_every_text_teaches_the_attention_model(spark):
     # made-up ids: one long text among many short ones, longer than a row of windows
     texts = ["a" * n for n in [3] * 50 + [30_000]] + [None]
